@@ -12,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seriescast.functions.numeric import array_sum
-
 
 @dataclass(frozen=True)
 class Seasonality:
@@ -42,34 +40,33 @@ def scaled_time(date: Column, first: Column, last: Column) -> Column:
     return F.try_divide(F.datediff(date, first), F.datediff(last, first))
 
 
-def target_scale(values: Column) -> Column:
-    """The largest absolute value of an array, or 1 if that is 0 or there is none."""
-    largest = F.greatest(F.array_max(values).cast("double"), -F.array_min(values).cast("double"))
-    return F.when(largest > 0, largest).otherwise(1.0)
+def target_scale(values: str) -> str:
+    """SQL for the largest absolute value of an array, or 1 if that is 0 or there is none."""
+    largest = f"greatest(double(array_max({values})), -double(array_min({values})))"
+    return f"if({largest} > 0, {largest}, 1D)"
 
 
-def changepoint_dates(points: Column, count: int, share: float) -> Column:
-    """Up to ``count`` observed dates, evenly spaced through the first ``share`` of the points."""
-    reach = F.floor(F.size(points) * share).cast("int") - 1
-    size = F.least(F.lit(count), reach)
-    dates = F.transform(
-        F.sequence(F.lit(1), size),
-        lambda j: F.get(points, F.round(j * reach / size).cast("int"))["date"],
-    )
-    return F.when(size >= 1, dates).otherwise(F.array())
+def changepoint_dates(points: str, count: int, share: float) -> str:
+    """SQL for up to ``count`` dates, evenly spaced through the first ``share`` of the points."""
+    reach = f"(int(size({points}) * {float(share)!r}D) - 1)"
+    size = f"least({count:d}, {reach})"
+    return f"""if(
+        {size} >= 1,
+        transform(sequence(1, {size}), j -> {points}[int(round(j * {reach} / {size}))].date),
+        array()
+    )"""
 
 
-def regressor_scaling(values: Column) -> Column:
-    """``struct<centre, spread>`` of an array: its mean and sample standard deviation.
+def regressor_scaling(values: str) -> str:
+    """SQL for ``struct<centre, spread>``: the mean and sample standard deviation of an array.
 
     Constants and 0/1 switches are left as they are, with centre 0 and spread 1.
     """
-    count = F.size(values)
-    centre = array_sum(values) / count
-    squares = F.zip_with(values, F.array_repeat(centre, count), lambda x, c: F.pow(x - c, 2))
-    spread = F.sqrt(array_sum(squares) / (count - 1))
-    scaled = F.struct(centre.alias("centre"), spread.alias("spread"))
-    unscaled = F.struct(F.lit(0.0).alias("centre"), F.lit(1.0).alias("spread"))
-    varies = F.array_min(values) < F.array_max(values)
-    is_switch = F.forall(values, lambda x: x.isin(0, 1))
-    return F.when(varies & ~is_switch, scaled).otherwise(unscaled)
+    mean = f"aggregate({values}, 0D, (total, x) -> total + x) / size({values})"
+    deviations = f"zip_with({values}, array_repeat({mean}, size({values})), (x, mean) -> x - mean)"
+    variance = f"aggregate({deviations}, 0D, (total, x) -> total + x * x) / (size({values}) - 1)"
+    return f"""if(
+        array_min({values}) < array_max({values}) AND exists({values}, x -> x NOT IN (0, 1)),
+        struct({mean} AS centre, sqrt({variance}) AS spread),
+        struct(0D AS centre, 1D AS spread)
+    )"""

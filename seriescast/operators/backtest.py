@@ -19,7 +19,7 @@ from seriescast.operators.predict import (
     predict,
     predict_band,
 )
-from seriescast.operators.series import MIN_DATES_TO_FIT, Roles, first_date, last_date, unpack
+from seriescast.operators.series import MIN_DATES_TO_FIT, Roles, unpack
 from seriescast.workspace import spread
 
 # The smoothed error curve averages over one in this many of a series' test points.
@@ -53,25 +53,24 @@ def split_at_cutoff(series: DataFrame, horizon: int) -> DataFrame:
     return series.withColumns(
         {
             "points": F.expr("filter(points, point -> point.date <= cutoff)"),
-            "test": F.expr(
-                f"filter(points, point -> datediff(point.date, cutoff) BETWEEN 1 AND {horizon:d})"
-            ),
+            "test": F.expr(f"filter(points, point -> {_is_test(horizon)})"),
         }
     )
 
 
+def _is_test(horizon: int) -> str:
+    return f"point.date > cutoff AND point.date <= date_add(cutoff, {horizon:d})"
+
+
 def folds(series: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """One row per series and ``cutoff`` with test points, numbered by ``fold`` from the oldest."""
-    latest = F.date_sub(last_date(), schedule.horizon)
-    earliest = F.date_add(first_date(), schedule.initial)
-    step = F.make_interval(days=F.lit(-schedule.period))
-    candidates = F.reverse(F.when(latest >= earliest, F.sequence(latest, earliest, step)))
-    cutoffs = F.filter(
-        candidates,
-        lambda cutoff: F.exists(
-            "points", lambda point: F.datediff(point["date"], cutoff).between(1, schedule.horizon)
-        ),
-    )
+    latest = f"date_sub(try_element_at(points, -1).date, {schedule.horizon})"
+    earliest = f"date_add(get(points, 0).date, {schedule.initial})"
+    steps_back = f"sequence({latest}, {earliest}, INTERVAL -{schedule.period} DAYS)"
+    cutoffs = F.expr(f"""filter(
+        if({latest} >= {earliest}, reverse({steps_back}), null),
+        cutoff -> exists(points, point -> {_is_test(schedule.horizon)})
+    )""")
     numbered = series.select("*", F.posexplode(cutoffs).alias("fold", "cutoff"))
     return split_at_cutoff(numbered.withColumn("fold", F.col("fold") + 1), schedule.horizon)
 
@@ -88,7 +87,7 @@ def fold_rows(split: DataFrame) -> DataFrame:
 
 
 def trainable_folds(series: DataFrame, roles: Roles, schedule: Schedule) -> DataFrame:
-    """The folds that can be fitted, spread over the cluster, with the training mean ``baseline``."""
+    """The folds that can be fitted, spread out, each with its training mean as ``baseline``."""
     trainable = folds(series, schedule).where(F.size("points") >= MIN_DATES_TO_FIT)
     mean = array_sum(F.col("points")[roles.target]) / F.size("points")
     return spread(trainable, *roles.keys, "cutoff").withColumn("baseline", mean)
@@ -196,25 +195,24 @@ def error_curve(points: DataFrame, roles: Roles, *more: Column) -> DataFrame:
     shorter ones. Each point enters at its horizon's mean squared error, so a horizon can count in
     part. It is null until enough points have accumulated.
     """
-    horizons = points.groupBy(*roles.keys, "horizon").agg(
-        F.count("*").alias("n_points"), rmse(F.col("yhat"), F.col(roles.target)).alias("rmse"), *more
+    error = rmse(F.col("yhat"), F.col(roles.target))
+    horizons = (
+        spread(points, *roles.keys)
+        .groupBy(*roles.keys, "horizon")
+        .agg(F.count("*").alias("n_points"), error.alias("rmse"), *more)
     )
     fields = horizons.drop(*roles.keys).columns
     so_far = F.sum("n_points").over(Window.partitionBy(*roles.keys).orderBy("horizon"))
-    curves = (
+    squares = "flatten(transform(curve, h -> array_repeat(h.rmse * h.rmse, int(h.n_points))))"
+    window = "slice(squares, h.so_far - width + 1, width)"
+    rolling = f"if(h.so_far >= width, sqrt(aggregate({window}, 0D, (a, b) -> a + b) / width), null)"
+    smoothed = F.expr(f"transform(curve, h -> struct(h, {rolling}))")
+    return (
         horizons.withColumn("so_far", so_far.cast("int"))
         .groupBy(*roles.keys)
         .agg(F.sort_array(F.collect_list(F.struct(*fields, "so_far"))).alias("curve"))
-        .withColumn(
-            "squares",
-            F.expr("flatten(transform(curve, h -> array_repeat(h.rmse * h.rmse, int(h.n_points))))"),
-        )
+        .withColumn("squares", F.expr(squares))
         .withColumn("width", F.expr(f"greatest(1, int(size(squares) div {_SMOOTHING}))"))
+        .select(*roles.keys, F.inline(smoothed).alias("h", "rolling_rmse"))
+        .select(*roles.keys, *[f"h.{name}" for name in fields], "rolling_rmse")
     )
-
-    def smoothed(horizon: Column) -> Column:
-        width, end = F.col("width"), horizon["so_far"]
-        mean = array_sum(F.slice("squares", end - width + 1, width)) / width
-        return horizon.withField("rolling_rmse", F.when(end >= width, F.sqrt(mean)))
-
-    return curves.select(*roles.keys, F.inline(F.transform("curve", smoothed))).drop("so_far")

@@ -60,8 +60,8 @@ def export_figures(
     Returns each payload's ``status`` (``written``, ``missing`` or ``invalid``) and the name, size
     and digest of its file as read back.
     """
-    files = materialize(decode_figures(figures, key, kinds), "figures")
-    write_files(files.where(F.col("status") == "written"), folder)
+    files = materialize(decode_figures(figures, key, kinds))
+    write_files(files, folder)
     found = read_binary_files(figures.sparkSession, folder).select(
         "file_name",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
@@ -114,17 +114,14 @@ def _draw(
         "rule",
     )
     ticks = F.lit(list(_TICKS))
-    labels = F.struct(
-        "title",
-        "x_label",
-        "y_label",
-        F.transform(ticks, lambda at: x_text(F.round(x_from + at * x_span).cast("int"))).alias("x_ticks"),
-        F.transform(ticks, lambda at: one_decimal(y_from + at * y_span)).alias("y_ticks"),
-    )
+    x_ticks = F.transform(ticks, lambda at: x_text(F.round(x_from + at * x_span).cast("int")))
+    y_ticks = F.transform(ticks, lambda at: one_decimal(y_from + at * y_span))
+    texts = ["title", "x_label", "y_label"]
+    labels = F.struct(*texts, x_ticks.alias("x_ticks"), y_ticks.alias("y_ticks"))
     return (
         spread(marks, *keys)
         .withColumns(ranges)
-        .groupBy(*keys, "title", "x_label", "y_label", *ranges)
+        .groupBy(*keys, *texts, *ranges)
         .agg(F.sort_array(F.collect_list(pixels)).alias("pixels"))
         .withColumn("image", per_series_udf(paint, "png binary")("pixels", labels))
         .select(*keys, to_base64(F.col("image.png")).alias(output))

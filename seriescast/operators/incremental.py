@@ -37,7 +37,7 @@ def refresh_outlook(
     summaries = outlook(
         spread(changed, *roles.keys), roles.per("fingerprint", "action"), spec, periods
     )
-    table.upsert(materialize(summaries.withColumn("run", F.lit(run)), "refits"), roles.keys)
+    table.upsert(materialize(summaries.withColumn("run", F.lit(run))), roles.keys)
     action = F.when(F.col("run") == run, F.col("action")).otherwise("kept")
     return table.read().withColumn("action", action)
 

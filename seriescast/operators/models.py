@@ -30,13 +30,7 @@ from seriescast.functions.features import (
     target_scale,
 )
 from seriescast.operators.kernels import Points, per_series_udf, time_axis
-from seriescast.operators.series import (
-    MIN_DATES_TO_FIT,
-    Roles,
-    first_date,
-    last_date,
-    observed_points,
-)
+from seriescast.operators.series import MIN_DATES_TO_FIT, Roles, observed_points
 from seriescast.operators.solver import Posterior, seasonal_design, trend_design
 
 # A change of slope, on the scaled target and time, counts as material from this size.
@@ -70,10 +64,6 @@ class ModelSpec:
         if self.changepoint_count < 0 or not 0 < self.changepoint_share < 1:
             raise ValueError("Changepoints need a count of 0 or more and a share between 0 and 1")
 
-    def changepoints(self, points: Column) -> Column:
-        """The dates at which the trend through ``points`` may change slope."""
-        return changepoint_dates(points, self.changepoint_count, self.changepoint_share)
-
 
 DEFAULT_SPEC = ModelSpec()
 
@@ -131,15 +121,16 @@ def fit_many(
 
 def describe(points: str, roles: Roles, spec: ModelSpec) -> Column:
     """Everything about a model that follows from its training points before any fitting."""
-    scalings = [regressor_scaling(F.col(points)[name]) for name in roles.regressors]
-    return F.struct(
-        F.size(points).cast("bigint").alias("n_obs"),
-        first_date(points).alias("first_date"),
-        last_date(points).alias("last_date"),
-        target_scale(F.col(points)[roles.target]).alias("y_scale"),
-        spec.changepoints(F.col(points)).alias("changepoints"),
-        F.array(*scalings).cast("array<struct<centre double, spread double>>").alias("scalings"),
-    )
+    scalings = ", ".join(regressor_scaling(f"`{points}`.`{name}`") for name in roles.regressors)
+    changepoints = changepoint_dates(f"`{points}`", spec.changepoint_count, spec.changepoint_share)
+    return F.expr(f"""struct(
+        bigint(size(`{points}`)) AS n_obs,
+        get(`{points}`, 0).date AS first_date,
+        try_element_at(`{points}`, -1).date AS last_date,
+        {target_scale(f"`{points}`.`{roles.target}`")} AS y_scale,
+        {changepoints} AS changepoints,
+        cast(array({scalings}) AS array<struct<centre double, spread double>>) AS scalings
+    )""")
 
 
 def spec_of(frame: DataFrame, model: str = "model") -> tuple[ModelSpec, tuple[str, ...]]:

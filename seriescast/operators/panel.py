@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.dates import date_array
 from seriescast.functions.numeric import increment
-from seriescast.operators.keys import all_of, all_present, stack
+from seriescast.operators.keys import all_present, stack
 from seriescast.operators.wide import WideCounts, on_shared_dates, previous_counts
-from seriescast.workspace import materialize
+from seriescast.workspace import measured
 
 Measures = Mapping[str, WideCounts]
 
@@ -52,11 +52,12 @@ def daily_panel(tables: Measures, entity: Sequence[str]) -> DataFrame:
 
 def daily_totals(tables: Measures, entity: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The increments of ``daily_panel`` summed per ``keys`` and date, without forming its pairs."""
-    single, repeated = _split(on_shared_dates(tables), entity)
-    gain = increment(F.col("counts"), F.col("previous"))
+    unlabelled = {name: table.select(*entity) for name, table in on_shared_dates(tables).items()}
+    single, repeated = _split(unlabelled, entity, cluster_by=keys)
+    gain, zeros = increment(F.col("counts"), F.col("previous")), dict.fromkeys(tables, F.lit(0))
     increments = [
-        table.cells().select(*keys, "date", *[(gain if name == own else F.lit(0)).alias(name) for name in tables])
-        for own, table in single.items()
+        table.cells().withColumns(zeros | {name: gain}).select(*keys, "date", *tables)
+        for name, table in single.items()
     ]
     increments.append(_repeated_totals(repeated, entity).select(*keys, "date", *tables))
     return (
@@ -68,15 +69,16 @@ def daily_totals(tables: Measures, entity: Sequence[str], keys: Sequence[str]) -
 
 def largest_counts(table: WideCounts, entity: Sequence[str]) -> WideCounts:
     """One row per entity with non-null keys; a repeated one takes its largest count per date."""
-    single, repeated = (part["counts"] for part in _split({"counts": table}, entity))
+    parts = _split({"rows": table.select(*entity)}, entity)
+    single, repeated = (part["rows"] for part in parts)
     merged = (
-        repeated.cells()
+        repeated.distinct().cells()
         .groupBy(*entity, "date")
         .agg(F.max("counts").alias("counts"))
         .groupBy(*entity)
         .agg(F.sort_array(F.collect_list(F.struct("date", "counts")))["counts"].alias("counts"))
     )
-    return table.with_rows(single.rows.select(*entity, "counts").unionByName(merged))
+    return table.with_rows(single.rows.unionByName(merged))
 
 
 def row_counts(tables: Mapping[str, DataFrame], entity: Sequence[str], *more: Column) -> DataFrame:
@@ -86,7 +88,7 @@ def row_counts(tables: Mapping[str, DataFrame], entity: Sequence[str], *more: Co
 
 
 def join_problems(tables: Measures, entity: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """The entities that ``join_measures`` would drop, multiply or mislabel, with the ``problem``."""
+    """The ``problem`` of each entity that ``join_measures`` would drop, multiply or mislabel."""
     rows = {name: table.rows.select(*entity, *labels) for name, table in tables.items()}
     label = F.struct(*labels)
     counts = {name: F.col(f"n_{name}") for name in tables}
@@ -110,22 +112,28 @@ def _previous(measure: str) -> str:
     return f"previous_{measure}"
 
 
-def _split(tables: Measures, entity: Sequence[str]) -> tuple[Measures, Measures]:
-    """The rows of entities that pair up exactly once, and of those that pair up more often."""
-    keyed = {name: table.where(all_present(entity)) for name, table in tables.items()}
-    counts = row_counts({name: table.rows.select(*entity) for name, table in keyed.items()}, entity)
+def _split(
+    tables: Measures, entity: Sequence[str], cluster_by: Sequence[str] = ()
+) -> tuple[Measures, Measures]:
+    """The rows of entities that pair up exactly once, and of those that pair up more often.
+
+    Counting reads only the key columns. The counts are then scanned once, into evenly sized
+    partitions that keep the rows of a ``cluster_by`` group together as far as their size allows.
+    """
+    keyed = {name: table.rows.where(all_present(entity)) for name, table in tables.items()}
+    counts = row_counts({name: rows.select(*entity) for name, rows in keyed.items()}, entity)
     n_pairs = math.prod(F.least(F.col(f"n_{name}"), F.lit(2)) for name in tables)
-    irregular = materialize(
-        counts.where(n_pairs != 1).select(*entity, (n_pairs > 1).alias("is_repeated")), "irregular"
+    irregular = measured(
+        counts.where(n_pairs != 1).select(*entity, (n_pairs > 1).alias("is_repeated"))
     )
-
-    def matching(others: DataFrame, how: str) -> Measures:
-        return {
-            name: table.with_rows(table.rows.join(others, list(entity), how))
-            for name, table in keyed.items()
-        }
-
-    return matching(irregular, "left_anti"), matching(irregular.where("is_repeated"), "left_semi")
+    single, repeated, is_repeated = {}, {}, F.col("is_repeated")
+    for name, rows in keyed.items():
+        marked = rows.join(irregular, list(entity), "left").hint("rebalance", *cluster_by)
+        # A filter would move below the shuffle and give each part a scan of its own.
+        for part, condition in ((single, is_repeated.isNull()), (repeated, is_repeated)):
+            kept = F.inline(F.when(condition, F.array(F.struct(*rows.columns))))
+            part[name] = tables[name].with_rows(marked.select(kept))
+    return single, repeated
 
 
 def _pair(tables: Measures, entity: Sequence[str]) -> DataFrame:
@@ -168,10 +176,7 @@ def _repeated_totals(tables: Measures, entity: Sequence[str]) -> DataFrame:
     before it. Without a null the differences telescope, from the previous date's largest count to
     this date's. A null sorts first and cuts the chain, so then each climb counts on its own.
     """
-    cells = {
-        name: table.cells().select(*entity, "date", "counts", "previous")
-        for name, table in tables.items()
-    }
+    cells = {name: table.distinct().cells() for name, table in tables.items()}
     levels = (
         stack(cells, "measure")
         .groupBy(*entity, "date", "measure", "counts")

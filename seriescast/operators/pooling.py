@@ -32,14 +32,13 @@ def weekday_factors(days: DataFrame, roles: Roles, pool: Sequence[str]) -> DataF
     ``weekday`` runs from 1 for Monday to 7 for Sunday.
     """
     pool = list(pool)
-    series = materialize(_weekday_totals(days.dropna(subset=pool), roles), "weekday-totals")
+    series = materialize(_weekday_totals(days.dropna(subset=pool), roles))
     open_pools = materialize(
-        series.groupBy(*pool).agg(_per_weekday("sum(totals[{w}]) / sum(sizes[{w}])", "factors")),
-        "weekday-factors",
+        series.groupBy(*pool).agg(_per_weekday("sum(totals[{w}]) / sum(sizes[{w}])", "factors"))
     )
     settled = []
     for _ in range(_MAX_STEPS):
-        stepped = materialize(_improve(series.join(open_pools, pool), pool), "weekday-factors")
+        stepped = materialize(_improve(series.join(open_pools, pool), pool))
         settled.append(stepped.where(F.col("step") < _LAST_STEP))
         open_pools = stepped.where(F.col("step") >= _LAST_STEP).select(*pool, "factors")
         if open_pools.isEmpty():
@@ -47,8 +46,11 @@ def weekday_factors(days: DataFrame, roles: Roles, pool: Sequence[str]) -> DataF
     else:
         raise RuntimeError(f"Weekday factors did not converge in {_MAX_STEPS} steps")
     weekdays = F.arrays_zip(_per_weekday("{w} + 1", "weekday"), "sizes", "totals", "factors")
-    return functools.reduce(DataFrame.unionByName, settled).select(
-        *pool, "n_series", F.inline(weekdays).alias("weekday", "n_rows", roles.target, "factor")
+    values = ["n_rows", roles.target, "factor"]
+    return (
+        functools.reduce(DataFrame.unionByName, settled)
+        .select(*pool, "n_series", F.inline(weekdays).alias("weekday", *values))
+        .select(*pool, "weekday", "n_series", *values)
     )
 
 

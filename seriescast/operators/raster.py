@@ -30,27 +30,28 @@ def paint(marks: Points, labels: dict) -> dict:
     """A chart with a band, vertical rules, dots and a line, as ``png`` bytes."""
     canvas = np.full((HEIGHT, WIDTH), _PAPER, np.uint8)
     _paint_axes(canvas, labels)
-    x, rows = marks["x"], np.arange(HEIGHT)[:, None]
-    on_line, has_dot = ~np.isnan(marks["line"]), ~np.isnan(marks["dot"])
-
-    def fill_between(upper: str, lower: str, colour: int) -> None:
-        # Sampling at the marks too keeps peaks that fall between two pixel columns.
-        samples = np.union1d(x[on_line], np.arange(x[on_line][0], x[on_line][-1], 0.25))
-        top, bottom = (np.interp(samples, x[on_line], marks[edge][on_line]) for edge in (upper, lower))
-        columns, starts = np.unique(samples.astype(int), return_index=True)
-        top = np.minimum.reduceat(np.minimum(top, np.r_[top[1:], top[-1]]), starts)
-        bottom = np.maximum.reduceat(np.maximum(bottom, np.r_[bottom[1:], bottom[-1]]), starts)
-        canvas[:, columns[0] : columns[-1] + 1][(rows >= top - 1) & (rows <= bottom + 1)] = colour
-
+    x, line = marks["x"], marks["line"]
+    on_line, has_dot = ~np.isnan(line), ~np.isnan(marks["dot"])
     if on_line.any():
-        fill_between("upper", "lower", _BAND)
-        fill_between("line", "line", _LINE)
+        _fill(canvas, x[on_line], marks["upper"][on_line], marks["lower"][on_line], _BAND)
+        _fill(canvas, x[on_line], line[on_line], line[on_line], _LINE)
     canvas[TOP:BOTTOM, x[marks["rule"] == 1].astype(int)] = _RULE
     for down, right in ((0, 0), (0, 1), (1, 0), (1, 1)):
         canvas[marks["dot"][has_dot].astype(int) + down, x[has_dot].astype(int) + right] = _INK
     return {"png": _encode(canvas, labels["title"])}
 
 
+def _fill(canvas: np.ndarray, x: np.ndarray, upper: np.ndarray, lower: np.ndarray, colour: int):
+    """Fill each pixel column between the highest and the lowest that two curves reach in it."""
+    samples = np.union1d(x, np.arange(x[0], x[-1], 0.25))
+    top, bottom = np.interp(samples, x, upper), np.interp(samples, x, lower)
+    columns, starts = np.unique(samples.astype(int), return_index=True)
+    top = np.minimum.reduceat(np.minimum(top, np.r_[top[1:], top[-1]]), starts)
+    bottom = np.maximum.reduceat(np.maximum(bottom, np.r_[bottom[1:], bottom[-1]]), starts)
+    rows = np.arange(HEIGHT)[:, None]
+    canvas[:, columns[0] : columns[-1] + 1][(rows >= top - 1) & (rows <= bottom + 1)] = colour
+
+
 def _paint_axes(canvas: np.ndarray, labels: dict) -> None:
     x_ticks, y_ticks = labels["x_ticks"], labels["y_ticks"]
     for x, text in zip(np.linspace(LEFT, RIGHT, len(x_ticks), dtype=int), x_ticks):

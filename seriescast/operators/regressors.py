@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.features import regressor_scaling
@@ -31,10 +31,8 @@ _LANES = 16
 
 def standardize(series: DataFrame, roles: Roles) -> DataFrame:
     """One row per point and regressor with a value: its ``centre``, ``spread`` and score ``z``."""
-    scalings = {
-        f"{name}_scaling": regressor_scaling(F.array_compact(F.col("points")[name]))
-        for name in roles.regressors
-    }
+    known = {f"{name}_scaling": F.array_compact(f"points.`{name}`") for name in roles.regressors}
+    scalings = {column: F.expr(regressor_scaling(f"`{column}`")) for column in known}
     values = [
         F.struct(
             F.lit(name).alias("regressor"),
@@ -44,7 +42,7 @@ def standardize(series: DataFrame, roles: Roles) -> DataFrame:
         for name in roles.regressors
     ]
     return (
-        unpack(series.withColumns(scalings))
+        unpack(series.withColumns(known).withColumns(scalings))
         .select(*roles.keys, "date", F.inline(F.array(*values)))
         .where(F.col("value").isNotNull())
         .withColumn("z", (F.col("value") - F.col("centre")) / F.col("spread"))
@@ -142,7 +140,7 @@ def _planned_days(plans: DataFrame, roles: Roles) -> DataFrame:
     return distinct_days(plans, keys, roles.regressors)
 
 
-def _horizons(periods: int):
+def _horizons(periods: int) -> Column:
     return F.explode(F.slice(F.sequence(F.lit(0), F.lit(periods)), 2, periods))
 
 

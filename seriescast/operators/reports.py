@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.numeric import increment
@@ -51,12 +51,22 @@ def with_increments(totals: DataFrame, entity: Sequence[str], measures: Sequence
     )
 
 
+def split_by_receipt(reports: DataFrame, batches: int) -> list[DataFrame]:
+    """All reports, in ``batches`` that cover equally long periods of receipt."""
+    day = F.unix_date(F.to_date("received_at"))
+    first, last = reports.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return []
+    period = F.width_bucket(day, F.lit(first), F.lit(last + 1), batches)
+    return [reports.where(period == number) for number in range(1, batches + 1)]
+
+
 def merge_reports(table: StoredTable, reports: DataFrame, entity: Sequence[str]) -> None:
     """Keep the winner per entity and date in ``table``, whatever the order of the merges.
 
     A stored row without a report, such as one loaded from a wide table, loses to any report.
     """
-    news = materialize(latest_reports(reports, entity), "reports")
+    news = materialize(latest_reports(reports, entity))
     table.merge(news, lambda old, new: latest_reports(old.unionByName(new), entity))
 
 
@@ -68,7 +78,7 @@ def merge_increments(
     A report changes the increments of its own date and of the entity's next one. Those rows are
     written even if they come out the same, so a repeated merge reports the same partitions.
     """
-    news = materialize(latest_reports(reports, entity), "reports")
+    news = materialize(latest_reports(reports, entity))
     values = ["date", *PRECEDENCE, *news.drop(*entity, "date", *PRECEDENCE).columns]
     earliest = news.groupBy(*entity).agg(F.min("date").alias("since"))
     stored = table.read(like=with_increments(news, entity, measures)).join(earliest, list(entity))
@@ -89,7 +99,7 @@ def merge_increments(
         .where("is_new")
         .drop("is_new")
     )
-    return table.upsert(materialize(affected, "increments"), [*entity, "date"])
+    return table.upsert(materialize(affected), [*entity, "date"])
 
 
 def sum_increments(daily: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -102,7 +112,7 @@ def sum_increments(daily: DataFrame, keys: Sequence[str], measures: Sequence[str
 def audit_totals(totals: DataFrame, entity: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per entity and measure: skipped days, null counts, falls, and what the increments lose."""
 
-    def findings(name: str):
+    def findings(name: str) -> Column:
         count, gain = F.col(name), F.col(f"daily_{name}")
         known_date = F.when(count.isNotNull(), F.col("date"))
         growth = F.max_by(count, known_date) - F.min_by(count, known_date)
@@ -143,13 +153,12 @@ def weekly_reach(reports: DataFrame, groups: Mapping[str, Sequence[str]]) -> Dat
     The overall row merges the weekly sketches instead of reading the reports again.
     """
 
-    def identity(columns: Sequence[str]):
+    def sketch(columns: Sequence[str]) -> Column:
         # Hashing skips nulls, so which columns are null is hashed too.
-        return F.xxhash64(*columns, *map(F.isnull, columns))
+        return F.hll_sketch_agg(F.xxhash64(*columns, *map(F.isnull, columns)), _SKETCH_BITS)
 
     weekly = reports.groupBy(F.trunc(F.to_date("received_at"), "week").alias("week")).agg(
-        F.count("*").alias("n_rows"),
-        *[F.hll_sketch_agg(identity(group), _SKETCH_BITS).alias(name) for name, group in groups.items()],
+        F.count("*").alias("n_rows"), *[sketch(group).alias(name) for name, group in groups.items()]
     )
     overall = weekly.agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),

@@ -96,12 +96,9 @@ def observed_points(measures: Sequence[str]) -> Column:
     return F.expr(f"filter(points, point -> {present})")
 
 
-def first_date(points: str = "points") -> Column:
-    return F.expr(f"get(`{points}`, 0).date")
-
-
-def last_date(points: str = "points") -> Column:
-    return F.expr(f"try_element_at(`{points}`, -1).date")
+def last_date() -> Column:
+    """The date of a packed series' last point."""
+    return F.expr("try_element_at(points, -1).date")
 
 
 def keep_last(series: DataFrame, count: int) -> DataFrame:

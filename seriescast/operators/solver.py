@@ -17,8 +17,10 @@ NOISE_PRIOR_SCALE = 0.5
 NOISE_FLOOR = 1e-4
 
 _MAX_STEPS = 1000
-_TOLERANCE = 1e-7
-_NEAR_MODE = 5.0
+# Gains in log posterior below which a fit has converged, and below which it counts as near.
+_TOLERANCE = 1e-6
+_NEAR_MODE = 10.0
+_CURVATURE_SHARES = (1.0, 0.8)
 _STEP_SIZES = 0.5 ** np.arange(20)
 
 
@@ -97,6 +99,7 @@ class Posterior:
         sizes = [2, self.split - 2, len(features)]
         self.ridge = np.repeat([LINE_PRIOR_SCALE**-2, 0, effect_scale**-2], sizes)
         self.lasso = np.repeat([0, 1 / bend_scale, 0], sizes)
+        self._jacobian = np.vstack([hinges, features])
 
     def mode(self) -> tuple[Solution, bool]:
         """Descend from a flat fit by proximal Newton steps; also say whether they converged."""
@@ -106,8 +109,9 @@ class Posterior:
         gain = np.inf
         for _ in range(_MAX_STEPS):
             better = self._descend(current, self._newton_goal(current, gain < _NEAR_MODE))
+            has_new_bend = better.coefficients[current.coefficients == 0].any()
             gain, current = current.cost - better.cost, better
-            if gain < _TOLERANCE:
+            if gain < _TOLERANCE and not has_new_bend:
                 return current, True
         return current, False
 
@@ -123,28 +127,34 @@ class Posterior:
         return Solution(cost, coefficients, trend, effect, residuals, variance)
 
     def _newton_goal(self, at: Solution, near_mode: bool) -> np.ndarray:
-        jacobian = np.vstack([self.hinges, self.features])
+        jacobian = self._jacobian
         if self.multiplicative:
-            jacobian[: self.split] *= 1 + at.effect
-            jacobian[self.split :] *= at.trend
+            np.multiply(self.hinges, 1 + at.effect, out=jacobian[: self.split])
+            np.multiply(self.features, at.trend, out=jacobian[self.split :])
         ridge = at.variance * self.ridge
         hessian = jacobian @ jacobian.T + np.diag(ridge)
         if self.multiplicative and near_mode:
-            hessian = self._with_curvature(hessian, at.residuals)
+            hessian = self._with_curvature(hessian, at)
         moment = hessian @ at.coefficients + jacobian @ at.residuals - ridge * at.coefficients
         return solve_lasso(hessian, moment, at.variance * self.lasso, at.coefficients)
 
-    def _with_curvature(self, hessian: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """Add the cross term of trend and effect, provided that the step stays convex."""
-        cross = (self.hinges * residuals) @ self.features.T
-        exact = hessian.copy()
-        exact[: self.split, self.split :] -= cross
-        exact[self.split :, : self.split] -= cross.T
-        try:
-            np.linalg.cholesky(exact)
-        except np.linalg.LinAlgError:
-            return hessian
-        return exact
+    def _with_curvature(self, hessian: np.ndarray, at: Solution) -> np.ndarray:
+        """Add as much of the cross term of trend and effect as leaves the step convex.
+
+        Unused hinges are damped, so that they do not veto a step in which they take no part.
+        """
+        cross = np.zeros_like(hessian)
+        cross[: self.split, self.split :] = (self.hinges * at.residuals) @ self.features.T
+        cross += cross.T
+        damped = hessian + np.diag(hessian.diagonal() * (at.coefficients == 0))
+        for share in _CURVATURE_SHARES:
+            candidate = damped - share * cross
+            try:
+                np.linalg.cholesky(candidate)
+            except np.linalg.LinAlgError:
+                continue
+            return candidate
+        return hessian
 
     def _descend(self, at: Solution, goal: np.ndarray) -> Solution:
         for size in _STEP_SIZES:

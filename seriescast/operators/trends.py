@@ -33,8 +33,7 @@ def line_outlook(days: DataFrame, roles: Roles, periods: int = FORECAST_DAYS) ->
             F.sum(day * value).alias("moment"),
             F.min(day).alias("first"),
             F.max(day).alias("last"),
-        ),
-        "line-sums",
+        )
     )
     span = sums.select(F.struct(F.min("first").alias("first"), F.max("last").alias("last")))
     first, last, total = F.col("span.first"), F.col("span.last"), F.col("total")

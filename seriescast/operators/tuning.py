@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.numeric import rmse
@@ -17,6 +18,7 @@ from seriescast.operators.backtest import (
     split_at_cutoff,
     trainable_folds,
 )
+from seriescast.operators.keys import attach
 from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit
 from seriescast.operators.predict import predict
 from seriescast.operators.series import Roles, last_date
@@ -55,61 +57,54 @@ def forward_selection(
     step is one job that fits every remaining candidate of every series that is still improving.
     Returns ``n_train``, ``n_test``, the array ``chosen``, ``start_rmse`` and ``final_rmse``.
     """
-    keys = list(roles.keys)
     cutoff = F.date_sub(last_date(), schedule.horizon)
+    sizes = {"n_train": F.size("points").cast("bigint"), "n_test": F.size("test").cast("bigint")}
     split = materialize(
         split_at_cutoff(series.withColumn("cutoff", cutoff), schedule.horizon)
-        .withColumns({"n_train": F.expr("bigint(size(points))"), "n_test": F.expr("bigint(size(test))")})
-        .where(F.col("n_train") >= schedule.initial),
-        "holdout",
+        .withColumns(sizes)
+        .where(F.col("n_train") >= schedule.initial)
     )
-    nothing = F.array().cast("array<string>")
-    steps = [_best_trials(split.withColumn("chosen", nothing), roles, spec)]
-    remaining = F.explode(F.array_except(F.lit(list(roles.regressors)), "chosen"))
-    for _ in roles.regressors:
-        if steps[-1].isEmpty():
-            break
-        trials = (
-            steps[-1]
-            .join(split, keys)
-            .withColumn("candidate", remaining)
-            .withColumn("chosen", F.array_append("chosen", F.col("candidate")))
+    trials = split.withColumns(
+        {"chosen": F.array().cast("array<string>"), "rank": F.lit(0), "to_beat": F.lit(math.inf)}
+    )
+    remaining = F.posexplode(F.array_except(F.lit(list(roles.regressors)), "chosen"))
+    next_trial = {
+        "chosen": F.array_append("chosen", F.col("candidate")),
+        "to_beat": (1 - min_gain) * F.col("rmse"),
+    }
+    steps = [_best_trials(trials, roles, spec)]
+    while len(steps) <= len(roles.regressors) and not steps[-1].isEmpty():
+        improving = attach(split, steps[-1], roles.keys, "inner")
+        trials = improving.select("*", remaining.alias("rank", "candidate")).withColumns(next_trial)
+        steps.append(_best_trials(spread(trials, *roles.keys, "rank"), roles, spec))
+    outcome = (
+        functools.reduce(DataFrame.unionByName, steps)
+        .groupBy(*roles.keys)
+        .agg(
+            F.max_by("chosen", F.size("chosen")).alias("chosen"),
+            F.max("rmse").alias("start_rmse"),
+            F.min("rmse").alias("final_rmse"),
         )
-        steps.append(_best_trials(trials, roles, spec, (1 - min_gain) * F.col("rmse")))
-    outcome = functools.reduce(DataFrame.unionByName, steps).groupBy(*keys).agg(
-        F.max_by("chosen", F.size("chosen")).alias("chosen"),
-        F.max("rmse").alias("start_rmse"),
-        F.min("rmse").alias("final_rmse"),
     )
-    return split.select(*keys, "n_train", "n_test").join(outcome, keys)
-
+    return attach(split.select(*roles.keys, *sizes), outcome, roles.keys)
 
-def _best_trials(
-    trials: DataFrame, roles: Roles, spec: ModelSpec, to_beat: Column | None = None
-) -> DataFrame:
-    """Fit each row with its ``chosen`` regressors and keep each series' best, if good enough."""
-
-    def masked(point: Column) -> Column:
-        # A regressor that is held at 0 gets no weight, as if it were absent.
-        regressors = [
-            F.when(F.array_contains("chosen", name), point[name]).otherwise(0).alias(name)
-            for name in roles.regressors
-        ]
-        return F.struct(point["date"].alias("date"), point[roles.target].alias(roles.target), *regressors)
 
-    prepared = spread(trials, *roles.keys, "chosen").withColumns(
-        {
-            "points": F.transform("points", masked),
-            "to_beat": F.lit(float("inf")) if to_beat is None else to_beat,
-        }
-    )
-    listed_at = F.array_position(F.lit(list(roles.regressors)), F.try_element_at("chosen", F.lit(-1)))
-    best = (
-        predict(held_out(fit(prepared, roles, spec)))
-        .groupBy(*roles.keys, "chosen", "to_beat")
+def _best_trials(trials: DataFrame, roles: Roles, spec: ModelSpec) -> DataFrame:
+    """Fit each row with its ``chosen`` regressors; keep a series' best below ``to_beat``."""
+    # A regressor that is held at 0 gets no weight, as if it were absent.
+    masks = [
+        f"if(array_contains(chosen, '{name}'), point.`{name}`, 0) AS `{name}`"
+        for name in roles.regressors
+    ]
+    fields = ", ".join([f"point.`{name}` AS `{name}`" for name in ("date", roles.target)] + masks)
+    masked = trials.withColumn("points", F.expr(f"transform(points, point -> struct({fields}))"))
+    # Errors that differ only by rounding are ties, which go to the regressor listed first.
+    merit = F.struct(F.col("rmse").cast("float"), "rank")
+    return materialize(
+        predict(held_out(fit(masked, roles, spec)))
+        .groupBy(*roles.keys, "chosen", "rank", "to_beat")
         .agg(rmse(F.col("yhat"), F.col(roles.target)).alias("rmse"))
         .where(F.col("rmse") < F.col("to_beat"))
         .groupBy(*roles.keys)
-        .agg(F.min_by("chosen", F.struct("rmse", listed_at)).alias("chosen"), F.min("rmse").alias("rmse"))
+        .agg(F.min_by("chosen", merit).alias("chosen"), F.min_by("rmse", merit).alias("rmse"))
     )
-    return materialize(best, "selection-step")

@@ -36,12 +36,21 @@ class WideCounts:
     def with_rows(self, rows: DataFrame) -> WideCounts:
         return replace(self, rows=rows)
 
+    def select(self, *ids: str) -> WideCounts:
+        return self.with_rows(self.rows.select(*ids, "counts"))
+
+    def distinct(self) -> WideCounts:
+        return self.with_rows(self.rows.distinct())
+
     def where(self, condition: Column | None) -> WideCounts:
         return self if condition is None else self.with_rows(self.rows.where(condition))
 
     def on(self, dates: Sequence[datetime.date]) -> WideCounts:
         """Only the counts of ``dates``."""
         wanted = set(dates)
+        kept = tuple(date for date in self.dates if date in wanted)
+        if kept == self.dates:
+            return self
         pieces, start = [], 1
         for is_wanted, run in itertools.groupby(self.dates, wanted.__contains__):
             length = len(list(run))
@@ -49,8 +58,7 @@ class WideCounts:
                 pieces.append(f"slice(counts, {start}, {length})")
             start += length
         counts = F.expr(f"concat({', '.join(pieces or ['slice(counts, 1, 0)'])})")
-        kept = tuple(date for date in self.dates if date in wanted)
-        return self if kept == self.dates else WideCounts(self.rows.withColumn("counts", counts), kept)
+        return WideCounts(self.rows.withColumn("counts", counts), kept)
 
     def cells(self) -> DataFrame:
         """One row per row and ``date`` with its ``counts``, null or not, and the ``previous``."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.operators import panel
-from seriescast.operators.reports import PRECEDENCE, merge_reports
+from seriescast.operators.reports import PRECEDENCE, merge_reports, split_by_receipt
 from seriescast.plans.tables import (
     COUNTY,
     COUNTY_LABELS,
@@ -38,7 +38,8 @@ def build_panel_from_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each day's new cases and deaths beside a county's running totals."""
-    return panel.daily_panel(warehouse(data_dir).load(spark), COUNTY).drop(*COUNTY_LABELS)
+    tables = warehouse(data_dir).load(spark)
+    return panel.daily_panel({name: each.select(*COUNTY) for name, each in tables.items()}, COUNTY)
 
 
 def build_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,17 +81,13 @@ def store_panel_by_state(
 def upsert_reports_into_panel(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Store the warehouse's panel, then merge all reports into it in ``batches`` of their ids."""
+    """Store the warehouse's panel, then merge all reports into it in several ``batches``."""
     reports = table(spark, data_dir, "county_reports").select(*COUNTY_DAY, *PRECEDENCE, *MEASURES)
     tables = warehouse(data_dir).load(spark)
     largest = {name: panel.largest_counts(counts, COUNTY) for name, counts in tables.items()}
     unreported = {name: F.lit(None).cast(reports.schema[name].dataType) for name in PRECEDENCE}
     stored = StoredTable(spark, output or new_folder(spark, "panel"), by_month())
     stored.replace(panel.join_measures(largest, COUNTY).withColumns(unreported))
-
-    lowest, highest = (bound or 0 for bound in reports.agg(F.min("report_id"), F.max("report_id")).first())
-    size = (highest - lowest) // batches + 1
-    for start in range(lowest, highest + 1, size):
-        batch = reports.where(F.col("report_id").between(start, min(start + size - 1, highest)))
+    for batch in split_by_receipt(reports, batches):
         merge_reports(stored, batch, COUNTY)
     return stored.read().select(*COUNTY_DAY, *MEASURES, "report_id")

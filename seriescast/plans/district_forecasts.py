@@ -108,7 +108,7 @@ def forecast_scenarios(spark: SparkSession, data_dir: str, output: str | None =
     fitted = fit(district_histories(spark, data_dir, DEATHS_FROM_CASES), DEATHS_FROM_CASES)
     plans = table(spark, data_dir, "district_plans")
     matched = regressors.match_plans(fitted.drop("points"), plans, DEATHS_FROM_CASES)
-    matched = materialize(matched, "scenarios")
+    matched = materialize(matched)
     incomplete = matched.where(F.col("n_missing") > 0).select(*DISTRICT, "scenario", "n_missing")
     if n_rejected := store(incomplete, output).count():
         logger.warning("Rejected %d incomplete scenarios, listed at %s", n_rejected, output)
@@ -131,7 +131,7 @@ def district_forecast_report(
         *[F.when(is_ok, F.col(name)).alias(name) for name in OUTLOOK],
         F.when(F.col("mean_change").isNotNull(), F.col("sentence")).alias("sentence"),
     )
-    report = materialize(report, "report")
+    report = materialize(report)
     report.write.json(output or new_folder(spark, "district-report"), ignoreNullFields=False)
     return report
 
@@ -174,7 +174,7 @@ def neural_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each district by double exponential smoothing, plugged in as a model of one's own."""
+    """Forecast each district by double exponential smoothing, plugged in as a custom model."""
     model = functools.partial(custom.double_smoothing, target="deaths")
     rows = table(spark, data_dir, "district_days")
     results = custom.apply_per_series(rows, DEATHS_ALONE, model, custom.SMOOTHING_SCHEMA)

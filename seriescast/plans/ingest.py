@@ -40,6 +40,15 @@ def load_counts_long(spark: SparkSession, data_dir: str, output: str | None = No
     return store(stack(cells, "measure"), f"{output}/counts")
 
 
+def unpivot_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give both wide tables in the long form of ``load_counts_long``, one row per cell."""
+    cells = {
+        measure: counts.select(*COUNTY, *COUNTY_LABELS).cells().drop("previous")
+        for measure, counts in warehouse(data_dir).load(spark).items()
+    }
+    return stack(cells, "measure")
+
+
 def validate_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every export line whether it is readable, keyed and new, and count its cells."""
     lines = stack(export_lines(spark, data_dir), "measure")
@@ -57,7 +66,7 @@ def compare_files_with_warehouse(spark: SparkSession, data_dir: str) -> DataFram
     current, compared = warehouse(data_dir).load(spark), {}
     for measure, lines in export_lines(spark, data_dir).items():
         parsed = exports.parse_counts(lines, COUNTY)
-        exported = parsed.with_rows(materialize(parsed.rows, "parsed-export"))
+        exported = parsed.with_rows(materialize(parsed.rows))
         sides = {"file_count": exported, "warehouse_count": current[measure]}
         compared[measure] = join_measures(
             {name: largest_counts(side, COUNTY) for name, side in sides.items()}, COUNTY

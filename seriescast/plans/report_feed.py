@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.dates import epoch_days
 from seriescast.operators import reports
-from seriescast.plans.tables import COUNTY, MEASURES, STATE, table
-
-
-def winning_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report that stands for each county and date."""
-    return reports.latest_reports(table(spark, data_dir, "county_reports"), COUNTY)
+from seriescast.plans.tables import COUNTY, MEASURES, STATE, table, winning_reports
 
 
 def audit_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:

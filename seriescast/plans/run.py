@@ -21,7 +21,7 @@ from seriescast.plans.tables import COUNTY, STATE, STATE_DEATHS
 from seriescast.sources.exports import ExportSource
 from seriescast.sources.files import write_files
 from seriescast.sources.warehouse import WarehouseSource
-from seriescast.workspace import materialize
+from seriescast.workspace import materialize, measured
 
 FIGURE_KINDS = {"forecast": "forecast_fig", "metrics": "metrics_fig"}
 
@@ -45,35 +45,38 @@ class StateForecast:
     schedule: Schedule = DEFAULT_SCHEDULE
     periods: int = FORECAST_DAYS
 
+    @cached_property
     def series(self) -> DataFrame:
         """Each state's daily new cases and deaths, packed."""
         keep = below("state", self.state_bound)
         if self.state is not None:
             keep &= F.col("state") == self.state
-        return pack(daily_totals(self.source.load(self.spark, keep), COUNTY, STATE), STATE)
+        days = daily_totals(self.source.load(self.spark, keep), COUNTY, STATE)
+        return materialize(pack(days, STATE))
 
     @cached_property
     def fitted(self) -> DataFrame:
-        return materialize(fit_chain(self.series(), STATE_DEATHS, self.spec), "state-models")
+        return materialize(fit_chain(self.series, STATE_DEATHS, self.spec))
 
     @cached_property
     def summaries(self) -> DataFrame:
-        return materialize(summarize(self.fitted, STATE_DEATHS, self.periods), "state-summaries")
+        return measured(summarize(self.fitted, STATE_DEATHS, self.periods))
 
     @cached_property
     def backtest_points(self) -> DataFrame:
-        series = self.fitted.select(*STATE, "points")
-        points = backtest(series, STATE_DEATHS, self.spec, self.schedule)
-        return materialize(points.drop("model"), "state-backtest")
+        points = backtest(self.series, STATE_DEATHS, self.spec, self.schedule)
+        return materialize(points.drop("model"))
 
     def outlook(self) -> DataFrame:
         """One row per state, ascending by ``forecast_mean``."""
         return in_forecast_order(self.summaries, STATE_DEATHS).select(*STATE, *OUTLOOK)
 
+    def overall(self) -> DataFrame:
+        """One row with the number of states, their last date, average means and change."""
+        return overall_summary(self.summaries, STATE_DEATHS, "states")
+
     def log_overall(self) -> None:
-        """Log the number of states, their last date, their average means and the change."""
-        overall = overall_summary(self.summaries, STATE_DEATHS, "states")
-        logger.info("%s", overall.first()["sentence"])
+        logger.info("%s", self.overall().first()["sentence"])
 
     def rmse_by_horizon(self) -> DataFrame:
         return horizon_scores(self.backtest_points, STATE_DEATHS)
@@ -117,7 +120,7 @@ def run_forecast(
     run.rmse_by_horizon().write.parquet(f"{output}/rmse_by_horizon")
     if draw:
         images = figures.decode_figures(run.illustrated(), "state", FIGURE_KINDS)
-        write_files(images.where(F.col("content").isNotNull()), f"{output}/figures")
+        write_files(images, f"{output}/figures")
     run.outlook().write.json(f"{output}/summary", compression=compression, ignoreNullFields=False)
     run.log_overall()
     return run.outlook()

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.operators import forecast
-from seriescast.operators.figures import export_figures
+from seriescast.operators.figures import decode_figures, export_figures
 from seriescast.operators.forecast import MEANS, OUTLOOK
-from seriescast.operators.models import fit, fit_chain
+from seriescast.operators.models import fit
 from seriescast.operators.panel import daily_totals
+from seriescast.operators.predict import predict_components
 from seriescast.operators.reports import sum_increments, with_increments
 from seriescast.operators.series import pack
-from seriescast.plans.report_feed import winning_reports
 from seriescast.plans.run import FIGURE_KINDS, StateForecast, run_forecast
 from seriescast.plans.tables import (
     COUNTY,
@@ -24,11 +22,11 @@ from seriescast.plans.tables import (
     restore_exports,
     table,
     warehouse,
+    winning_reports,
 )
+from seriescast.sources.files import write_files, zip_files
 from seriescast.workspace import materialize, new_folder
 
-logger = logging.getLogger(__name__)
-
 
 def run_forecast_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -65,18 +63,30 @@ def forecast_one_state(
 
 def summarize_state_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense all state forecasts into one row, and log its sentence."""
-    overall = forecast.overall_summary(_state_outlook(spark, data_dir), STATE_DEATHS, "states")
-    stored = materialize(overall, "overall")
-    logger.info("%s", stored.first()["sentence"])
-    return stored
+    run = StateForecast(spark, warehouse(data_dir))
+    run.log_overall()
+    return run.overall()
 
 
 def lowest_state_forecasts(spark: SparkSession, data_dir: str, count: int = 60) -> DataFrame:
     """Rank the states by expected deaths and show the first ``count``."""
-    ranked = forecast.lowest_forecasts(_state_outlook(spark, data_dir), STATE_DEATHS, count)
+    summaries = StateForecast(spark, warehouse(data_dir)).summaries
+    ranked = forecast.lowest_forecasts(summaries, STATE_DEATHS, count)
     return ranked.select("place", *STATE, "date", *MEANS)
 
 
+def state_backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each state's backtest error grows with the days ahead, next to a flat baseline."""
+    return StateForecast(spark, warehouse(data_dir)).rmse_by_horizon()
+
+
+def explain_state_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each state's fitted and forecast deaths into trend, seasons and the effect of cases."""
+    days = forecast.chained_frame(StateForecast(spark, warehouse(data_dir)).fitted)
+    components = ["trend", "weekly", "yearly", "cases_effect", "yhat"]
+    return predict_components(days).select(*STATE, "date", "is_future", "cases", *components)
+
+
 def forecast_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the table behind each state's forecast chart."""
     return StateForecast(spark, warehouse(data_dir)).forecast_chart()
@@ -91,10 +101,19 @@ def export_state_figures(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write each state's newest pair of stored images as PNG files."""
-    images = F.max_by(F.struct(*FIGURE_KINDS.values()), "figure_id").alias("images")
-    named = table(spark, data_dir, "state_figures").where(F.col("state") != "")
-    newest = named.groupBy(*STATE).agg(images).select(*STATE, "images.*")
-    return export_figures(newest, "state", FIGURE_KINDS, output or new_folder(spark, "figures"))
+    folder = output or new_folder(spark, "figures")
+    return export_figures(_newest_figures(spark, data_dir), "state", FIGURE_KINDS, folder)
+
+
+def archive_state_figures(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Bundle each state's newest images into zip archives for download, and list the archives."""
+    images = decode_figures(_newest_figures(spark, data_dir), "state", FIGURE_KINDS)
+    archives = materialize(zip_files(images))
+    write_files(archives, output or new_folder(spark, "archives"))
+    n_bytes = F.octet_length("content").cast("bigint")
+    return archives.select("file_name", "n_files", n_bytes.alias("n_bytes"))
 
 
 def forecast_all_counties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +143,7 @@ def compare_county_and_state_forecasts(spark: SparkSession, data_dir: str) -> Da
 
 def score_forecasts_on_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the state forecasts against the reports that have since arrived for their days."""
-    series = StateForecast(spark, warehouse(data_dir)).series()
-    ahead = forecast.forecast_ahead(fit_chain(series, STATE_DEATHS))
+    ahead = forecast.forecast_ahead(StateForecast(spark, warehouse(data_dir)).fitted)
     daily = with_increments(winning_reports(spark, data_dir), COUNTY, ["deaths"])
     return (
         ahead.select(*STATE, "date", "horizon", "yhat")
@@ -135,5 +153,7 @@ def score_forecasts_on_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.outlook(StateForecast(spark, warehouse(data_dir)).series(), STATE_DEATHS)
+def _newest_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    images = F.max_by(F.struct(*FIGURE_KINDS.values()), "figure_id").alias("images")
+    named = table(spark, data_dir, "state_figures").where(F.col("state") != "")
+    return named.groupBy(*STATE).agg(images).select(*STATE, "images.*")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriescast.operators.reports import latest_reports
 from seriescast.operators.series import Roles, distinct_days, histories, pack
 from seriescast.sources.exports import ExportSource, write_lines
 from seriescast.sources.warehouse import WarehouseSource, load_table
-from seriescast.workspace import new_folder
+from seriescast.workspace import new_folder, spread_if_small
 
 STATE = ("state",)
 # The code alone is no key: many states file unassigned counts under the same one.
@@ -43,7 +44,10 @@ def warehouse(data_dir: str) -> WarehouseSource:
 
 def export_lines(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The archived lines of each measure's JSON-lines export."""
-    return {measure: table(spark, data_dir, name) for measure, name in LINE_TABLES.items()}
+    return {
+        measure: spread_if_small(table(spark, data_dir, name), "line_id")
+        for measure, name in LINE_TABLES.items()
+    }
 
 
 def restore_exports(spark: SparkSession, data_dir: str) -> ExportSource:
@@ -55,6 +59,11 @@ def restore_exports(spark: SparkSession, data_dir: str) -> ExportSource:
     return ExportSource(paths, (*COUNTY, *COUNTY_LABELS))
 
 
+def winning_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report that stands for each county and date."""
+    return latest_reports(table(spark, data_dir, "county_reports"), COUNTY)
+
+
 def district_histories(spark: SparkSession, data_dir: str, roles: Roles) -> DataFrame:
     """The districts that can be fitted, packed with the days on which all measures are known."""
     return histories(table(spark, data_dir, "district_days"), roles)

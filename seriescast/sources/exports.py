@@ -21,6 +21,8 @@ from seriescast.operators.wide import WideCounts
 from seriescast.workspace import materialize
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An unquoted number with a fraction, as the value of a name that ends in a digit.
+_BARE_FRACTION = r'([0-9]"\s*:\s*)(-?(?:0|[1-9][0-9]*+)\.[0-9]++)(?![eE])'
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class ExportSource:
         counts = {}
         for measure, path in self.paths.items():
             parsed = parse_counts(read_lines(spark, path), self.ids, self.prefix).where(keep)
-            counts[measure] = parsed.with_rows(materialize(parsed.rows, "parsed-export"))
+            counts[measure] = parsed.with_rows(materialize(parsed.rows))
         return counts
 
 
@@ -52,10 +54,13 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the line's top-level names and values; null unless it is one JSON object."""
+    # Quoting keeps a number as it is written; the parser would turn 12345678.9 into 1.23456789E7.
+    quoted = F.regexp_replace("line", _BARE_FRACTION, '$1"$2"')
+    text = F.when(F.col("line").contains("."), quoted).otherwise(F.col("line"))
     # Spark's parser stops after the first value and ignores what follows. Parsing the line inside
     # an array, ahead of a marker that the line cannot contain, exposes any trailing text.
     marker = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit("["), "line", F.lit(',{"end":"'), marker, F.lit('"}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
     values = F.col("values")
     is_one_value = (F.size(values) == 2) & (F.get(values, 1)["end"] == marker)
     # Filters are not pushed below a generator, so none of them repeats the parse.
@@ -99,7 +104,7 @@ def parse_counts(lines: DataFrame, ids: Sequence[str], prefix: str = DATE_PREFIX
 
 
 def _aligned_counts(headers: Sequence[str]) -> Column:
-    """One count per header. Zipping maps takes linear time, as would each single lookup."""
+    """One count per header. Spark searches a map from its start, so one zip beats many lookups."""
     positions = F.from_json(
         F.lit(json.dumps({header: position for position, header in enumerate(headers)})),
         "map<string, int>",
@@ -135,7 +140,7 @@ def validate_lines(
     id, so no task receives all the copies of a much repeated line.
     """
     line = ["measure", "line_id"]
-    facts = materialize(_line_facts(lines, keys, labels, prefix), "line-facts")
+    facts = materialize(_line_facts(lines, keys, labels, prefix))
 
     def first_lines(mark: str, *group: str) -> DataFrame:
         firsts = facts.groupBy("measure", *group).agg(F.min("line_id").alias("line_id"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -20,8 +22,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` as ``file_name`` in ``folder``; return the number of files.
 
-    The folder is created if it is missing and must be reachable from every executor. A file gets
-    its name only once it is complete, so a retried or speculative task cannot leave half of one.
+    Rows without content give no file. The folder is created if it is missing and must be reachable
+    from every executor. A file gets its name only once it is complete, so a retried or speculative
+    task cannot leave half of one.
     """
     file_system = FileSystem(files.sparkSession, folder)
     file_system.make_folder(folder)
@@ -39,8 +42,29 @@ def write_files(files: DataFrame, folder: str) -> int:
                 store.move(draft, f"{root}/{name}")
             yield pa.record_batch({"n_files": [len(batch)]})
 
-    contents = files.select("file_name", F.col("content").cast("binary"))
-    return contents.mapInArrow(write, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
+    written = _contents(files).mapInArrow(write, "n_files bigint")
+    return written.agg(F.sum("n_files")).first()[0] or 0
+
+
+def zip_files(files: DataFrame) -> DataFrame:
+    """Bundle files into zip archives: rows of ``file_name``, ``content`` and ``n_files``.
+
+    Each Arrow batch becomes one archive, which bounds its size. An archive is named after its
+    content, so that writing it again replaces it.
+    """
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buffer = io.BytesIO()
+            with zipfile.ZipFile(buffer, "w") as archive:
+                for row in batch.to_pylist():
+                    entry = zipfile.ZipInfo(row["file_name"])
+                    archive.writestr(entry, row["content"], zipfile.ZIP_DEFLATED)
+            yield pa.record_batch({"content": [buffer.getvalue()], "n_files": [len(batch)]})
+
+    in_order = _contents(files).repartition("file_name").sortWithinPartitions("file_name")
+    archives = in_order.mapInArrow(bundle, "content binary, n_files bigint")
+    return archives.withColumn("file_name", F.format_string("%s.zip", F.sha2("content", 256)))
 
 
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +77,10 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return _named(spark.read.text(folder, wholetext=True), "value")
 
 
+def _contents(files: DataFrame) -> DataFrame:
+    return files.select("file_name", F.col("content").cast("binary")).dropna(subset="content")
+
+
 def _named(files: DataFrame, content: str) -> DataFrame:
     # Spark reports names as they are spelled in a URI, where a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

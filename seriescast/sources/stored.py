@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,11 @@ def by_hash(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
+class _Listing(NamedTuple):
+    schema: StructType | None
+    folders: dict[int, str]
+
+
 class StoredTable:
     """The table at ``path``, split by the integer ``partition`` and sorted within its files."""
 
@@ -53,7 +59,7 @@ class StoredTable:
 
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""
-        return set(self._current()[1])
+        return set(self._listing(self.version()).folders)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong to: at most one per month or bucket."""
@@ -63,7 +69,7 @@ class StoredTable:
         self, partitions: Collection[int] | None = None, like: DataFrame | None = None
     ) -> DataFrame:
         """All rows, or those of some partitions. A new table reads as an empty ``like``."""
-        schema, folders = self._current()
+        schema, folders = self._listing(self.version())
         if schema is None:
             if like is None:
                 raise FileNotFoundError(f"No table has been stored at {self.path}")
@@ -80,16 +86,19 @@ class StoredTable:
 
     def lookup(self, **values) -> DataFrame:
         """The rows with the given column values, which must determine their partition."""
-        empty = self.read(partitions=())
-        wanted = {name: F.lit(value).cast(empty.schema[name].dataType) for name, value in values.items()}
+        types = dict(self.read(partitions=()).dtypes)
+        wanted = {name: F.lit(value).cast(types[name]) for name, value in values.items()}
         rows = self.read(self.partitions_of(self.spark.range(1).withColumns(wanted)))
         return rows.where(all_of(F.col(name) == value for name, value in wanted.items()))
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Make ``rows`` the whole table, or the new content of ``partitions``."""
         version = self.version()
-        kept = {} if partitions is None else self._current()[1]
-        kept = {partition: folder for partition, folder in kept.items() if partition not in partitions}
+        kept = {
+            partition: folder
+            for partition, folder in self._listing(version).folders.items()
+            if partitions is not None and partition not in partitions
+        }
         written = self._write(rows)
         if kept.keys() & written.keys():
             raise ValueError("Some rows lie outside the partitions that they are to replace")
@@ -111,13 +120,12 @@ class StoredTable:
         """``merge`` in which ``rows`` take the place of stored rows with the same ``keys``."""
         return self.merge(rows, lambda old, new: without_keys(old, new, keys).unionByName(new))
 
-    def _current(self) -> tuple[StructType | None, dict[int, str]]:
-        version = self.version()
+    def _listing(self, version: int) -> _Listing:
         if not version:
-            return None, {}
+            return _Listing(None, {})
         listing = json.loads(self._files.read_text(f"{self.path}/versions/{version}"))
         folders = {int(partition): folder for partition, folder in listing["folders"].items()}
-        return StructType.fromJson(listing["schema"]), folders
+        return _Listing(StructType.fromJson(listing["schema"]), folders)
 
     def _write(self, rows: DataFrame) -> dict[int, str]:
         folder = f"data/{uuid.uuid4().hex}"
@@ -137,5 +145,6 @@ class StoredTable:
 
     def _publish(self, version: int, schema: StructType, folders: dict[int, str]) -> None:
         draft = f"{self.path}/versions/draft-{uuid.uuid4().hex}"
-        self._files.write_text(draft, json.dumps({"schema": schema.jsonValue(), "folders": folders}))
+        listing = {"schema": schema.jsonValue(), "folders": folders}
+        self._files.write_text(draft, json.dumps(listing))
         self._files.move(draft, f"{self.path}/versions/{version}")

@@ -6,9 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriescast.functions.dates import DATE_PREFIX
+from seriescast.functions.payloads import strip_line_breaks, to_base64
 from seriescast.operators.wide import WideCounts, from_date_columns
+from seriescast.sources.files import read_text_files
 
 # Stands in for a format to say that a name is to be looked up in the session's catalog.
 CATALOG = "catalog"
@@ -29,6 +32,15 @@ def load_table(
     return reader.format(source_format).load(name)
 
 
+def option_from_file(spark: SparkSession, path: str) -> str:
+    """One settings file as a line of base64, the form in which connectors take key files."""
+    encoded = to_base64(strip_line_breaks(F.col("content")))
+    found = read_text_files(spark, path).select(encoded).take(2)
+    if len(found) != 1:
+        raise ValueError(f"Expected exactly one file with content at {path}")
+    return found[0][0]
+
+
 @dataclass(frozen=True)
 class WarehouseSource:
     """For each measure, the name of a table with one column of running totals per day."""

@@ -29,10 +29,10 @@ def keep_outlook(
         return outlook(histories(history, roles), roles, spec, periods)
 
     def update(batch: DataFrame, _: int) -> None:
-        news = materialize(observed_days(batch, roles), "days")
+        news = materialize(observed_days(batch, roles))
         if days.upsert(news, [*roles.keys, "date"]):
             touched = with_keys(days.read(), news.select(*roles.keys).distinct(), roles.keys)
-            summaries.upsert(materialize(summarize(touched), "refits"), roles.keys)
+            summaries.upsert(materialize(summarize(touched)), roles.keys)
 
     days.create(observed_days(rows, roles).schema)
     summaries.create(summarize(days.read()).schema)
@@ -59,10 +59,10 @@ def band_alerts(
 def keep_alerts(
     rows: DataFrame, models: DataFrame, table: StoredTable, roles: Roles, width: float = BAND_WIDTH
 ) -> DataStreamWriter:
-    """Keep ``band_alerts`` in ``table``. ``models`` must be stored, as it is read in every batch."""
+    """Keep ``band_alerts`` in ``table``. Every batch reads ``models``, so store them first."""
 
     def update(batch: DataFrame, _: int) -> None:
-        alerts = materialize(band_alerts(batch, models, roles, width), "alerts")
+        alerts = materialize(band_alerts(batch, models, roles, width))
         table.upsert(alerts, [*roles.keys, "date"])
 
     table.create(band_alerts(rows, models, roles, width).schema)

@@ -37,13 +37,17 @@ def store(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into the shared folder and return it as read back.
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once, into the shared folder, where it outlives lost executors."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
 
-    Unlike a cache, the table outlives lost executors. It also lets each reader skip the columns
-    it does not need, and gives the optimizer a measured size on which to choose its joins.
-    """
-    return store(frame, new_folder(frame.sparkSession, label))
+
+def measured(frame: DataFrame) -> DataFrame:
+    """``materialize`` for a side of a join: Spark broadcasts it only if its files are small."""
+    return store(frame, new_folder(frame.sparkSession, "join-side"))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -54,3 +58,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     spark = frame.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` a scan that is too small to keep every core busy; leave a larger one alone."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return spread(frame, *keys) if frame.rdd.getNumPartitions() <= cores else frame
