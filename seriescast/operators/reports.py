@@ -5,6 +5,7 @@ A report has a ``report_id``, a ``received_at`` time, entity keys, a ``date`` an
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from seriescast.functions.numeric import increment
 from seriescast.operators.keys import all_present
 from seriescast.sources.stored import StoredTable
-from seriescast.workspace import materialize
+from seriescast.workspace import materialize, measured
 
 # The report that is highest in these columns wins.
 PRECEDENCE = ("received_at", "report_id")
@@ -73,15 +74,15 @@ def merge_reports(table: StoredTable, reports: DataFrame, entity: Sequence[str])
 def merge_increments(
     table: StoredTable, reports: DataFrame, entity: Sequence[str], measures: Sequence[str]
 ) -> set[int]:
-    """``merge_reports`` for a table that also holds increments. Returns the partitions written.
+    """``merge_reports`` for a table of increments whose partitions rise with the date.
 
-    A report changes the increments of its own date and of the entity's next one. Those rows are
-    written even if they come out the same, so a repeated merge reports the same partitions.
+    A report changes the increments of its own date and of the entity's next one. Returns their
+    partitions, even if the rows come out the same, so that a repeated merge gives the same answer.
     """
     news = materialize(latest_reports(reports, entity))
     values = ["date", *PRECEDENCE, *news.drop(*entity, "date", *PRECEDENCE).columns]
-    earliest = news.groupBy(*entity).agg(F.min("date").alias("since"))
-    stored = table.read(like=with_increments(news, entity, measures)).join(earliest, list(entity))
+    table.create(with_increments(news, entity, measures).schema)
+    stored = _surrounding_rows(table, news, list(entity))
     # Of the rows before an entity's earliest report only the last matters. They share a null slot,
     # so the aggregation drops the others ahead of the shuffle.
     slot = F.when(F.col("date") >= F.col("since"), F.col("date"))
@@ -102,6 +103,24 @@ def merge_increments(
     return table.upsert(materialize(affected), [*entity, "date"])
 
 
+def _surrounding_rows(table: StoredTable, news: DataFrame, entity: list[str]) -> DataFrame:
+    """Stored rows of the entities in ``news``, reaching back past their first new date ``since``.
+
+    Old partitions are read only if some entity has no earlier row in the recent ones.
+    """
+    earliest = news.groupBy(*entity).agg(F.min("date").alias("since"))
+    stored, first_touched = table.partitions(), min(table.partitions_of(news), default=math.inf)
+    old = sorted(partition for partition in stored if partition < first_touched)[:-1]
+    recent = table.read(stored.difference(old)).join(earliest, entity)
+    if not old:
+        return recent
+    preceding = recent.where(F.col("date") < F.col("since"))
+    after_gap = measured(earliest.join(preceding, entity, "left_anti"))
+    if after_gap.isEmpty():
+        return recent
+    return recent.unionByName(table.read(old).join(after_gap, entity))
+
+
 def sum_increments(daily: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per ``keys`` and date, ``n_entities`` and the sum of each measure's increments."""
     return daily.groupBy(*keys, "date").agg(

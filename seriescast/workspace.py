@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if _is_single_machine(spark):
         return _single_machine_folder()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @functools.cache
 def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="seriescast-")
@@ -53,14 +56,17 @@ def measured(frame: DataFrame) -> DataFrame:
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that is bound by processor time, not by bytes.
 
-    The count is explicit because adaptive execution would merge such partitions as too small.
+    The count is explicit because adaptive execution would merge such partitions as too small. It
+    is one per core, and on a cluster at least ``spark.sql.shuffle.partitions``.
     """
     spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    count = spark.sparkContext.defaultParallelism
+    if not _is_single_machine(spark):
+        count = max(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(count, *keys)
 
 
 def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
-    """``spread`` a scan that is too small to keep every core busy; leave a larger one alone."""
+    """``spread`` a table with too few files to keep every core busy; leave a larger one alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return spread(frame, *keys) if frame.rdd.getNumPartitions() <= cores else frame
+    return spread(frame, *keys) if len(frame.inputFiles()) < cores else frame

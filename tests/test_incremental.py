@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seriescast.operators.forecast import forecast_ahead, outlook
 from seriescast.operators.incremental import forecast_in_parts, refresh_outlook
 from seriescast.operators.models import ModelSpec, fit, fit_chain
+from seriescast.operators.reports import merge_increments
 from seriescast.operators.series import Roles, histories
 from seriescast.plans import district_forecasts, streams
 from seriescast.plans.streams_sql import REPORTED_STATE_HISTORY
@@ -27,6 +28,7 @@ from seriescast.streaming.replay import Inbox, replay
 from seriescast.streaming.reports import keep_totals
 from tests.helpers import (
     assert_same_rows,
+    day,
     district_history,
     run_sql,
     series_frame,
@@ -119,6 +121,28 @@ def test_a_batch_refits_only_the_series_it_touches(spark, tmp_path, fits):
     assert summaries.read().count() == fits.value == 9
 
 
+def test_old_months_are_read_only_to_bridge_a_long_gap(spark, tmp_path, monkeypatch):
+    stored = StoredTable(spark, str(tmp_path), by_month())
+    read, months_read = stored.read, set()
+
+    def recording_read(partitions=None, like=None):
+        months_read.update(stored.partitions() if partitions is None else partitions)
+        return read(partitions, like)
+
+    def merge(*reports):
+        rows = [(name, day(offset), total, 0, 0) for name, offset, total in reports]
+        columns = ["name", "date", "total", "received_at", "report_id"]
+        months_read.clear()
+        merge_increments(stored, spark.createDataFrame(rows, columns), ["name"], ["total"])
+        return [row["daily_total"] for row in read().orderBy("name", "date").collect()]
+
+    monkeypatch.setattr(stored, "read", recording_read)
+    assert merge(("a", 0, 1), ("a", 40, 2), ("a", 70, 4), ("b", 1, 5)) == [0, 1, 2, 0]
+    assert (merge(("a", 100, 9)), months_read) == ([0, 1, 2, 5, 0], {201903, 201904})
+    assert merge(("b", 100, 12)) == [0, 1, 2, 5, 0, 7]
+    assert merge(("b", 2, 6)) == [0, 1, 2, 5, 0, 1, 6]
+
+
 def test_a_failure_between_two_tables_is_repaired_on_restart(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
