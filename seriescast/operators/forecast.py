@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,16 +95,16 @@ def overall_summary(summaries: DataFrame, roles: Roles, subjects: str) -> DataFr
     ).withColumns({"ratio_pct": ratio_pct, "change_pct": ratio_pct - 100, "sentence": sentence})
 
 
-def in_forecast_order(summaries: DataFrame, roles: Roles) -> DataFrame:
-    """Ascending by ``forecast_mean``.
+def in_forecast_order(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending by ``forecast_mean``, with ties by ``keys``.
 
     A full sort reads its input twice, first for a sample, so give it stored summaries.
     """
-    return summaries.orderBy(F.asc_nulls_last("forecast_mean"), *roles.keys)
+    return summaries.orderBy(F.asc_nulls_last("forecast_mean"), *keys)
 
 
-def lowest_forecasts(summaries: DataFrame, roles: Roles, count: int) -> DataFrame:
-    """The ``count`` lowest forecasts, numbered by ``place``. The input is read once."""
-    order = Window.orderBy(F.asc_nulls_last("forecast_mean"), *roles.keys)
-    lowest = in_forecast_order(summaries, roles).limit(count)
+def lowest_forecasts(summaries: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` lowest forecasts, numbered by ``place``. Only those reach a single task."""
+    order = Window.orderBy(F.asc_nulls_last("forecast_mean"), *keys)
+    lowest = in_forecast_order(summaries, keys).limit(count)
     return lowest.withColumn("place", F.row_number().over(order)).orderBy("place")

@@ -24,9 +24,9 @@ def below(key: str, bound: str | None) -> Column:
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The rows of all ``frames``, with the name of their frame in a first column ``label``."""
+    """The rows of all ``frames`` under the union of their columns, each named in ``label``."""
     named = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
-    return functools.reduce(DataFrame.unionByName, named)
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -31,10 +31,10 @@ class NetworkSpec:
 
     lags: int = 21
     reach: int = 28
-    hidden: int = 16
-    epochs: int = 40
+    hidden: int = 24
+    epochs: int = 60
     learning_rate: float = 0.02
-    weight_decay: float = 0.3
+    weight_decay: float = 0.1
     seed: int = 0
 
 

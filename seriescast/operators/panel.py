@@ -179,6 +179,7 @@ def _repeated_totals(tables: Measures, entity: Sequence[str]) -> DataFrame:
     cells = {name: table.distinct().cells() for name, table in tables.items()}
     levels = (
         stack(cells, "measure")
+        .repartition(*entity, "date")
         .groupBy(*entity, "date", "measure", "counts")
         .agg(F.max("previous").alias("previous"))
     )

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, FractionalType, NumericType, StructField
 
 from seriescast.functions.dates import following_days
 from seriescast.functions.numeric import finite, relative_change
@@ -33,10 +33,10 @@ class Roles:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], target: str) -> Roles:
-        """Roles in which every numeric column but the keys and the target is a regressor."""
-        others = rows.drop(*keys, target).schema
-        numeric = (field.name for field in others if isinstance(field.dataType, NumericType))
-        return cls(tuple(keys), target, tuple(numeric))
+        """Roles in which every other numeric or boolean column of ``rows`` is a regressor."""
+        others, usable = rows.drop(*keys, target).schema, (NumericType, BooleanType)
+        names = (field.name for field in others if isinstance(field.dataType, usable))
+        return cls(tuple(keys), target, tuple(names))
 
     @property
     def measures(self) -> tuple[str, ...]:
@@ -64,15 +64,18 @@ def distinct_days(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]
     Rows that share their keys and date are expected to be copies of each other.
     """
     require_columns(rows, [*keys, "date", *measures], "daily rows")
-    types = dict(rows.dtypes)
-    values = [
-        finite(F.col(name)).alias(name) if types[name] in ("float", "double") else name
-        for name in measures
-    ]
+    values = [_measure(rows.schema[name]).alias(name) for name in measures]
     days = rows.select(*keys, F.col("date").cast("date"), *values)
     return days.where(F.col("date").isNotNull()).distinct()
 
 
+def _measure(field: StructField) -> Column:
+    value = F.col(field.name)
+    if isinstance(field.dataType, FractionalType):
+        return finite(value.cast("double"))
+    return value.cast("int") if isinstance(field.dataType, BooleanType) else value
+
+
 def observed_days(rows: DataFrame, roles: Roles) -> DataFrame:
     """The distinct days on which the target and every regressor have a finite value."""
     return distinct_days(rows, roles.keys, roles.measures).dropna(subset=list(roles.measures))

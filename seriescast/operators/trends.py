@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,21 +21,33 @@ _SPARSE_FIT = "objective double, rss double, total_bend double, n_bends int, las
 _EXACT_FIT = 1e-6
 
 
-def line_outlook(days: DataFrame, roles: Roles, periods: int = FORECAST_DAYS) -> DataFrame:
-    """A least-squares line's mean over the last ``periods`` days and over the next ``periods``.
+def line_sums(rows: DataFrame, keys: Sequence[str], date: Column, value: Column) -> DataFrame:
+    """The four numbers per ``keys`` that determine a line through daily sums of ``value``.
 
-    All series share one calendar, on which a day without a row counts as 0. Such days add nothing
-    to the sums that determine the line, so they are never generated.
+    They can be merged, so they may be taken by a fine key ahead of the joins that give the series.
     """
-    day, value = F.unix_date("date").cast("double"), F.col(roles.target)
-    sums = materialize(
-        days.groupBy(*roles.keys).agg(
+    day = F.unix_date(date).cast("double")
+    return (
+        rows.where(date.isNotNull())
+        .groupBy(*keys)
+        .agg(
             F.sum(value).alias("total"),
             F.sum(day * value).alias("moment"),
             F.min(day).alias("first"),
             F.max(day).alias("last"),
         )
     )
+
+
+def line_outlook(parts: DataFrame, keys: Sequence[str], periods: int = FORECAST_DAYS) -> DataFrame:
+    """From ``line_sums``, the line's mean over the last ``periods`` days and over the next.
+
+    All series share one calendar, on which a day without a row counts as 0. Such days add nothing
+    to the sums, so they are never generated.
+    """
+    merges = {"total": F.sum, "moment": F.sum, "first": F.min, "last": F.max}
+    merged = [merge(name).alias(name) for name, merge in merges.items()]
+    sums = materialize(parts.groupBy(*keys).agg(*merged))
     span = sums.select(F.struct(F.min("first").alias("first"), F.max("last").alias("last")))
     first, last, total = F.col("span.first"), F.col("span.last"), F.col("total")
     n, middle = last - first + 1, (first + last) / 2
@@ -46,7 +59,7 @@ def line_outlook(days: DataFrame, roles: Roles, periods: int = FORECAST_DAYS) ->
     return (
         sums.withColumn("span", span.scalar())
         .select(
-            *roles.keys,
+            *keys,
             F.date_from_unix_date(last.cast("int")).alias("date"),
             mean_between(F.greatest(first, last - periods + 1), last).alias("past_mean"),
             mean_between(last + 1, last + periods).alias("forecast_mean"),

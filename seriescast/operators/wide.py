@@ -90,6 +90,12 @@ def from_date_columns(table: DataFrame, prefix: str = DATE_PREFIX) -> WideCounts
     return WideCounts(table.select(*ids, counts.alias("counts")), tuple(headers))
 
 
+def to_date_columns(table: WideCounts, prefix: str = DATE_PREFIX) -> DataFrame:
+    """The reverse of ``from_date_columns``: one typed column per date."""
+    cells = [f"counts[{n}] AS `{prefix}{date:%Y_%m_%d}`" for n, date in enumerate(table.dates)]
+    return table.rows.selectExpr("* EXCEPT (counts)", *cells)
+
+
 def on_shared_dates(tables: Mapping[str, WideCounts]) -> dict[str, WideCounts]:
     """The same tables, reduced to the dates that all of them have."""
     shared = set.intersection(*[set(table.dates) for table in tables.values()])

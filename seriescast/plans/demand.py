@@ -8,27 +8,24 @@ from pyspark.sql import functions as F
 from seriescast.functions.numeric import finite
 from seriescast.operators.forecast import OUTLOOK, in_forecast_order, outlook
 from seriescast.operators.series import Roles, fill_calendar
-from seriescast.operators.trends import line_outlook
+from seriescast.operators.trends import line_outlook, line_sums
 from seriescast.plans.tables import table
 
-REGION_ORDERS = Roles(("region",), "orders")
+REGION = ("region",)
 SUPPLIER_QUANTITY = Roles(("l_suppkey",), "quantity", ("lines",))
 
 
 def region_order_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the trend of each region's daily orders over the next 90 days with the last 90."""
-    # Counting per customer and day first bounds what a very busy customer sends into the join.
-    orders = (
-        table(spark, data_dir, "orders")
-        .where(F.col("o_orderdate").isNotNull())
-        .groupBy("o_custkey", F.to_date("o_orderdate").alias("date"))
-        .agg(F.count("*").alias("orders"))
+    orders = table(spark, data_dir, "orders")
+    sums = (
+        line_sums(orders, ["o_custkey"], F.to_date("o_orderdate"), F.lit(1))
         .join(table(spark, data_dir, "customer"), F.col("o_custkey") == F.col("c_custkey"))
         .join(table(spark, data_dir, "nation"), F.col("c_nationkey") == F.col("n_nationkey"))
         .join(table(spark, data_dir, "region"), F.col("n_regionkey") == F.col("r_regionkey"))
-        .select(F.col("r_name").alias("region"), "date", "orders")
+        .withColumnRenamed("r_name", "region")
     )
-    return in_forecast_order(line_outlook(orders, REGION_ORDERS), REGION_ORDERS)
+    return in_forecast_order(line_outlook(sums, REGION), REGION)
 
 
 def supplier_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

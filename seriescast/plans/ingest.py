@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seriescast.functions.payloads import strip_line_breaks, to_base64
 from seriescast.operators.keys import count_keys, stack
 from seriescast.operators.panel import join_measures, largest_counts
+from seriescast.operators.wide import to_date_columns
 from seriescast.plans.tables import (
     COUNTY,
     COUNTY_LABELS,
@@ -24,6 +25,12 @@ from seriescast.sources.files import read_text_files, write_files
 from seriescast.workspace import materialize, new_folder, store
 
 
+def scan_wide_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give both exports in the layout of the warehouse tables, with an integer column per date."""
+    tables = restore_exports(spark, data_dir).load(spark)
+    return stack({name: to_date_columns(counts) for name, counts in tables.items()}, "measure")
+
+
 def load_counts_long(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both exports into one typed long table, setting unreadable lines aside.
 

@@ -19,7 +19,7 @@ from seriescast.operators.panel import daily_totals
 from seriescast.operators.series import FORECAST_DAYS, pack
 from seriescast.plans.tables import COUNTY, STATE, STATE_DEATHS
 from seriescast.sources.exports import ExportSource
-from seriescast.sources.files import write_files
+from seriescast.sources.files import write_files, zip_files
 from seriescast.sources.warehouse import WarehouseSource
 from seriescast.workspace import materialize, measured
 
@@ -69,7 +69,7 @@ class StateForecast:
 
     def outlook(self) -> DataFrame:
         """One row per state, ascending by ``forecast_mean``."""
-        return in_forecast_order(self.summaries, STATE_DEATHS).select(*STATE, *OUTLOOK)
+        return in_forecast_order(self.summaries, STATE).select(*STATE, *OUTLOOK)
 
     def overall(self) -> DataFrame:
         """One row with the number of states, their last date, average means and change."""
@@ -109,8 +109,9 @@ def run_forecast(
     """Forecast and backtest the states, export the results, and return the ordered summary rows.
 
     The new or empty folder ``output`` receives the Parquet tables ``forecast_chart``,
-    ``error_chart`` and ``rmse_by_horizon``, with ``draw`` the images in ``figures``, and last the
-    JSON lines of ``summary``. ``settings`` are further fields of ``StateForecast``.
+    ``error_chart`` and ``rmse_by_horizon``, and last the JSON lines of ``summary``. With ``draw``
+    it also gets the charts as images in ``figures``, and zipped in ``archives``. ``settings`` are
+    further fields of ``StateForecast``.
     """
     if FileSystem(spark, output).names(output):
         raise FileExistsError(f"The output folder {output} is not empty")
@@ -119,8 +120,9 @@ def run_forecast(
     run.error_chart().write.parquet(f"{output}/error_chart")
     run.rmse_by_horizon().write.parquet(f"{output}/rmse_by_horizon")
     if draw:
-        images = figures.decode_figures(run.illustrated(), "state", FIGURE_KINDS)
+        images = materialize(figures.decode_figures(run.illustrated(), "state", FIGURE_KINDS))
         write_files(images, f"{output}/figures")
+        write_files(zip_files(images), f"{output}/archives")
     run.outlook().write.json(f"{output}/summary", compression=compression, ignoreNullFields=False)
     run.log_overall()
     return run.outlook()

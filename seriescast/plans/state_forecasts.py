@@ -18,7 +18,6 @@ from seriescast.plans.tables import (
     COUNTY,
     COUNTY_DEATHS,
     STATE,
-    STATE_DEATHS,
     restore_exports,
     table,
     warehouse,
@@ -71,7 +70,7 @@ def summarize_state_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lowest_state_forecasts(spark: SparkSession, data_dir: str, count: int = 60) -> DataFrame:
     """Rank the states by expected deaths and show the first ``count``."""
     summaries = StateForecast(spark, warehouse(data_dir)).summaries
-    ranked = forecast.lowest_forecasts(summaries, STATE_DEATHS, count)
+    ranked = forecast.lowest_forecasts(summaries, STATE, count)
     return ranked.select("place", *STATE, "date", *MEANS)
 
 

@@ -46,11 +46,13 @@ class StoredTable:
     ):
         self.spark, self.path, self.partition, self.sort_by = spark, path, partition, sort_by
         self._files = FileSystem(spark, path)
+        self._version = 0
 
     def version(self) -> int:
         """The number of updates that have been published; 0 for a table that does not exist."""
-        names = self._files.names(f"{self.path}/versions")
-        return max((int(name) for name in names if name.isdigit()), default=0)
+        while self._files.exists(f"{self.path}/versions/{self._version + 1}"):
+            self._version += 1
+        return self._version
 
     def create(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one already."""
@@ -120,6 +122,16 @@ class StoredTable:
         """``merge`` in which ``rows`` take the place of stored rows with the same ``keys``."""
         return self.merge(rows, lambda old, new: without_keys(old, new, keys).unionByName(new))
 
+    def superseded(self) -> list[str]:
+        """The folders that the current version does not use, for a retention job to expire."""
+        in_use = set(self._listing(self.version()).folders.values())
+        return [
+            f"{self.path}/{folder}"
+            for update in self._files.names(f"{self.path}/data")
+            for folder in self._partition_folders(f"data/{update}").values()
+            if folder not in in_use
+        ]
+
     def _listing(self, version: int) -> _Listing:
         if not version:
             return _Listing(None, {})
@@ -137,6 +149,9 @@ class StoredTable:
             .write.partitionBy(_PARTITION)
             .parquet(f"{self.path}/{folder}")
         )
+        return self._partition_folders(folder)
+
+    def _partition_folders(self, folder: str) -> dict[int, str]:
         return {
             int(name.split("=")[1]): f"{folder}/{name}"
             for name in self._files.names(f"{self.path}/{folder}")

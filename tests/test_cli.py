@@ -1,3 +1,5 @@
+import zipfile
+
 import pandas as pd
 
 from seriescast.cli import main
@@ -12,6 +14,8 @@ def test_forecast_runs_on_exports_and_draws_figures(spark, data_dir, tmp_path, c
     assert "|AL " in capsys.readouterr().out
     names = sorted(path.name for path in (tmp_path / "figures").iterdir())
     assert names == ["AL_forecast.png", "AL_metrics.png"]
+    with zipfile.ZipFile(*(tmp_path / "archives").iterdir()) as archive:
+        assert archive.namelist() == names
 
 
 def test_forecast_runs_on_wide_tables(spark, awkward_dir, tmp_path):

@@ -181,9 +181,13 @@ def test_filtering_on_a_model_does_not_fit_it_again(rows, fits):
     assert fits.value == len(TRUTH)
 
 
-def test_numeric_columns_become_regressors(rows):
-    wider = rows.withColumns({"note": F.lit("text"), "rain": F.lit(1)})
-    assert Roles.of(wider, ["name"], "y") == Roles(("name",), "y", ("x", "rain"))
+def test_added_columns_become_regressors(rows):
+    added = {"note": "'text'", "rain": "cast(day(date) AS decimal(5, 2))", "closed": "x > 1"}
+    wider = rows.withColumns({name: F.expr(sql) for name, sql in added.items()})
+    roles = Roles.of(wider, ["name"], "y")
+    assert roles == Roles(("name",), "y", ("x", "rain", "closed"))
+    summaries = to_pandas(outlook(histories(wider, roles), roles))
+    assert np.isfinite(summaries["forecast_mean"]).sum() == len(TRUTH)
 
 
 @pytest.mark.parametrize("settings", [{"changepoint_prior_scale": 0}, {"changepoint_share": 1.5}])

@@ -3,15 +3,17 @@ import datetime
 import io
 import zipfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from seriescast.plans.ingest import load_counts_long
+from seriescast.plans.ingest import load_counts_long, scan_wide_json
+from seriescast.plans.ingest_sql import LONG_COUNTS
 from seriescast.sources.exports import ExportSource
 from seriescast.sources.files import read_binary_files, read_text_files, write_files, zip_files
 from seriescast.sources.warehouse import CATALOG, WarehouseSource, option_from_file
 from tests.awkward_tables import BROKEN_LINES
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, run_sql, tuples
 
 LEAP_DAY, NEXT_DAY = datetime.date(2020, 2, 29), datetime.date(2020, 3, 1)
 CELLS = [("01", LEAP_DAY, 12), ("01", NEXT_DAY, 5), ("02", LEAP_DAY, None), ("02", NEXT_DAY, None)]
@@ -53,6 +55,16 @@ def test_exports_may_have_windows_line_ends_and_repeated_names(spark, tmp_path):
     assert cells(spark, ExportSource({"n": str(export)}, ["code"], prefix="d_")) == CELLS
 
 
+def test_exports_in_wide_form_hold_the_same_counts(spark, any_dir, tmp_path):
+    pq.write_table(scan_wide_json(spark, any_dir).toArrow(), tmp_path / "wide.parquet")
+    unpivoted = """
+        SELECT * EXCLUDE (header, counts), strptime(header, '_%Y_%m_%d')::DATE AS date, counts
+        FROM wide UNPIVOT (counts FOR header IN (COLUMNS('^_')))
+    """
+    expected = run_sql(any_dir, f"SELECT * FROM ({LONG_COUNTS}) WHERE counts IS NOT NULL")
+    assert_same_rows(run_sql(tmp_path, unpivoted), expected)
+
+
 def test_unreadable_lines_are_quarantined(spark, awkward_dir, tmp_path):
     load_counts_long(spark, awkward_dir, str(tmp_path))
     unreadable = [line for line in BROKEN_LINES if line.strip() not in ("", "{}")]

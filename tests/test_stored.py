@@ -33,6 +33,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert tuples(table.read()) == [*STORED[:2], ("b", MARCH, 40), (None, MARCH, 30)]
     assert table.read([202201]).inputFiles() == january
     assert tuples(before) == STORED
+    assert tuples(spark.read.parquet(*table.superseded())) == STORED[1:]
 
 
 def test_an_update_that_stops_before_it_is_published_is_invisible(spark, table, monkeypatch):
