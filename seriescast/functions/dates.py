@@ -15,6 +15,7 @@ DATE_PREFIX = "_"
 _HEADER_DAY = "(?!0000)[0-9]{4}_[0-9]{2}_[0-9]{2}"
 
 _SECONDS_PER_DAY = 86_400
+_ALL_DAYS = datetime.date.max.toordinal()
 
 
 def header_date(header: Column, prefix: str = DATE_PREFIX) -> Column:
@@ -47,6 +48,16 @@ def following_days(last: Column, periods: int) -> Column:
     return F.slice(F.sequence(last, F.date_add(last, periods)), 2, periods)
 
 
+def count_through(dates: str, date: str, longest: int = _ALL_DAYS, field: str = "") -> str:
+    """SQL that counts, by bisection, the elements of an ascending array up to and including a date.
+
+    The array has at most ``longest`` elements. If they are structs, ``field`` holds their date.
+    """
+    strides = ", ".join(str(2**bit) for bit in reversed(range(max(longest, 1).bit_length())))
+    element = f"get({dates}, n + stride - 1)" + (f".{field}" if field else "")
+    return f"aggregate(array({strides}), 0, (n, stride) -> if({element} <= {date}, n + stride, n))"
+
+
 def epoch_days(moment: Column, data_type: DataType) -> Column:
     """Days since 1970-01-01 with their fraction. A timestamp without a zone is read as UTC."""
     if isinstance(data_type, DateType):

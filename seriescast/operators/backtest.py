@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriescast.functions.dates import count_through
 from seriescast.functions.numeric import array_sum, rmse
 from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit, fit_chain
 from seriescast.operators.predict import (
@@ -49,17 +50,21 @@ DEFAULT_SCHEDULE = Schedule()
 
 
 def split_at_cutoff(series: DataFrame, horizon: int) -> DataFrame:
-    """Keep the points through each row's ``cutoff``; those of the next days become ``test``."""
-    return series.withColumns(
-        {
-            "points": F.expr("filter(points, point -> point.date <= cutoff)"),
-            "test": F.expr(f"filter(points, point -> {_is_test(horizon)})"),
-        }
+    """Keep the ``n_train`` points through each row's ``cutoff``.
+
+    The ``n_test`` points of the following ``horizon`` days become ``test``.
+    """
+    return (
+        series.withColumn("n_train", F.expr(_n_points_through(0)))
+        .withColumn("n_test", F.expr(f"{_n_points_through(horizon)} - n_train"))
+        .withColumn("test", F.expr("slice(points, n_train + 1, n_test)"))
+        .withColumn("points", F.expr("slice(points, 1, n_train)"))
     )
 
 
-def _is_test(horizon: int) -> str:
-    return f"point.date > cutoff AND point.date <= date_add(cutoff, {horizon:d})"
+def _n_points_through(days_after_cutoff: int) -> str:
+    date = f"date_add(cutoff, {days_after_cutoff:d})"
+    return f"bigint({count_through('points', date, field='date')})"
 
 
 def folds(series: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
@@ -69,7 +74,7 @@ def folds(series: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame
     steps_back = f"sequence({latest}, {earliest}, INTERVAL -{schedule.period} DAYS)"
     cutoffs = F.expr(f"""filter(
         if({latest} >= {earliest}, reverse({steps_back}), null),
-        cutoff -> exists(points, point -> {_is_test(schedule.horizon)})
+        cutoff -> {_n_points_through(0)} < {_n_points_through(schedule.horizon)}
     )""")
     numbered = series.select("*", F.posexplode(cutoffs).alias("fold", "cutoff"))
     return split_at_cutoff(numbered.withColumn("fold", F.col("fold") + 1), schedule.horizon)
@@ -88,8 +93,8 @@ def fold_rows(split: DataFrame) -> DataFrame:
 
 def trainable_folds(series: DataFrame, roles: Roles, schedule: Schedule) -> DataFrame:
     """The folds that can be fitted, spread out, each with its training mean as ``baseline``."""
-    trainable = folds(series, schedule).where(F.size("points") >= MIN_DATES_TO_FIT)
-    mean = array_sum(F.col("points")[roles.target]) / F.size("points")
+    trainable = folds(series, schedule).where(F.col("n_train") >= MIN_DATES_TO_FIT)
+    mean = array_sum(F.col("points")[roles.target]) / F.col("n_train")
     return spread(trainable, *roles.keys, "cutoff").withColumn("baseline", mean)
 
 
@@ -201,6 +206,7 @@ def error_curve(points: DataFrame, roles: Roles, *more: Column) -> DataFrame:
         .groupBy(*roles.keys, "horizon")
         .agg(F.count("*").alias("n_points"), error.alias("rmse"), *more)
     )
+    # A window frame cannot vary by series, so each series' few horizons are gathered into an array.
     fields = horizons.drop(*roles.keys).columns
     so_far = F.sum("n_points").over(Window.partitionBy(*roles.keys).orderBy("horizon"))
     squares = "flatten(transform(curve, h -> array_repeat(h.rmse * h.rmse, int(h.n_points))))"

@@ -28,7 +28,8 @@ def refresh_outlook(
     """
     run = table.version() + 1
     current = series.withColumn("fingerprint", F.xxhash64("points", F.lit(repr((spec, periods)))))
-    stored = table.read(like=current).select(*roles.keys, F.col("fingerprint").alias("stored"))
+    known = table.read() if table.version() else current.limit(0)
+    stored = known.select(*roles.keys, F.col("fingerprint").alias("stored"))
     changed = (
         attach(current, stored, roles.keys)
         .where(~F.col("fingerprint").eqNullSafe(F.col("stored")))

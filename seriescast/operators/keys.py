@@ -1,4 +1,4 @@
-"""Select, exclude and count rows by their keys."""
+"""Filter, join and count rows by their keys."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 32
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions)
@@ -23,6 +25,16 @@ def below(key: str, bound: str | None) -> Column:
     return F.col(key) < bound if bound else F.lit(True)
 
 
+def salt(keys: Sequence[str]) -> Column:
+    """An extra join key that splits a hot group evenly by its members' ``keys``."""
+    return F.pmod(F.hash(*keys), F.lit(_SALTS))
+
+
+def every_salt() -> Column:
+    """One row per value of ``salt``, for the other side of that join."""
+    return F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+
+
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """The rows of all ``frames`` under the union of their columns, each named in ``label``."""
     named = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]

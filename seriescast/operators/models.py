@@ -110,7 +110,7 @@ def fit_many(
     for name, roles in models.items():
         points, shape, solved = f"{name}_points", f"{name}_shape", f"{name}_parameters"
         solve = per_series_udf(functools.partial(_solve, spec, roles.measures), _PARAMETERS)
-        training[points] = observed_points(roles.measures)
+        training[points] = observed_points(series, roles.measures)
         shapes[shape] = describe(points, roles, spec).withField("prior_scale", prior_scale)
         parameters[solved] = solve(points, shape)
         metadata = {"spec": json.dumps({**asdict(spec), "regressors": roles.regressors})}

@@ -5,7 +5,7 @@ them. Its paired rows are differenced in the order of date and then of each meas
 
 Nearly every entity has one row per table, and is differenced inside that row with no window. The
 few repeated entities are found by counting keys and are handled cell by cell, which spreads one
-that holds much of the table over all its dates.
+that holds much of the table over all its dates. That count runs at once; the rest is lazy.
 """
 
 from __future__ import annotations

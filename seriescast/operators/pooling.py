@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.operators.keys import every_salt, salt
 from seriescast.operators.series import Roles
 from seriescast.workspace import materialize
 
@@ -38,7 +39,7 @@ def weekday_factors(days: DataFrame, roles: Roles, pool: Sequence[str]) -> DataF
     )
     settled = []
     for _ in range(_MAX_STEPS):
-        stepped = materialize(_improve(series.join(open_pools, pool), pool))
+        stepped = materialize(_improve(_with_factors(series, open_pools, pool), pool))
         settled.append(stepped.where(F.col("step") < _LAST_STEP))
         open_pools = stepped.where(F.col("step") >= _LAST_STEP).select(*pool, "factors")
         if open_pools.isEmpty():
@@ -69,9 +70,15 @@ def _weekday_totals(days: DataFrame, roles: Roles) -> DataFrame:
             F.sum(roles.target).alias("total"),
         )
         .where(F.array_min("totals") > 0)
+        .withColumn("salt", salt(roles.keys))
     )
 
 
+def _with_factors(series: DataFrame, pools: DataFrame, pool: list[str]) -> DataFrame:
+    """Each series with its pool's factors. The salt shares a large pool among many tasks."""
+    return series.join(pools.withColumn("salt", every_salt()), [*pool, "salt"])
+
+
 def _improve(series: DataFrame, pool: list[str]) -> DataFrame:
     exposure = " + ".join(f"sizes[{w}] * factors[{w}]" for w in _WEEK)
     products = [_per_weekday(f"sum(total * shares[{v}] * shares[{{w}}])", "row") for v in _WEEK]

@@ -10,6 +10,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.functions.dates import count_through
 from seriescast.functions.features import scaled_time
 from seriescast.operators.models import ModelSpec, regressor_model, spec_of
 
@@ -99,15 +100,10 @@ def _trend(model: str, spec: ModelSpec) -> str:
     Spelling out one hinge per changepoint instead makes a generated method too large for the
     JVM's just-in-time compiler, and the stage ten times slower.
     """
-    strides = [2**bit for bit in reversed(range(max(spec.changepoint_count, 1).bit_length()))]
-    return f"""aggregate(
-        array({", ".join(map(str, strides))}),
-        0,
-        (piece, stride) ->
-            if(date > get(`{model}`.changepoints, piece + stride - 1), piece + stride, piece),
-        piece -> get(`{model}`.intercepts, piece)
-            + get(`{model}`.slopes, piece) * datediff(date, `{model}`.first_date)
-    )"""
+    piece = count_through(f"`{model}`.changepoints", "date", spec.changepoint_count)
+    days = f"datediff(date, `{model}`.first_date)"
+    line = f"get(`{model}`.intercepts, piece) + get(`{model}`.slopes, piece) * {days}"
+    return f"transform(array({piece}), piece -> {line})[0]"
 
 
 def _effects(model: str, spec: ModelSpec, regressors: tuple[str, ...]) -> dict[str, str]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.features import regressor_scaling
+from seriescast.operators.keys import every_salt, salt
 from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit_many, regressor_model
 from seriescast.operators.predict import predict
 from seriescast.operators.series import (
@@ -24,9 +25,7 @@ from seriescast.operators.series import (
     require_columns,
     unpack,
 )
-
-# Series are dealt into this many lanes per horizon before they are matched with the scenarios.
-_LANES = 16
+from seriescast.workspace import measured
 
 
 def standardize(series: DataFrame, roles: Roles) -> DataFrame:
@@ -82,7 +81,7 @@ def plan_gaps(
 ) -> DataFrame:
     """The future days on which a series lacks a regressor value, under any scenario in ``plans``.
 
-    Every series needs every scenario. They meet in an equi-join on horizon and lane, which spreads
+    Every series needs every scenario. They meet in an equi-join on horizon and salt, which spreads
     evenly and does not need either side to be small.
     """
     key = [*roles.keys, "scenario", "date"]
@@ -92,12 +91,12 @@ def plan_gaps(
         plans.select("scenario")
         .distinct()
         .withColumn("horizon", _horizons(periods))
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+        .withColumn("salt", every_salt())
     )
     needed = (
         _days_ahead(rows, roles.keys, periods)
-        .withColumn("lane", F.pmod(F.hash(*roles.keys), F.lit(_LANES)))
-        .join(scenario_days, ["horizon", "lane"])
+        .withColumn("salt", salt(roles.keys))
+        .join(measured(scenario_days), ["horizon", "salt"])
     )
     return (
         needed.join(planned, key, "left")
@@ -119,7 +118,7 @@ def match_plans(
     """
     scenarios = pack(_planned_days(plans, roles), [*roles.keys, "scenario"])
     usable = F.filter(
-        observed_points(roles.regressors),
+        observed_points(scenarios, roles.regressors),
         lambda point: F.datediff(point["date"], "model.last_date").between(1, periods),
     )
     return (

@@ -22,6 +22,8 @@ from seriescast.workspace import spread
 FORECAST_DAYS = 90
 MIN_DATES_TO_FIT = 2
 
+_DAYS_PER_BLOCK = 64
+
 
 @dataclass(frozen=True)
 class Roles:
@@ -78,14 +80,23 @@ def _measure(field: StructField) -> Column:
 
 def observed_days(rows: DataFrame, roles: Roles) -> DataFrame:
     """The distinct days on which the target and every regressor have a finite value."""
-    return distinct_days(rows, roles.keys, roles.measures).dropna(subset=list(roles.measures))
+    measures = list(roles.measures)
+    days = distinct_days(rows, roles.keys, measures).dropna(subset=measures)
+    # No null is left to fill; this records that in the schema, which spares later null checks.
+    return days.fillna(0, measures)
 
 
 def pack(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series from ``days``, which must hold at most one row per key and date."""
+    """One row per series, in partitions that are sized for fitting.
+
+    Copies collapse before the first shuffle, which goes by series and block of dates, so a series
+    with very many copies is merged by several tasks.
+    """
     point = F.struct("date", *[name for name in days.columns if name not in (*keys, "date")])
-    points = F.sort_array(F.collect_list(point))
-    return spread(days, *keys).groupBy(*keys).agg(points.alias("points"))
+    block = F.expr(f"unix_date(date) div {_DAYS_PER_BLOCK}")
+    blocks = days.groupBy(*keys, block).agg(F.collect_set(point).alias("points"))
+    points = F.sort_array(F.flatten(F.collect_list("points")))
+    return spread(blocks, *keys).groupBy(*keys).agg(points.alias("points"))
 
 
 def histories(rows: DataFrame, roles: Roles, min_dates: int = MIN_DATES_TO_FIT) -> DataFrame:
@@ -93,10 +104,11 @@ def histories(rows: DataFrame, roles: Roles, min_dates: int = MIN_DATES_TO_FIT)
     return pack(observed_days(rows, roles), roles.keys).where(F.size("points") >= min_dates)
 
 
-def observed_points(measures: Sequence[str]) -> Column:
+def observed_points(series: DataFrame, measures: Sequence[str]) -> Column:
     """The points at which all the ``measures`` have a value."""
-    present = " AND ".join(f"point.`{name}` IS NOT NULL" for name in ("date", *measures))
-    return F.expr(f"filter(points, point -> {present})")
+    point = series.schema["points"].dataType.elementType
+    checks = [f"point.`{name}` IS NOT NULL" for name in measures if point[name].nullable]
+    return F.expr(f"filter(points, point -> {' AND '.join(checks)})" if checks else "points")
 
 
 def last_date() -> Column:

@@ -58,12 +58,8 @@ def forward_selection(
     Returns ``n_train``, ``n_test``, the array ``chosen``, ``start_rmse`` and ``final_rmse``.
     """
     cutoff = F.date_sub(last_date(), schedule.horizon)
-    sizes = {"n_train": F.size("points").cast("bigint"), "n_test": F.size("test").cast("bigint")}
-    split = materialize(
-        split_at_cutoff(series.withColumn("cutoff", cutoff), schedule.horizon)
-        .withColumns(sizes)
-        .where(F.col("n_train") >= schedule.initial)
-    )
+    holdout = split_at_cutoff(series.withColumn("cutoff", cutoff), schedule.horizon)
+    split = materialize(holdout.where(F.col("n_train") >= schedule.initial))
     trials = split.withColumns(
         {"chosen": F.array().cast("array<string>"), "rank": F.lit(0), "to_beat": F.lit(math.inf)}
     )
@@ -86,7 +82,7 @@ def forward_selection(
             F.min("rmse").alias("final_rmse"),
         )
     )
-    return attach(split.select(*roles.keys, *sizes), outcome, roles.keys)
+    return attach(split.select(*roles.keys, "n_train", "n_test"), outcome, roles.keys)
 
 
 def _best_trials(trials: DataFrame, roles: Roles, spec: ModelSpec) -> DataFrame:

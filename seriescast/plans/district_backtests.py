@@ -22,13 +22,8 @@ PRIOR_SCALES = (0.005, 0.05, 0.5)
 
 def backtest_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the past dates from which each district is forecast again."""
-    return backtest.folds(district_histories(spark, data_dir, DEATHS_ALONE)).select(
-        *DISTRICT,
-        "cutoff",
-        "fold",
-        F.size("points").cast("bigint").alias("n_train"),
-        F.size("test").cast("bigint").alias("n_test"),
-    )
+    folds = backtest.folds(district_histories(spark, data_dir, DEATHS_ALONE))
+    return folds.select(*DISTRICT, "cutoff", "fold", "n_train", "n_test")
 
 
 def backtest_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def predict_from_stored_models(
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each district 90 days ahead from its own past, with fitted values for that past."""
     series = district_series(spark, data_dir, DEATHS_ALONE.measures)
-    long_enough = series.where(F.size(observed_points(["deaths"])) >= MIN_DATES_TO_FIT)
+    long_enough = series.where(F.size(observed_points(series, ["deaths"])) >= MIN_DATES_TO_FIT)
     predicted = forecast(fit(long_enough, DEATHS_ALONE))
     return predicted.select(*DISTRICT, "date", "is_future", "deaths", "yhat")
 
@@ -121,7 +121,8 @@ def district_forecast_report(
     """Sum up each district's forecast in a row and a sentence, and write them as JSON lines."""
     measures = DEATHS_FROM_CASES.measures
     series = district_series(spark, data_dir, measures)
-    summaries = outlook(series.withColumn("points", observed_points(measures)), DEATHS_FROM_CASES)
+    observed = series.withColumn("points", observed_points(series, measures))
+    summaries = outlook(observed, DEATHS_FROM_CASES)
     is_ok = F.col("forecast_mean").isNotNull()
     problem = F.when(F.col("n_obs") < MIN_DATES_TO_FIT, "too_short").otherwise("failed")
     report = summaries.select(

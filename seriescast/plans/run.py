@@ -89,12 +89,15 @@ class StateForecast:
 
     def illustrated(self, changepoints: bool = False) -> DataFrame:
         """The outlook with both charts as base64 PNG; a state too short to backtest has one."""
+        # Spark's estimates ignore the size of arrays and images, so these joins must not broadcast.
         chart = self.forecast_chart()
         if changepoints:
-            chart = attach(chart, slope_changes(self.fitted, STATE_DEATHS), [*STATE, "date"])
-        rows = self.summaries.select(*STATE, *OUTLOOK)
-        rows = attach(rows, figures.draw_forecasts(chart, STATE, STATE_DEATHS.target), STATE)
-        return attach(rows, figures.draw_errors(self.error_chart(), STATE), STATE)
+            bends = slope_changes(self.fitted, STATE_DEATHS)
+            chart = attach(chart, bends.hint("merge"), [*STATE, "date"])
+        forecasts = figures.draw_forecasts(chart, STATE, STATE_DEATHS.target)
+        errors = figures.draw_errors(self.error_chart(), STATE)
+        rows = attach(self.summaries.select(*STATE, *OUTLOOK), forecasts.hint("merge"), STATE)
+        return attach(rows, errors.hint("merge"), STATE)
 
 
 def run_forecast(

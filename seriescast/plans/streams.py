@@ -1,7 +1,7 @@
 """Backfill each streaming job from its archived table, and return the table that it keeps.
 
 The archive arrives in several deliveries, in no particular order, and the job is stopped and
-restarted from its checkpoint between them. ``output`` receives the tables and the checkpoint.
+restarted between them. The new folder ``output`` receives the tables and the checkpoint.
 """
 
 from __future__ import annotations

@@ -67,15 +67,11 @@ class StoredTable:
         """The partitions that ``rows`` belong to: at most one per month or bucket."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def read(
-        self, partitions: Collection[int] | None = None, like: DataFrame | None = None
-    ) -> DataFrame:
-        """All rows, or those of some partitions. A new table reads as an empty ``like``."""
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows of the current version, or those of some partitions."""
         schema, folders = self._listing(self.version())
         if schema is None:
-            if like is None:
-                raise FileNotFoundError(f"No table has been stored at {self.path}")
-            schema = like.schema
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
         paths = [
             f"{self.path}/{folder}"
             for partition, folder in folders.items()
@@ -113,9 +109,9 @@ class StoredTable:
 
         Returns those partitions. ``updates`` is read twice, so store it first if it is costly.
         """
-        touched = self.partitions_of(updates)
-        if touched or not self.version():
-            self.replace(combine(self.read(touched, like=updates), updates), touched)
+        self.create(updates.schema)
+        if touched := self.partitions_of(updates):
+            self.replace(combine(self.read(touched), updates), touched)
         return touched
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[int]:
@@ -123,7 +119,7 @@ class StoredTable:
         return self.merge(rows, lambda old, new: without_keys(old, new, keys).unionByName(new))
 
     def superseded(self) -> list[str]:
-        """The folders that the current version does not use, for a retention job to expire."""
+        """The folders that the current version does not use, to be expired between updates."""
         in_use = set(self._listing(self.version()).folders.values())
         return [
             f"{self.path}/{folder}"

@@ -125,9 +125,9 @@ def test_old_months_are_read_only_to_bridge_a_long_gap(spark, tmp_path, monkeypa
     stored = StoredTable(spark, str(tmp_path), by_month())
     read, months_read = stored.read, set()
 
-    def recording_read(partitions=None, like=None):
+    def recording_read(partitions=None):
         months_read.update(stored.partitions() if partitions is None else partitions)
-        return read(partitions, like)
+        return read(partitions)
 
     def merge(*reports):
         rows = [(name, day(offset), total, 0, 0) for name, offset, total in reports]

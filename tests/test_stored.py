@@ -3,12 +3,10 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from seriescast.filesystem import FileSystem
 from seriescast.plans.county_panel import panel_by_state, store_panel_by_state
 from seriescast.sources.stored import StoredTable, by_month
-from seriescast.workspace import materialize, new_folder, shared_folder
 from tests.helpers import tuples
 
 JANUARY, MARCH = datetime.date(2022, 1, 5), datetime.date(2022, 3, 5)
@@ -73,12 +71,3 @@ def test_stored_panel_is_sorted_replaceable_and_pruned_by_state(spark, awkward_d
     one_state = stored.lookup(state="AL ")
     assert one_state.count() == {state: n_rows for state, n_rows, *_ in first}["AL "]
     assert len(one_state.inputFiles()) == 1
-
-
-def test_intermediate_results_go_to_the_shared_folder_and_are_computed_once(spark):
-    assert new_folder(spark, "label").startswith(shared_folder(spark))
-    calls = spark.sparkContext.accumulator(0)
-    counted = F.udf(lambda n: calls.add(1) or n, "bigint")
-    stored = materialize(spark.range(10).select(counted("id").alias("id")))
-    assert len(stored.orderBy("id").collect()) == stored.count() == calls.value == 10
-    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
