@@ -167,9 +167,11 @@ def band_coverage(
 
 def repeat_last_week(split: DataFrame, roles: Roles) -> DataFrame:
     """Predict each test point as the latest training value on its weekday, or on any day."""
+    # The last seven points nearly always hold every weekday, which spares searching them all.
     by_weekday = F.expr(f"""transform(
         sequence(0, 6),
         day -> coalesce(
+            try_element_at(filter(slice(points, -7, 7), point -> weekday(point.date) = day), -1),
             try_element_at(filter(points, point -> weekday(point.date) = day), -1),
             try_element_at(points, -1)
         ).`{roles.target}`

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seriescast.functions.dates import date_array
 from seriescast.functions.numeric import increment
 from seriescast.operators.keys import all_present, stack
-from seriescast.operators.wide import WideCounts, on_shared_dates, previous_counts
+from seriescast.operators.wide import WideCounts, on_shared_dates, shifted
 from seriescast.workspace import measured
 
 Measures = Mapping[str, WideCounts]
@@ -30,7 +30,7 @@ _DAYS_PER_BLOCK = 32
 
 def join_measures(tables: Measures, entity: Sequence[str]) -> DataFrame:
     """One row per pair and shared date, with a column per measure and the first table's labels."""
-    return _pair(tables, entity).drop(*map(_previous, tables))
+    return _pair(tables, entity, with_previous=False)
 
 
 def daily_panel(tables: Measures, entity: Sequence[str]) -> DataFrame:
@@ -136,37 +136,32 @@ def _split(
     return single, repeated
 
 
-def _pair(tables: Measures, entity: Sequence[str]) -> DataFrame:
+def _pair(tables: Measures, entity: Sequence[str], with_previous: bool = True) -> DataFrame:
     """Paired cells, each measure with the count that its own row has on the date before.
 
     Rows are joined in blocks of consecutive dates. That shuffles little more than whole rows
     would, yet shares the pairs of a much repeated entity among many tasks.
     """
     tables = on_shared_dates(tables)
-    first = next(iter(tables.values()))
-
-    def blocks(name: str, table: WideCounts) -> DataFrame:
-        pieces = F.expr(f"""transform(
-            sequence(1, {max(len(table.dates), 1)}, {_DAYS_PER_BLOCK}),
-            start -> struct(
-                start,
-                slice(counts, start, {_DAYS_PER_BLOCK}),
-                slice(previous, start, {_DAYS_PER_BLOCK})
-            )
-        )""")
-        ids = table.ids if table is first else entity
-        return table.rows.withColumn("previous", previous_counts()).select(
-            *ids, F.inline(pieces).alias("start", name, _previous(name))
+    labelled = next(iter(tables))
+    ids, dates, start = tables[labelled].ids, tables[labelled].dates, F.col("start")
+    starts = F.sequence(F.lit(1), F.lit(max(len(dates), 1)), F.lit(_DAYS_PER_BLOCK))
+    blocks = [
+        table.rows.withColumn("start", F.explode(starts)).select(
+            *(ids if name == labelled else entity),
+            start,
+            F.slice("counts", start, _DAYS_PER_BLOCK).alias(name),
+            F.get("counts", start - 2).alias(_previous(name)),
         )
-
-    # Compressed file sizes say little about these arrays, so neither side may be broadcast.
-    joined = functools.reduce(
-        lambda left, right: left.join(right.hint("merge"), [*entity, "start"]),
-        [blocks(name, table) for name, table in tables.items()],
-    )
-    arrays = [*tables, *map(_previous, tables)]
-    dates = F.slice(date_array(first.dates), F.col("start"), _DAYS_PER_BLOCK)
-    return joined.select(*first.ids, F.inline(F.arrays_zip(dates, *arrays)).alias("date", *arrays))
+        for name, table in tables.items()
+    ]
+    # Spark's estimates ignore the size of arrays, so neither side may be broadcast.
+    joined = functools.reduce(lambda a, b: a.join(b.hint("merge"), [*entity, "start"]), blocks)
+    arrays = {"date": F.slice(date_array(dates), start, _DAYS_PER_BLOCK)}
+    arrays |= {name: F.col(name) for name in tables}
+    if with_previous:
+        arrays |= {_previous(name): shifted(name, F.col(_previous(name))) for name in tables}
+    return joined.select(*ids, F.inline(F.arrays_zip(*arrays.values())).alias(*arrays))
 
 
 def _repeated_totals(tables: Measures, entity: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import NumericType
 
 from seriescast.functions.dates import DATE_PREFIX, date_array, date_headers
 from seriescast.functions.numeric import parse_count
@@ -62,13 +62,14 @@ class WideCounts:
 
     def cells(self) -> DataFrame:
         """One row per row and ``date`` with its ``counts``, null or not, and the ``previous``."""
-        cell = F.inline(F.arrays_zip(date_array(self.dates), "counts", previous_counts()))
+        previous = shifted("counts", F.lit(None))
+        cell = F.inline(F.arrays_zip(date_array(self.dates), "counts", previous))
         return self.rows.select(*self.ids, cell.alias("date", "counts", "previous"))
 
 
-def previous_counts() -> Column:
-    """``counts`` moved one date forward, starting with null."""
-    return F.expr("slice(array_prepend(counts, null), 1, size(counts))")
+def shifted(counts: str, first: Column) -> Column:
+    """The array ``counts`` moved one date forward, starting with ``first``."""
+    return F.slice(F.array_prepend(counts, first), 1, F.size(counts))
 
 
 def from_date_columns(table: DataFrame, prefix: str = DATE_PREFIX) -> WideCounts:
@@ -81,10 +82,9 @@ def from_date_columns(table: DataFrame, prefix: str = DATE_PREFIX) -> WideCounts
     def gather(template: str) -> Column:
         return F.expr(f"array({', '.join(map(template.format, headers.values()))})")
 
-    if all(isinstance(each, IntegralType) for each in cell_types):
-        counts = gather("`{}`").cast("array<bigint>")
-    elif all(isinstance(each, NumericType) for each in cell_types):
-        counts = gather("try_cast(`{}` AS bigint)")
+    # Converting inside the array spares Spark from compiling code for each of the many columns.
+    if all(isinstance(each, NumericType) for each in cell_types):
+        counts = F.transform(gather("`{}`"), lambda cell: cell.try_cast("bigint"))
     else:
         counts = F.transform(gather("cast(`{}` AS string)"), parse_count)
     return WideCounts(table.select(*ids, counts.alias("counts")), tuple(headers))

@@ -1,5 +1,7 @@
 """Each job with an exact result returns what its plain SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from seriescast.plans import (
@@ -63,5 +65,9 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_its_sql(spark, any_dir, job):
-    assert_same_rows(job(spark, any_dir).toArrow(), run_sql(any_dir, STATEMENTS[job]))
+def test_job_matches_its_sql(spark, data_dir, awkward_dir, job):
+    # Running both at once also shows that two runs of a job do not get in each other's way.
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda folder: job(spark, folder).toArrow(), [data_dir, awkward_dir])
+    assert_same_rows(next(results), run_sql(data_dir, STATEMENTS[job]))
+    assert_same_rows(next(results), run_sql(awkward_dir, STATEMENTS[job]))

@@ -64,7 +64,7 @@ def test_shortcuts_agree_with_forming_every_pair(spark, n_measures):
 
 
 def test_totals_of_a_much_repeated_entity_do_not_form_its_billions_of_pairs(spark):
-    counts = F.array(F.col("id"), F.col("id") + 5, F.col("id") + 7).alias("counts")
+    counts = F.array(*[F.col("id") + extra for extra in (10, 15, 17)]).alias("counts")
     rows = spark.range(100_000).select(F.lit("a").alias("group"), F.lit(1).alias("code"), counts)
     table = WideCounts(rows, (day(0), day(1), day(2)))
     totals = panel.daily_totals({"x": table, "y": table}, ENTITY, ["group"])
