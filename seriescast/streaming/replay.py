@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seriescast.filesystem import FileSystem
-from seriescast.workspace import new_folder
+from seriescast.workspace import SHUFFLE_PARTITIONS, new_folder, task_count
 
 DELIVERIES = 3
 
+# A query copies the session's settings as it starts, so only one may start at a time.
+_STARTING = threading.Lock()
+
 
 class Inbox:
     """A folder into which all ``rows`` are delivered as files, a share at a time.
@@ -27,17 +31,17 @@ class Inbox:
         file_format: str = "parquet",
         deliveries: int = DELIVERIES,
     ):
-        self._spark, self._schema, self._format = rows.sparkSession, rows.schema, file_format
-        root = new_folder(self._spark, "replay")
+        self.spark, self._schema, self._format = rows.sparkSession, rows.schema, file_format
+        root = new_folder(self.spark, "replay")
         self.path, self.deliveries = f"{root}/inbox", deliveries
-        self._waiting, self._files = f"{root}/waiting", FileSystem(self._spark, root)
+        self._waiting, self._files = f"{root}/waiting", FileSystem(self.spark, root)
         shares = rows.withColumn("delivery", F.pmod(F.xxhash64(*together), F.lit(deliveries)))
         shares.write.format(file_format).partitionBy("delivery").save(self._waiting)
         self._files.make_folder(self.path)
 
     def stream(self) -> DataFrame:
         """The folder as a stream of the rows."""
-        reader = self._spark.readStream.format(self._format).schema(self._schema)
+        reader = self.spark.readStream.format(self._format).schema(self._schema)
         return reader.load(self.path, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
@@ -52,4 +56,15 @@ def replay(job: DataStreamWriter, checkpoint: str, *inboxes: Inbox) -> None:
     for number in range(max(inbox.deliveries for inbox in inboxes)):
         for inbox in inboxes:
             inbox.deliver(number)
-        job.start().awaitTermination()
+        _start(inboxes[0].spark, job).awaitTermination()
+
+
+def _start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
+    """Start with one state partition per task, since adaptive execution cannot merge those."""
+    with _STARTING:
+        configured = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+        try:
+            return job.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, configured)

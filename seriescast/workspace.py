@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -53,17 +55,20 @@ def measured(frame: DataFrame) -> DataFrame:
     return store(frame, new_folder(frame.sparkSession, "join-side"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """One task per core, and on a cluster at least ``spark.sql.shuffle.partitions``."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` ahead of a step that is bound by processor time, not by bytes.
 
-    The count is explicit because adaptive execution would merge such partitions as too small. It
-    is one per core, and on a cluster at least ``spark.sql.shuffle.partitions``.
+    The count is explicit because adaptive execution would merge such partitions as too small.
     """
-    spark = frame.sparkSession
-    count = spark.sparkContext.defaultParallelism
-    if not _is_single_machine(spark):
-        count = max(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(count, *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
