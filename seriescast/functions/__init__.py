@@ -1 +1,4 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Expressions that run inside the JVM.
+
+Most are ``Column`` functions. Those that are nested into array lambdas return SQL text instead.
+"""

@@ -1,8 +1,8 @@
 """Daily series in their two shapes.
 
 *Days* are the long form: key columns, ``date`` and one column per measure. *Series* are the packed
-form: one row per key whose ``points`` array holds those days in date order. Copies are removed
-before packing, so a packed row is bounded by the calendar however many input rows share its key.
+form: one row per key whose ``points`` array holds those days in date order. Copies count only
+once, so a packed row is bounded by the calendar however many input rows share its key.
 Once packed, a series is fitted, split into folds, predicted and summarized without another join.
 """
 
@@ -23,6 +23,10 @@ FORECAST_DAYS = 90
 MIN_DATES_TO_FIT = 2
 
 _DAYS_PER_BLOCK = 64
+# Columns that forecasts and backtests put beside the measures, and would silently replace.
+_RESULT_COLUMNS = frozenset(
+    "date is_future horizon model trend weekly yearly effect yhat cutoff fold baseline".split()
+)
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,10 @@ class Roles:
     target: str
     regressors: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        if taken := _RESULT_COLUMNS.intersection(self.measures):
+            raise ValueError(f"Rename these measures, which name results too: {sorted(taken)}")
+
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], target: str) -> Roles:
         """Roles in which every other numeric or boolean column of ``rows`` is a regressor."""
@@ -45,7 +53,7 @@ class Roles:
         return (self.target, *self.regressors)
 
     def per(self, *keys: str) -> Roles:
-        """The same measures under a longer key, such as one series per backtest cutoff."""
+        """The same measures under a longer key."""
         return replace(self, keys=(*self.keys, *keys))
 
     def alone(self, measure: str) -> Roles:

@@ -194,3 +194,8 @@ def test_added_columns_become_regressors(rows):
 def test_impossible_specifications_are_refused(settings):
     with pytest.raises(ValueError):
         ModelSpec(**settings)
+
+
+def test_a_measure_may_not_be_named_like_a_result():
+    with pytest.raises(ValueError, match="trend"):
+        Roles(("name",), "y", ("trend",))
