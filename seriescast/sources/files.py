@@ -31,7 +31,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     location = file_system.qualify(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_folder(location)
+        store, root = open_folder(location)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 if "/" in name:
@@ -87,6 +87,7 @@ def _named(files: DataFrame, content: str) -> DataFrame:
     return files.select(name.alias("file_name"), F.col(content).alias("content"))
 
 
-def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
+def open_folder(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified Hadoop path, for use inside a task."""
     scheme, path = location.split(":", 1)
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(path, '/:@')}")
