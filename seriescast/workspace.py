@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -38,10 +42,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as Parquet into the new folder ``path`` and return it as read back."""
-    frame.write.parquet(path)
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a finished query's shuffle files at once, not at some garbage collection."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
+@contextlib.contextmanager
+def temporary(frame: DataFrame) -> Iterator[DataFrame]:
+    """``store`` the frame in a folder of its own, and remove that folder when the block ends."""
+    spark = frame.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, "temporary"))
+    stored = store(frame, folder.toString())
+    try:
+        yield stored
+    finally:
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into the shared folder, where it outlives lost executors."""
     context = frame.sparkSession.sparkContext

@@ -1,10 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from seriescast.workspace import materialize, new_folder, shared_folder, spread
+from seriescast.workspace import materialize, new_folder, shared_folder, spread, temporary
 
 
 def session_stub(master, **settings):
@@ -36,3 +37,12 @@ def test_intermediate_results_go_to_the_shared_folder_and_are_computed_once(spar
     stored = materialize(spark.range(10).select(counted("id").alias("id")))
     assert len(stored.orderBy("id").collect()) == stored.count() == calls.value == 10
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_temporary_table_takes_only_its_own_folder_with_it(spark):
+    with temporary(spark.range(3)) as outer:
+        with pytest.raises(KeyError), temporary(outer) as inner:
+            folder = Path(urlparse(inner.inputFiles()[0]).path).parent
+            raise KeyError
+        assert not folder.exists()
+        assert outer.count() == 3
