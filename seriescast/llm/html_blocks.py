@@ -138,6 +138,10 @@ class _BlockParser(HTMLParser):
             if self._open[-1].is_link:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![ ... >`` as browsers do; the standard parser raises an error on most forms."""
+        return self.parse_bogus_comment(start)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             self.blocks.append(Block(self._open[-1].path, text, min(self._link_chars, len(text))))

@@ -141,7 +141,8 @@ def _smoothed(paths: list[TagPath], scores: list[float], decay: float) -> list[f
     inside = [0.0] * len(paths)
     for number in range(len(paths) - 1, 0, -1):
         path = paths[number]
-        is_part = path.tag in PROSE_TAGS or paths[path.parent].in_article
+        # A table cell with blocks in it is a column of the layout, and so a container.
+        is_part = (path.tag in PROSE_TAGS and path.tag != "td") or paths[path.parent].in_article
         inside[path.parent] += scores[number] + inside[number] * (1 if is_part else decay)
     levels = [scores[0] + inside[0]]
     for number, path in enumerate(paths[1:], 1):
