@@ -11,23 +11,15 @@ from seriescast.workspace import new_folder, store
 
 DOC_KEY = ("doc", "variant")
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LAST_ID = 2**63 - 1
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Write ``frame`` to the shared folder and continue from there.
 
-    The table outlives lost executors, and Spark knows its true size when it plans a join. The
-    shuffles that made it are of no further use, so Spark is told to release them at once.
+    The table outlives lost executors, and Spark knows its true size when it plans a join.
     """
-    spark = frame.sparkSession
-    setting = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return store(frame, new_folder(spark, label))
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, setting)
+    return store(frame, new_folder(frame.sparkSession, label))
 
 
 def doc_key() -> list[Column]:
