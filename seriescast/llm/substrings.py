@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from seriescast.llm.batches import list_bounds, text_batches, text_udf
 from seriescast.llm.frames import DOC_KEY, doc_key, first_per, stage
 from seriescast.llm.words import spaced_bytes, split_words
-from seriescast.workspace import spread
+from seriescast.workspace import spread, temporary
 
 _PLACE = (*DOC_KEY, "start")
 _RUN = "doc bigint, variant bigint, start int, n_windows int, minimiser bigint"
@@ -58,7 +58,10 @@ def remove_repeated_passages(docs: DataFrame, spec: WindowSpec = WindowSpec()) -
     are kept. Rows with the same id and text are one document, and get the same result; other rows
     with the same id are ordered by a hash of their text.
     """
-    marks = stage(_repeat_marks(docs.select(*doc_key(), "text"), spec), "repeat-marks")
+    texts = docs.select(*doc_key(), "text")
+    shared = _shared_runs(texts, spec)
+    with temporary(_packed_strings(texts, shared, spec)) as packed:
+        marks = stage(_repeat_marks(shared, packed, spec), "repeat-marks")
     rows = docs.select(*doc_key(), F.struct("*").alias("row")).join(marks, [*DOC_KEY], "left")
     # Declared as if it varied, so that a later filter on the result does not run it a second time.
     cut = text_udf(functools.partial(_cut, spec), _CUT).asNondeterministic()
@@ -67,14 +70,27 @@ def remove_repeated_passages(docs: DataFrame, spec: WindowSpec = WindowSpec()) -
     return rows.select(row.withField("removed", F.col("cut.removed")).alias("row")).select("row.*")
 
 
-def _repeat_marks(texts: DataFrame, spec: WindowSpec) -> DataFrame:
-    """Per document with repeats, a sparse bitmap of the words at which repeated windows start."""
-    shared = stage(_shared_runs(texts, spec), "shared-runs")
+def _shared_runs(texts: DataFrame, spec: WindowSpec) -> DataFrame:
+    """Per document, the ``runs`` whose minimiser occurs more than once in the corpus."""
+    is_crowded = (F.col("count") > spec.bucket_runs).alias("is_crowded")
+    own = F.collect_set(F.struct("start", "n_windows", "minimiser", is_crowded)).alias("runs")
+    with (
+        temporary(texts.mapInArrow(functools.partial(_find_runs, spec), _RUN)) as runs,
+        temporary(runs.groupBy("minimiser").count().where("count > 1")) as shared,
+    ):
+        return stage(runs.join(shared, "minimiser").groupBy(*DOC_KEY).agg(own), "shared-runs")
+
+
+def _packed_strings(texts: DataFrame, shared: DataFrame, spec: WindowSpec) -> DataFrame:
+    """The words of the shared runs. A later copy of a whole string holds no first occurrence."""
     packed = texts.join(shared, [*DOC_KEY]).mapInArrow(
         functools.partial(_pack_runs, spec), f"{_RUN}, is_crowded boolean, packed string"
     )
-    # A later copy of a whole string holds no first occurrence.
-    packed = stage(first_per(packed, ["minimiser", "packed"], _PLACE), "super-k-mers")
+    return first_per(packed, ["minimiser", "packed"], _PLACE)
+
+
+def _repeat_marks(shared: DataFrame, packed: DataFrame, spec: WindowSpec) -> DataFrame:
+    """Per document with repeats, a sparse bitmap of the words at which repeated windows start."""
     in_buckets = _first_windows(spread(packed.where("NOT is_crowded"), "minimiser"), spec)
     firsts = in_buckets.union(_first_windows(packed.where("is_crowded"), spec))
     starts = F.sequence("start", F.col("start") + F.col("n_windows") - 1)
@@ -89,15 +105,6 @@ def _repeat_marks(texts: DataFrame, spec: WindowSpec) -> DataFrame:
     return blocks.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("block", "bits")).alias("marks"))
 
 
-def _shared_runs(texts: DataFrame, spec: WindowSpec) -> DataFrame:
-    """Per document, the ``runs`` whose minimiser occurs more than once in the corpus."""
-    runs = stage(texts.mapInArrow(functools.partial(_find_runs, spec), _RUN), "runs")
-    shared = stage(runs.groupBy("minimiser").count().where("count > 1"), "shared-minimisers")
-    is_crowded = (F.col("count") > spec.bucket_runs).alias("is_crowded")
-    run = F.struct("start", "n_windows", "minimiser", is_crowded)
-    return runs.join(shared, "minimiser").groupBy(*DOC_KEY).agg(F.collect_set(run).alias("runs"))
-
-
 def _first_windows(packed: DataFrame, spec: WindowSpec) -> DataFrame:
     shifts = F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1))
     unpacked = packed.withColumn("words", F.split("packed", " ")).withColumn("shift", shifts)
