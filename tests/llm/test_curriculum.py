@@ -45,7 +45,7 @@ def test_each_source_gets_the_integral_of_its_schedule(plan):
     for source, share in shares.items():
         rows = [row for row in plan if row.source == source]
         assert rows[0].target == pytest.approx(share * words)
-        assert sum(row.size * len(row.positions) for row in rows) == pytest.approx(share * words, abs=1)
+        assert abs(sum(row.size * len(row.positions) for row in rows) - share * words) <= 1
         assert np.ptp([len(row.positions) for row in rows if row.size]) <= 1
     assert all(row.positions == [] for row in plan if row.size == 0)
 

@@ -22,15 +22,15 @@ MENU = "<ul>" + "<li><a href='/x'>Some other page</a></li>" * 8 + "</ul>"
 REMARK = "<p>I was there, and I must say, it was fine. Really, it was. More of this, please.</p>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title"
-    f"</h1></header>{BODY}<footer>Filed under news.</footer></article><aside>{REMARK}</aside></main>",
+    f"</h1></header>{BODY}<footer>Filed as news.</footer></article><aside>{REMARK}</aside></main>",
     "named boxes": f"<div id=cookieNotice>{REMARK}</div><div class='page with-sidebar'><div "
     f"class=post><h1>Title</h1>{BODY}</div><div class=sidebar-left>{REMARK}</div></div>",
-    "unnamed boxes": f"<div class=a>{MENU}</div><div class=b><h1>Title</h1><div class=c>{BODY}</div>"
-    "</div><div class=d><p>All rights reserved.</p></div><div class=e>Buy two, pay one!</div>",
+    "unnamed boxes": f"<div class=a>{MENU}</div><div class=b><h1>Title</h1><div class=c>{BODY}"
+    "</div></div><div class=d><p>All rights reserved.</p></div><div class=e>Buy two now!</div>",
     "long named comments": f"<div><h1>Title</h1>{BODY}<div id=comments>{REMARK * 40}</div></div>",
     "long unnamed comments": f"<div class=a><h1>Title</h1>{BODY}</div><div class=b>"
     f"{f'<div class=c>{REMARK}</div>' * 12}</div>",
-    "comments as articles": f"<article><h1>Title</h1>{BODY}<article>{REMARK * 9}</article></article>",
+    "nested articles": f"<article><h1>Title</h1>{BODY}<article>{REMARK * 9}</article></article>",
     "page in a form": f"<form><div><h1>Title</h1>{BODY}</div></form><form id=x>{REMARK}</form>",
     "inserts": f"<div><h1>Title</h1><div class=zq>Buy now!</div>{BODY}<p hidden>No.</p>{MENU}"
     "<script>var p = '<p>No.</p>';</script><button>Send</button><!-- <p>No.</p> --></div>",
@@ -58,8 +58,8 @@ def test_smoothing_keeps_the_short_parts_of_a_story():
 
 
 def test_text_is_decoded_and_single_spaced():
-    page = "<p>\n A&amp;B &lt;i&gt; &#x1F600;&#233;,  un<b>der</b>\t<a href=x>line</a><br>next. </p>"
-    assert content_blocks(page) == ["A&B <i> 😀é, under line next."]
+    page = "<p>\n A&amp;B &lt;i&gt; &#x1F600;&#233;,  un<b>der</b>\t<a href=x>line</a><br>end. </p>"
+    assert content_blocks(page) == ["A&B <i> 😀é, under line end."]
     assert content_blocks("<b><p>one</b> two</p>") == ["one two"]
 
 

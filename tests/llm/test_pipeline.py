@@ -33,7 +33,8 @@ def stages(spark, tmp_path_factory):
     labels = [{"doc_id": i, "toxic": int(i in TOXIC)} for i in range(180)]
     write_table(folder, "labels", labels, LABELS)
     texts = [*(CLEAN | TOXIC | PLANTED).items(), (0, CLEAN[0])]
-    rows = [(i, text, None, "big" if i == 206 else ["a", None][len(text or "") % 2]) for i, text in texts]
+    sources = {206: "big", **dict.fromkeys(range(0, 190, 2), "a")}
+    rows = [(doc_id, text, None, sources.get(doc_id)) for doc_id, text in texts]
     docs, results = documents(spark, rows, "score", "removed", "position"), {}
     for name, function in corpus_pipeline.STAGES:
         docs = store(function(spark, docs, str(folder)), str(folder / name))
