@@ -1,9 +1,9 @@
 """Trend and seasonality, corrected by a small network on the latest days.
 
 The target and each regressor first get their own trend-and-seasonality model. What those leave
-unexplained on the last days feeds a network with one hidden layer, which predicts the target's
-departure on each day ahead directly, as in AR-Net (Triebe, Laptev and Rajagopal, 2019). Only past
-regressor values are used, so none has to be forecast.
+unexplained on the last days feeds a network with one hidden layer and sparse weights, as in AR-Net
+(Triebe, Laptev and Rajagopal, 2019). It predicts every measure's departure on the next day, and is
+rolled forward on its own predictions to the end of the forecast.
 """
 
 from __future__ import annotations
@@ -21,20 +21,17 @@ from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit_many, regre
 from seriescast.operators.predict import predict
 from seriescast.operators.series import FORECAST_DAYS, Roles, extend, pack
 
-# Departures beyond this many standard deviations are backlogs and corrections, not signal.
-_CLIP = 4.0
-
 
 @dataclass(frozen=True)
 class NetworkSpec:
-    """``lags`` days of every measure go in, and corrections for ``reach`` days come out."""
+    """``lags`` days of every measure go in. ``sparsity`` pulls weak weights to zero."""
 
-    lags: int = 21
-    reach: int = 28
-    hidden: int = 24
-    epochs: int = 60
-    learning_rate: float = 0.02
-    weight_decay: float = 0.1
+    lags: int = 49
+    hidden: int = 8
+    epochs: int = 80
+    learning_rate: float = 0.03
+    sparsity: float = 1.5
+    weight_decay: float = 0.01
     seed: int = 0
 
 
@@ -45,7 +42,11 @@ def neural_forecast(
     spec: ModelSpec = DEFAULT_SPEC,
     periods: int = FORECAST_DAYS,
 ) -> DataFrame:
-    """Per history and day ahead, ``yhat`` as the seasonal ``base`` plus the ``lag_effect``."""
+    """Per history and day ahead, ``yhat`` as the seasonal ``base`` plus the ``lag_effect``.
+
+    Days without a row, also those before a series' first, count as free of departures when they go
+    in, and are not learned from. So a series of any length takes the same path.
+    """
     models = {regressor_model(name): roles.alone(name) for name in roles.measures}
     days = extend(fit_many(series, models, spec), periods)
     for name in roles.measures:
@@ -76,34 +77,38 @@ def _lag_effects(
     is_past = np.isnan(points["horizon"])
     days = (points["date"][is_past] - points["date"][0]).astype(int)
     departures = np.nan_to_num(np.column_stack([points[name][is_past] for name in measures]))
-    scale = departures.std(axis=0)
-    effects = np.zeros(max(settings["periods"], network.reach))
-    if scale[0] > 0 and len(days) >= 2 * (network.lags + network.reach):
-        # On the gapless calendar, a day without a row is taken to be as expected.
-        calendar = np.zeros((days[-1] + 1, len(measures)))
-        calendar[days] = np.clip(departures / np.where(scale > 0, scale, 1), -_CLIP, _CLIP)
-        windows = sliding_window_view(calendar, network.lags, axis=0)
-        inputs = windows.reshape(len(windows), -1)
-        outputs = sliding_window_view(calendar[network.lags :, 0], network.reach)
-        inner, outer = _train(inputs[: len(outputs)], outputs, network)
-        effects[: network.reach] = scale[0] * (np.tanh(inputs[-1] @ inner) @ outer)
-    return {"effects": effects[: settings["periods"]]}
+    scale = np.abs(departures).mean(axis=0)
+    calendar = np.zeros((network.lags + days[-1] + 1 + settings["periods"], len(measures)))
+    # Row n of the windows is a live view of the days before day n.
+    windows, values = sliding_window_view(calendar, network.lags, axis=0), calendar[network.lags :]
+    values[days] = departures / np.where(scale > 0, scale, 1)
+    # Backlogs and corrections are huge. On this scale they stay in order but cannot dominate.
+    inner, outer = _train(np.arcsinh(windows[days]).reshape(len(days), -1), values[days], network)
+    for day in range(days[-1] + 1, len(values)):
+        values[day] = np.tanh(np.arcsinh(windows[day]).ravel() @ inner) @ outer
+    return {"effects": scale[0] * values[days[-1] + 1 :, 0]}
 
 
 def _train(inputs: np.ndarray, outputs: np.ndarray, network: NetworkSpec) -> list[np.ndarray]:
-    """Both layers' weights, by full-batch Adam with a falling rate on the penalized error."""
+    """Both layers' weights, by full-batch Adam with a falling rate on a pseudo-Huber loss."""
     random = np.random.default_rng(network.seed)
-    shapes = [(inputs.shape[1], network.hidden), (network.hidden, outputs.shape[1])]
-    inner, outer = weights = [random.normal(0, 0.05, shape) for shape in shapes]
-    means, squares = ([np.zeros(shape) for shape in shapes] for _ in range(2))
+    inner = random.normal(0, 0.01, (inputs.shape[1], network.hidden))
+    outer = random.normal(0, 0.5, (network.hidden, outputs.shape[1]))
+    weights = [inner, outer]
+    means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
+    # Chance correlations shrink with the root of the number of days, and so does the penalty.
+    sparsity = network.sparsity / np.sqrt(len(outputs))
     for epoch in range(1, network.epochs + 1):
         hidden = np.tanh(inputs @ inner)
-        error = (hidden @ outer - outputs) / len(outputs)
-        gradients = [inputs.T @ (error @ outer.T * (1 - hidden**2)), hidden.T @ error]
+        error = hidden @ outer - outputs
+        error /= np.hypot(1, error) * len(outputs)
+        gradients = [
+            inputs.T @ (error @ outer.T * (1 - hidden**2)) + sparsity * np.sign(inner),
+            hidden.T @ error + network.weight_decay * outer,
+        ]
         rate = network.learning_rate * (1 - (epoch - 1) / network.epochs)
         rate *= np.sqrt(1 - 0.99**epoch) / (1 - 0.8**epoch)
         for weight, gradient, mean, square in zip(weights, gradients, means, squares):
-            gradient += network.weight_decay * weight
             mean += 0.2 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-8)
