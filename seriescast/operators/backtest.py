@@ -68,7 +68,11 @@ def _n_points_through(days_after_cutoff: int) -> str:
 
 
 def folds(series: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
-    """One row per series and ``cutoff`` with test points, numbered by ``fold`` from the oldest."""
+    """One row per series and ``cutoff`` with test points, numbered by ``fold`` from the oldest.
+
+    All folds of a series together are quadratic in its length. So a series with ``n`` folds is
+    first dealt to the square root of ``n`` tasks, and each of them cuts as many.
+    """
     latest = f"date_sub(try_element_at(points, -1).date, {schedule.horizon})"
     earliest = f"date_add(get(points, 0).date, {schedule.initial})"
     steps_back = f"sequence({latest}, {earliest}, INTERVAL -{schedule.period} DAYS)"
@@ -76,8 +80,19 @@ def folds(series: DataFrame, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame
         if({latest} >= {earliest}, reverse({steps_back}), null),
         cutoff -> {_n_points_through(0)} < {_n_points_through(schedule.horizon)}
     )""")
-    numbered = series.select("*", F.posexplode(cutoffs).alias("fold", "cutoff"))
-    return split_at_cutoff(numbered.withColumn("fold", F.col("fold") + 1), schedule.horizon)
+    shares = (
+        series.withColumn("cutoffs", cutoffs)
+        .withColumn("stride", F.sqrt(F.array_size("cutoffs")).cast("int"))
+        .withColumn("first_cutoff", F.expr("explode(if(stride > 0, sequence(1, stride), null))"))
+    )
+    own_cutoffs = F.explode(F.sequence("first_cutoff", F.size("cutoffs"), "stride"))
+    numbered = (
+        spread(shares, *series.drop("points").columns, "first_cutoff")
+        .withColumn("nth_cutoff", own_cutoffs)
+        .withColumn("cutoff", F.element_at("cutoffs", F.col("nth_cutoff")))
+        .select(*series.columns, F.col("nth_cutoff").alias("fold"), "cutoff")
+    )
+    return split_at_cutoff(numbered, schedule.horizon)
 
 
 def fold_rows(split: DataFrame) -> DataFrame:
@@ -92,10 +107,10 @@ def fold_rows(split: DataFrame) -> DataFrame:
 
 
 def trainable_folds(series: DataFrame, roles: Roles, schedule: Schedule) -> DataFrame:
-    """The folds that can be fitted, spread out, each with its training mean as ``baseline``."""
+    """The folds that can be fitted, each with its training mean as ``baseline``."""
     trainable = folds(series, schedule).where(F.col("n_train") >= MIN_DATES_TO_FIT)
     mean = array_sum(F.col("points")[roles.target]) / F.col("n_train")
-    return spread(trainable, *roles.keys, "cutoff").withColumn("baseline", mean)
+    return trainable.withColumn("baseline", mean)
 
 
 def held_out(split: DataFrame) -> DataFrame:
