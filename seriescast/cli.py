@@ -13,7 +13,7 @@ from seriescast.plans.catalog import jobs
 from seriescast.plans.run import run_forecast
 from seriescast.plans.tables import COUNTY
 from seriescast.sources.exports import ExportSource
-from seriescast.sources.warehouse import CATALOG, WarehouseSource, option_from_file
+from seriescast.sources.warehouse import CATALOG, Query, WarehouseSource, option_from_file
 from seriescast.workspace import store
 
 _EXPORTS = "jsonl"
@@ -43,7 +43,8 @@ def _forecast(args: argparse.Namespace) -> None:
         source = ExportSource(names, COUNTY)
     else:
         from_files = {key: option_from_file(spark, path) for key, path in args.option_file}
-        source = WarehouseSource(names, args.format, dict(args.option) | from_files)
+        tables = {measure: Query(name) if args.query else name for measure, name in names.items()}
+        source = WarehouseSource(tables, args.format, dict(args.option) | from_files)
     summary = run_forecast(
         spark,
         source,
@@ -51,6 +52,8 @@ def _forecast(args: argparse.Namespace) -> None:
         state_bound=args.below,
         compression=args.compression,
         draw=args.figures,
+        changepoints=args.changepoints,
+        y_label=args.y_label,
         state=args.state,
         periods=args.days,
     )
@@ -83,6 +86,7 @@ def _forecast_arguments(parser: argparse.ArgumentParser) -> None:
         default=_EXPORTS,
         help=f"{_EXPORTS} for raw exports (the default), {CATALOG}, or any Spark data source",
     )
+    add("--query", action="store_true", help="with --format: --cases and --deaths are SQL queries")
     repeated = {"action": "append", "default": [], "type": _assignment}
     add("--option", metavar="KEY=VALUE", help="option of the data source", **repeated)
     add("--option-file", metavar="KEY=PATH", help="option that takes a file as base64", **repeated)
@@ -91,6 +95,8 @@ def _forecast_arguments(parser: argparse.ArgumentParser) -> None:
     add("--days", type=int, default=FORECAST_DAYS, help="days to forecast (default: %(default)s)")
     add("--compression", help="codec for the summary, such as gzip")
     add("--figures", action="store_true", help="also draw two PNG charts per state")
+    add("--changepoints", action="store_true", help="mark where a drawn trend changes slope")
+    add("--y-label", default="deaths", help="label of the forecast axis (default: %(default)s)")
     add("--show", type=int, default=60, help="summary rows to print (default: %(default)s)")
 
 

@@ -25,6 +25,10 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

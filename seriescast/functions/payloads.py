@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# File systems allow 255 bytes per name; this leaves room for a kind and an extension.
-_LONGEST_PLAIN_STEM = 240
+# File systems allow 255 bytes per name; this leaves room for an ending such as "_forecast.png".
+_LONGEST_PLAIN_STEM = 242
 _READABLE_HINT = 32
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from seriescast.functions.numeric import relative_change
 from seriescast.functions.text import change_sentence, overall_sentence
-from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit_chain
+from seriescast.operators.keys import all_of
+from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit_chain, regressor_model
 from seriescast.operators.predict import fill_future_regressors, predict
-from seriescast.operators.series import FORECAST_DAYS, Roles, extend, keep_last
+from seriescast.operators.series import FORECAST_DAYS, Roles, extend, keep_last, number_measures
 
 MEANS = ("actual_mean", "past_mean", "forecast_mean")
 OUTLOOK = ("date", *MEANS, "mean_change")
@@ -43,8 +44,10 @@ def summarize(fitted: DataFrame, roles: Roles, periods: int = FORECAST_DAYS) ->
     """One row per fitted series that sets the next ``periods`` days against its last ``periods``.
 
     ``past_mean`` averages fitted values, so that ``mean_change`` compares like with like;
-    ``actual_mean`` averages what was observed on the same dates.
+    ``actual_mean`` averages what was observed on the same dates. ``converged`` is false if any of
+    the series' fits ran out of steps.
     """
+    models = ["model", *map(regressor_model, roles.regressors)]
     past = ~F.col("is_future")
     past_mean, forecast_mean = F.col("past_mean"), F.col("forecast_mean")
     change = relative_change(past_mean, forecast_mean)
@@ -54,6 +57,7 @@ def summarize(fitted: DataFrame, roles: Roles, periods: int = FORECAST_DAYS) ->
         .agg(
             F.max("model.n_obs").alias("n_obs"),
             F.max("model.rmse").alias("rmse"),
+            F.bool_and(all_of(F.col(name)["converged"] for name in models)).alias("converged"),
             F.max(F.when(past, F.col("date"))).alias("date"),
             F.avg(roles.target).alias("actual_mean"),
             F.avg(F.when(past, F.col("yhat"))).alias("past_mean"),
@@ -71,7 +75,11 @@ def summarize(fitted: DataFrame, roles: Roles, periods: int = FORECAST_DAYS) ->
 def outlook(
     series: DataFrame, roles: Roles, spec: ModelSpec = DEFAULT_SPEC, periods: int = FORECAST_DAYS
 ) -> DataFrame:
-    """Forecast the regressors, forecast the target from them, and summarize each series."""
+    """Forecast the regressors, forecast the target from them, and summarize each series.
+
+    The measures may have any names.
+    """
+    series, roles = number_measures(series, roles)
     return summarize(fit_chain(series, roles, spec), roles, periods)
 
 

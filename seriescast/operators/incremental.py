@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.operators.forecast import forecast_ahead, outlook
-from seriescast.operators.keys import attach
+from seriescast.operators.keys import attach, without_keys
 from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit_chain
 from seriescast.operators.series import FORECAST_DAYS, Roles
 from seriescast.sources.stored import StoredTable
-from seriescast.workspace import materialize, new_folder, spread
+from seriescast.workspace import spread, temporary
 
 
 def refresh_outlook(
@@ -38,7 +38,7 @@ def refresh_outlook(
     summaries = outlook(
         spread(changed, *roles.keys), roles.per("fingerprint", "action"), spec, periods
     )
-    table.upsert(materialize(summaries.withColumn("run", F.lit(run))), roles.keys)
+    table.upsert(summaries.withColumn("run", F.lit(run)), roles.keys)
     action = F.when(F.col("run") == run, F.col("action")).otherwise("kept")
     return table.read().withColumn("action", action)
 
@@ -51,19 +51,21 @@ def forecast_in_parts(
     periods: int = FORECAST_DAYS,
     max_parts: int | None = None,
 ) -> bool:
-    """Forecast into ``table`` one partition at a time, skipping those that it already holds.
+    """Forecast the series that ``table`` does not hold yet, one partition at a time.
 
-    ``table`` must be partitioned by the series' keys. A partition is published whole or not at
-    all, so a run that was stopped, or limited to ``max_parts``, is finished by calling this again
-    with the same series. Returns whether every partition is now stored.
+    ``table`` must be partitioned by the series' keys. A part is published whole or not at all, so a
+    run that was stopped, or limited to ``max_parts``, is finished by calling this again. Returns
+    whether every series is now stored.
     """
-    spark = series.sparkSession
-    pending = StoredTable(spark, new_folder(spark, "pending-series"), table.partition)
-    pending.replace(series.where(~table.partition.isin(table.partitions())))
-    # Without any series, one empty part still creates the table.
-    parts = sorted(pending.partitions()) or ([] if table.version() else [0])
-    for part in parts[:max_parts]:
-        fitted = fit_chain(spread(pending.read([part]), *roles.keys), roles, spec)
-        ahead = forecast_ahead(fitted, periods)
-        table.replace(ahead.select(*roles.keys, "date", "horizon", "model.n_obs", "yhat"), [part])
-    return table.partitions().issuperset(pending.partitions())
+    if table.version():
+        series = without_keys(series, table.read().where("horizon = 1"), roles.keys)
+    parted = series.withColumn("part", F.expr(table.layout()))
+    with temporary(parted, partition_by=["part"]) as pending:
+        # Without any series, one empty part still creates the table.
+        parts = sorted(table.partitions_of(pending)) or ([] if table.version() else [0])
+        for part in parts[:max_parts]:
+            own = spread(pending.where(F.col("part") == part).drop("part"), *roles.keys)
+            ahead = forecast_ahead(fit_chain(own, roles, spec), periods)
+            key = [*roles.keys, "date"]
+            table.upsert(ahead.select(*key, "horizon", "model.n_obs", "yhat"), key)
+    return parts[:max_parts] == parts

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
@@ -30,7 +31,12 @@ from seriescast.functions.features import (
     target_scale,
 )
 from seriescast.operators.kernels import Points, per_series_udf, time_axis
-from seriescast.operators.series import MIN_DATES_TO_FIT, Roles, observed_points
+from seriescast.operators.series import (
+    MIN_DATES_TO_FIT,
+    Roles,
+    observed_points,
+    refuse_result_names,
+)
 from seriescast.operators.solver import Posterior, seasonal_design, trend_design
 
 # A change of slope, on the scaled target and time, counts as material from this size.
@@ -70,7 +76,7 @@ DEFAULT_SPEC = ModelSpec()
 
 def regressor_model(name: str) -> str:
     """The column that holds the model which forecasts regressor ``name``."""
-    return f"{name}_model"
+    return re.sub(r"\W", lambda mark: f"_{ord(mark[0]):x}_", name) + "_model"
 
 
 def fit(
@@ -101,9 +107,12 @@ def fit_many(
     """Add one column per entry of ``models``, all in one pass and without a shuffle.
 
     Each model learns from the points at which its own measures are present. Its ``status`` is
-    ``fitted``, ``constant``, ``too_short`` or ``failed``; the last two leave its parameters and
-    predictions null and never affect another series.
+    ``fitted``, ``constant``, ``not_converged``, ``too_short`` or ``failed``. A fit that has not
+    converged keeps the best parameters it reached; the last two leave parameters and predictions
+    null. None affects another series.
     """
+    for roles in models.values():
+        refuse_result_names(roles)
     if prior_scale is None:
         prior_scale = F.lit(float(spec.changepoint_prior_scale))
     training, shapes, parameters, assembled = {}, {}, {}, []
@@ -187,8 +196,9 @@ def _posterior_mode(
         spec.multiplicative,
     ).mode()
     (m, k), deltas, betas = np.split(solution.coefficients, [2, 2 + len(knots)])
+    status = "fitted" if np.ptp(y) > 0 else "constant"
     return {
-        "status": "fitted" if np.ptp(y) > 0 else "constant",
+        "status": status if converged else "not_converged",
         "converged": converged,
         "k": k,
         "m": m,

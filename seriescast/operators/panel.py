@@ -5,7 +5,8 @@ them. Its paired rows are differenced in the order of date and then of each meas
 
 Nearly every entity has one row per table, and is differenced inside that row with no window. The
 few repeated entities are found by counting keys and are handled cell by cell, which spreads one
-that holds much of the table over all its dates. That count runs at once; the rest is lazy.
+that holds much of the table over all its dates. That count runs at once; the rest is lazy. The two
+kinds part ways only after their first shuffle, so each table is scanned once.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from seriescast.functions.dates import date_array
 from seriescast.functions.numeric import increment
 from seriescast.operators.keys import all_present, stack
+from seriescast.operators.series import pack
 from seriescast.operators.wide import WideCounts, on_shared_dates, shifted
-from seriescast.workspace import measured
+from seriescast.workspace import measured, spread
 
 Measures = Mapping[str, WideCounts]
 
@@ -30,12 +32,14 @@ _DAYS_PER_BLOCK = 32
 
 def join_measures(tables: Measures, entity: Sequence[str]) -> DataFrame:
     """One row per pair and shared date, with a column per measure and the first table's labels."""
-    return _pair(tables, entity, with_previous=False)
+    tables = on_shared_dates(tables)
+    return _cells(_paired_blocks(tables, entity), tables).drop(*map(_previous, tables))
 
 
 def daily_panel(tables: Measures, entity: Sequence[str]) -> DataFrame:
     """The joined measures with each one's increment as ``daily_<measure>``."""
-    single, repeated = _split(tables, entity)
+    tables = _marked(on_shared_dates(tables), entity)
+    single, repeated = (_cells(part, tables) for part in _fork(_paired_blocks(tables, entity)))
     same_date = Window.partitionBy(*entity, "date").orderBy(*tables)
     whole_date = same_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A date's first row follows the last row of the date before, which has its largest counts.
@@ -45,21 +49,32 @@ def daily_panel(tables: Measures, entity: Sequence[str]) -> DataFrame:
         ).otherwise(F.lag(name).over(same_date))
         for name in tables
     }
-    pairs = _pair(single, entity).unionByName(_pair(repeated, entity).withColumns(predecessors))
+    pairs = single.unionByName(repeated.withColumns(predecessors))
     daily = {f"daily_{name}": increment(F.col(name), F.col(_previous(name))) for name in tables}
     return pairs.withColumns(daily).drop(*predecessors)
 
 
 def daily_totals(tables: Measures, entity: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """The increments of ``daily_panel`` summed per ``keys`` and date, without forming its pairs."""
-    unlabelled = {name: table.select(*entity) for name, table in on_shared_dates(tables).items()}
-    single, repeated = _split(unlabelled, entity, cluster_by=keys)
-    gain, zeros = increment(F.col("counts"), F.col("previous")), dict.fromkeys(tables, F.lit(0))
-    increments = [
-        table.cells().withColumns(zeros | {name: gain}).select(*keys, "date", *tables)
-        for name, table in single.items()
-    ]
-    increments.append(_repeated_totals(repeated, entity).select(*keys, "date", *tables))
+    """The increments of ``daily_panel`` summed per ``keys`` and date, without forming its pairs.
+
+    Each task sums its blocks of dates element by element, so only those sums and the distinct
+    blocks of repeated entities are shuffled.
+    """
+    tables = _marked(_unlabelled(tables, entity), entity)
+    is_repeated, zeros = F.col("is_repeated"), dict.fromkeys(tables, F.lit(0))
+    finer = [name for name in (*entity, "counts") if name not in keys]
+    own = [F.when(is_repeated, F.col(name)).alias(name) for name in finer]
+    gain = "sum(coalesce(bigint(get(counts, {0} + 1)) - get(counts, {0}), 0))"
+    sums = F.expr(f"array(null, {', '.join(map(gain.format, range(_DAYS_PER_BLOCK)))})")
+    increments, repeats = [], {}
+    for name, table in tables.items():
+        summed = _blocks(table).groupBy(*keys, "start", is_repeated, *own).agg(sums.alias("sums"))
+        dated = F.slice("sums", 1, len(table.dates) - F.col("start") + 2)
+        summed = summed.withColumn("counts", F.coalesce("counts", dated)).drop("sums")
+        gains, repeats[name] = (_cells(part, {"counts": table}) for part in _fork(summed))
+        increments.append(gains.withColumns(zeros | {name: F.col("counts")}))
+    increments.append(_repeated_totals(repeats, entity))
+    increments = [part.select(*keys, "date", *tables) for part in increments]
     return (
         functools.reduce(DataFrame.unionByName, increments)
         .groupBy(*keys, "date")
@@ -67,18 +82,66 @@ def daily_totals(tables: Measures, entity: Sequence[str], keys: Sequence[str]) -
     )
 
 
+def daily_series(tables: Measures, entity: Sequence[str]) -> DataFrame:
+    """``daily_totals`` per entity, packed. An unrepeated one is shuffled once, as arrays."""
+    tables = _marked(_unlabelled(tables, entity), entity)
+    gains = F.zip_with("counts", shifted("counts", F.lit(None)), increment)
+    singles, repeats = [], {}
+    for name, table in tables.items():
+        single, repeated = _fork(_by_entity(table, entity))
+        singles.append(single.select(*entity, "salt", gains.alias(name)))
+        distinct = table.with_rows(repeated.drop("salt")).distinct()
+        repeats[name] = _cells(_blocks(distinct), {"counts": table})
+    points = F.arrays_zip(date_array(table.dates).alias("date"), *tables)
+    series = _joined(singles, [*entity, "salt"]).select(*entity, points.alias("points"))
+    return series.unionByName(pack(_repeated_totals(repeats, entity), entity))
+
+
 def largest_counts(table: WideCounts, entity: Sequence[str]) -> WideCounts:
     """One row per entity with non-null keys; a repeated one takes its largest count per date."""
-    parts = _split({"rows": table.select(*entity)}, entity)
-    single, repeated = (part["rows"] for part in parts)
+    marked = _marked({"rows": table.select(*entity)}, entity)["rows"]
+    single, repeated = (part.drop("salt") for part in _fork(_by_entity(marked, entity)))
     merged = (
-        repeated.distinct().cells()
+        table.with_rows(repeated.distinct())
+        .cells()
         .groupBy(*entity, "date")
         .agg(F.max("counts").alias("counts"))
         .groupBy(*entity)
         .agg(F.sort_array(F.collect_list(F.struct("date", "counts")))["counts"].alias("counts"))
     )
-    return table.with_rows(single.rows.unionByName(merged))
+    return table.with_rows(single.unionByName(merged))
+
+
+def updated_totals(
+    tables: Measures, updates: DataFrame, entity: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Increments summed per ``keys`` and date, after ``updates`` have replaced or added counts.
+
+    ``updates`` has one row per entity and date. A repeated entity starts from its largest counts.
+    Both are merged and differenced inside the entity's row.
+    """
+    tables = on_shared_dates(tables)
+    largest = [
+        largest_counts(table, entity).rows.withColumnRenamed("counts", name)
+        for name, table in tables.items()
+    ]
+    news = pack(updates.select(*entity, "date", *tables), entity).hint("merge")
+    stored = F.arrays_zip(date_array(next(iter(tables.values())).dates).alias("date"), *tables)
+    old, new = (F.map_from_arrays(days["date"], days) for days in (stored, F.col("points")))
+    both = F.map_values(F.map_zip_with(old, new, lambda _, was, now: F.coalesce(now, was)))
+    merged = _joined(largest, entity).join(news, list(entity), "full")
+    merged = merged.select(*keys, F.coalesce(F.sort_array(both), stored, "points").alias("days"))
+
+    def gains(day: Column, place: Column) -> Column:
+        before = F.get("days", place - 1)
+        values = [increment(day[name], before[name]).alias(name) for name in tables]
+        return F.struct(day["date"].alias("date"), *values)
+
+    return (
+        merged.select(*keys, F.inline(F.transform("days", gains)))
+        .groupBy(*keys, "date")
+        .agg(*[F.sum(name).alias(name) for name in tables])
+    )
 
 
 def row_counts(tables: Mapping[str, DataFrame], entity: Sequence[str], *more: Column) -> DataFrame:
@@ -112,74 +175,93 @@ def _previous(measure: str) -> str:
     return f"previous_{measure}"
 
 
-def _split(
-    tables: Measures, entity: Sequence[str], cluster_by: Sequence[str] = ()
-) -> tuple[Measures, Measures]:
-    """The rows of entities that pair up exactly once, and of those that pair up more often.
+def _unlabelled(tables: Measures, entity: Sequence[str]) -> Measures:
+    return {name: table.select(*entity) for name, table in on_shared_dates(tables).items()}
 
-    Counting reads only the key columns. The counts are then scanned once, into evenly sized
-    partitions that keep the rows of a ``cluster_by`` group together as far as their size allows.
+
+def _marked(tables: Measures, entity: Sequence[str]) -> Measures:
+    """Add ``is_repeated``: whether a row's entity pairs up more than once, or null if never.
+
+    Counting the pairs reads only the key columns.
     """
     keyed = {name: table.rows.where(all_present(entity)) for name, table in tables.items()}
     counts = row_counts({name: rows.select(*entity) for name, rows in keyed.items()}, entity)
     n_pairs = math.prod(F.least(F.col(f"n_{name}"), F.lit(2)) for name in tables)
-    irregular = measured(
-        counts.where(n_pairs != 1).select(*entity, (n_pairs > 1).alias("is_repeated"))
-    )
-    single, repeated, is_repeated = {}, {}, F.col("is_repeated")
+    irregular = measured(counts.where(n_pairs != 1).select(*entity, n_pairs.alias("n_pairs")))
+    mark = F.when(F.col("n_pairs").isNull(), False).when(F.col("n_pairs") > 1, True)
+    marked = {}
     for name, rows in keyed.items():
-        marked = rows.join(irregular, list(entity), "left").hint("rebalance", *cluster_by)
-        # A filter would move below the shuffle and give each part a scan of its own.
-        for part, condition in ((single, is_repeated.isNull()), (repeated, is_repeated)):
-            kept = F.inline(F.when(condition, F.array(F.struct(*rows.columns))))
-            part[name] = tables[name].with_rows(marked.select(kept))
-    return single, repeated
+        counted = rows.join(irregular, list(entity), "left").withColumn("is_repeated", mark)
+        marked[name] = tables[name].with_rows(counted.drop("n_pairs"))
+    return marked
+
+
+def _fork(rows: DataFrame) -> list[DataFrame]:
+    """The rows of entities that pair up exactly once, and of those that pair up more often."""
+    # A filter would move below the shuffle and give each part a scan of its own.
+    kept = [F.when(F.col("is_repeated") == wanted, F.array(F.lit(0))) for wanted in (False, True)]
+    return [rows.withColumn("kept", F.explode(one)).drop("kept", "is_repeated") for one in kept]
+
+
+def _by_entity(table: WideCounts, entity: Sequence[str]) -> DataFrame:
+    """Spread marked rows by entity, and those of a repeated one also by the task that read them."""
+    salt = F.when(F.col("is_repeated"), F.spark_partition_id()).otherwise(0)
+    paired = table.rows.where(F.col("is_repeated").isNotNull())
+    return spread(paired.withColumn("salt", salt), *entity, "salt")
+
+
+def _blocks(table: WideCounts) -> DataFrame:
+    """One row per row and block of dates from ``start``; its ``counts`` begin a date earlier."""
+    starts = F.sequence(F.lit(1), F.lit(max(len(table.dates), 1)), F.lit(_DAYS_PER_BLOCK))
+    return (
+        table.rows.withColumn("counts", F.array_prepend("counts", F.lit(None)))
+        .withColumn("start", F.explode(starts))
+        .withColumn("counts", F.slice("counts", F.col("start"), _DAYS_PER_BLOCK + 1))
+    )
 
 
-def _pair(tables: Measures, entity: Sequence[str], with_previous: bool = True) -> DataFrame:
-    """Paired cells, each measure with the count that its own row has on the date before.
+def _paired_blocks(tables: Measures, entity: Sequence[str]) -> DataFrame:
+    """Blocks side by side, with the first table's labels.
 
-    Rows are joined in blocks of consecutive dates. That shuffles little more than whole rows
-    would, yet shares the pairs of a much repeated entity among many tasks.
+    That shuffles little more than whole rows would, yet shares the pairs of a much repeated entity
+    among many tasks.
     """
-    tables = on_shared_dates(tables)
-    labelled = next(iter(tables))
-    ids, dates, start = tables[labelled].ids, tables[labelled].dates, F.col("start")
-    starts = F.sequence(F.lit(1), F.lit(max(len(dates), 1)), F.lit(_DAYS_PER_BLOCK))
-    blocks = [
-        table.rows.withColumn("start", F.explode(starts)).select(
-            *(ids if name == labelled else entity),
-            start,
-            F.slice("counts", start, _DAYS_PER_BLOCK).alias(name),
-            F.get("counts", start - 2).alias(_previous(name)),
-        )
-        for name, table in tables.items()
-    ]
+    _, *others = tables
+    tables = {**tables, **{name: tables[name].select(*entity) for name in others}}
+    sides = [_blocks(table).withColumnRenamed("counts", name) for name, table in tables.items()]
+    return _joined(sides, [*entity, "start"])
+
+
+def _joined(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     # Spark's estimates ignore the size of arrays, so neither side may be broadcast.
-    joined = functools.reduce(lambda a, b: a.join(b.hint("merge"), [*entity, "start"]), blocks)
-    arrays = {"date": F.slice(date_array(dates), start, _DAYS_PER_BLOCK)}
-    arrays |= {name: F.col(name) for name in tables}
-    if with_previous:
-        arrays |= {_previous(name): shifted(name, F.col(_previous(name))) for name in tables}
-    return joined.select(*ids, F.inline(F.arrays_zip(*arrays.values())).alias(*arrays))
+    return functools.reduce(lambda left, right: left.join(right.hint("merge"), list(keys)), sides)
+
+
+def _cells(blocks: DataFrame, tables: Measures) -> DataFrame:
+    """One row per block and date, with each table's count on that date and on the one before."""
+    dates = date_array(next(iter(tables.values())).dates)
+    arrays = {"date": F.slice(dates, F.col("start"), _DAYS_PER_BLOCK)}
+    arrays |= {name: F.slice(name, 2, _DAYS_PER_BLOCK) for name in tables}
+    arrays |= {_previous(name): F.slice(name, 1, F.size(name) - 1) for name in tables}
+    cell = F.inline(F.arrays_zip(*arrays.values())).alias(*arrays)
+    return blocks.select(*blocks.drop("start", *tables).columns, cell)
 
 
-def _repeated_totals(tables: Measures, entity: Sequence[str]) -> DataFrame:
+def _repeated_totals(cells: Mapping[str, DataFrame], entity: Sequence[str]) -> DataFrame:
     """Per entity and date, what the increments of all its paired rows add up to.
 
     Sorted pairs climb through a measure's distinct counts once for each combination of the measures
     before it. Without a null the differences telescope, from the previous date's largest count to
     this date's. A null sorts first and cuts the chain, so then each climb counts on its own.
     """
-    cells = {name: table.distinct().cells() for name, table in tables.items()}
     levels = (
         stack(cells, "measure")
         .repartition(*entity, "date")
         .groupBy(*entity, "date", "measure", "counts")
-        .agg(F.max("previous").alias("previous"))
+        .agg(F.max(_previous("counts")).alias("previous"))
     )
     totals, climbs = [], F.lit(1)
-    for name in tables:
+    for name in cells:
         is_own = F.col("measure") == name
         count, previous = F.when(is_own, F.col("counts")), F.when(is_own, F.col("previous"))
         climb = increment(F.max(count), F.min(count))

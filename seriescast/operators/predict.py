@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from seriescast.functions.dates import count_through
 from seriescast.functions.features import scaled_time
 from seriescast.operators.models import ModelSpec, regressor_model, spec_of
+from seriescast.operators.series import column
 
 BAND_WIDTH = 0.8
 # An observation must miss its band by more than rounding to count as outside it.
@@ -35,7 +36,7 @@ def predict_components(days: DataFrame) -> DataFrame:
     components = {"trend": _trend("model", spec), **effects}
     return (
         days.withColumns({name: F.expr(sql) for name, sql in components.items()})
-        .withColumn("effect", sum(map(F.col, effects), F.lit(0.0)))
+        .withColumn("effect", sum(map(column, effects), F.lit(0.0)))
         .withColumn("yhat", F.expr(_combine(spec, "trend", "effect")))
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import textwrap
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ from seriescast.operators.kernels import Points
 WIDTH, HEIGHT = 900, 540
 LEFT, RIGHT, TOP, BOTTOM = 110, 850, 70, 480
 
+_TITLE_LETTERS, _LINE_HEIGHT = 100, 20
 _PAPER, _GRID, _BAND, _RULE, _INK, _LINE = range(6)
 _PALETTE = bytes.fromhex("ffffff e3e3e3 c6ddf0 d55e00 222222 0072b2")
 
@@ -38,7 +40,7 @@ def paint(marks: Points, labels: dict) -> dict:
     canvas[TOP:BOTTOM, x[marks["rule"] == 1].astype(int)] = _RULE
     for down, right in ((0, 0), (0, 1), (1, 0), (1, 1)):
         canvas[marks["dot"][has_dot].astype(int) + down, x[has_dot].astype(int) + right] = _INK
-    return {"png": _encode(canvas, labels["title"])}
+    return {"png": _encode(_with_title(canvas, labels["title"].upper()), labels["title"])}
 
 
 def _fill(canvas: np.ndarray, x: np.ndarray, upper: np.ndarray, lower: np.ndarray, colour: int):
@@ -62,8 +64,15 @@ def _paint_axes(canvas: np.ndarray, labels: dict) -> None:
         _write(canvas, text, LEFT - 8, y - 5, anchor=1)
     _write(canvas, labels["x_label"], (LEFT + RIGHT) // 2, BOTTOM + 35, anchor=0.5)
     _write(canvas, labels["y_label"], LEFT - 8, TOP - 28, anchor=1)
-    for y, text in zip((14, 34), labels["title"].rsplit("\n", 1)):
-        _write(canvas, text, (LEFT + RIGHT) // 2, y, anchor=0.5)
+
+
+def _with_title(canvas: np.ndarray, title: str) -> np.ndarray:
+    """Write the wrapped title above the chart. Each line beyond two makes the picture taller."""
+    lines = [line for part in title.split("\n") for line in textwrap.wrap(part, _TITLE_LETTERS)]
+    canvas = np.pad(canvas, ((_LINE_HEIGHT * max(len(lines) - 2, 0), 0), (0, 0)))
+    for number, line in enumerate(lines):
+        _write(canvas, line, (LEFT + RIGHT) // 2, 14 + _LINE_HEIGHT * number, anchor=0.5)
+    return canvas
 
 
 def _write(canvas: np.ndarray, text: str, x: int, y: int, anchor: float) -> None:
@@ -78,7 +87,7 @@ def _write(canvas: np.ndarray, text: str, x: int, y: int, anchor: float) -> None
 def _encode(canvas: np.ndarray, title: str) -> bytes:
     """An 8-bit palette PNG. Its metadata holds the exact title, which the font may not spell."""
     chunks = [
-        b"IHDR" + struct.pack(">IIBBBBB", WIDTH, HEIGHT, 8, 3, 0, 0, 0),
+        b"IHDR" + struct.pack(">IIBBBBB", WIDTH, len(canvas), 8, 3, 0, 0, 0),
         b"PLTE" + _PALETTE,
         b"iTXtTitle\0\0\0\0\0" + title.encode(),
         b"IDAT" + zlib.compress(np.pad(canvas, ((0, 0), (1, 0))).tobytes()),

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriescast.functions.dates import following_days
 from seriescast.functions.features import regressor_scaling
 from seriescast.operators.keys import every_salt, salt
 from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit_many, regressor_model
@@ -81,32 +82,37 @@ def plan_gaps(
 ) -> DataFrame:
     """The future days on which a series lacks a regressor value, under any scenario in ``plans``.
 
-    Every series needs every scenario. They meet in an equi-join on horizon and salt, which spreads
-    evenly and does not need either side to be small.
+    Every series needs every scenario. They meet in an equi-join on a salt, which does not need
+    either side to be small. A pair stays one row until its plan is known to fall short.
     """
-    key = [*roles.keys, "scenario", "date"]
+    key = [*roles.keys, "scenario"]
     n_null = sum(F.col(name).isNull().cast("int") for name in roles.regressors)
-    planned = _planned_days(plans, roles).select(*key, n_null.alias("n_null"))
-    scenario_days = (
-        plans.select("scenario")
-        .distinct()
-        .withColumn("horizon", _horizons(periods))
-        .withColumn("salt", every_salt())
-    )
+    planned = pack(_planned_days(plans, roles).select(*key, "date", n_null.alias("n_null")), key)
+    scenarios = measured(plans.select("scenario").distinct().withColumn("salt", every_salt()))
     needed = (
-        _days_ahead(rows, roles.keys, periods)
+        rows.groupBy(*roles.keys)
+        .agg(F.max("date").alias("last"))
         .withColumn("salt", salt(roles.keys))
-        .join(measured(scenario_days), ["horizon", "salt"])
+        .join(scenarios, "salt")
     )
-    return (
-        needed.join(planned, key, "left")
-        .select(
-            *key,
-            F.when(F.col("n_null").isNull(), "no_row").otherwise("no_value").alias("reason"),
-            F.coalesce("n_null", F.lit(len(roles.regressors))).alias("n_missing"),
-        )
-        .where(F.col("n_missing") > 0)
+
+    def gap(date: Column, reason: str, n_missing: Column) -> Column:
+        return F.struct(date.alias("date"), F.lit(reason).alias("reason"), n_missing.alias("n"))
+
+    ahead = following_days(F.col("last"), periods)
+    absent = F.coalesce(F.array_except(ahead, F.col("points.date")), ahead)
+    lacking = F.filter(
+        "points",
+        lambda day: (day["n_null"] > 0) & F.datediff(day["date"], "last").between(1, periods),
     )
+    gaps = F.concat(
+        F.transform(absent, lambda date: gap(date, "no_row", F.lit(len(roles.regressors)))),
+        F.coalesce(
+            F.transform(lacking, lambda day: gap(day["date"], "no_value", day["n_null"])), F.array()
+        ),
+    )
+    pairs = needed.join(planned.hint("merge"), key, "left")
+    return pairs.select(*key, F.inline(gaps).alias("date", "reason", "n_missing"))
 
 
 def match_plans(
@@ -121,8 +127,9 @@ def match_plans(
         observed_points(scenarios, roles.regressors),
         lambda point: F.datediff(point["date"], "model.last_date").between(1, periods),
     )
+    # Spark's estimates ignore the size of arrays, so neither side may be broadcast.
     return (
-        scenarios.join(models, list(roles.keys))
+        scenarios.join(models.hint("merge"), list(roles.keys))
         .withColumn("points", usable)
         .withColumn("n_missing", periods - F.size("points"))
     )
@@ -139,14 +146,6 @@ def _planned_days(plans: DataFrame, roles: Roles) -> DataFrame:
     return distinct_days(plans, keys, roles.regressors)
 
 
-def _horizons(periods: int) -> Column:
-    return F.explode(F.slice(F.sequence(F.lit(0), F.lit(periods)), 2, periods))
-
-
 def _days_ahead(rows: DataFrame, keys: Sequence[str], periods: int) -> DataFrame:
-    return (
-        rows.groupBy(*keys)
-        .agg(F.max("date").alias("date"))
-        .withColumn("horizon", _horizons(periods))
-        .withColumn("date", F.date_add("date", F.col("horizon")))
-    )
+    last = rows.groupBy(*keys).agg(F.max("date").alias("date"))
+    return last.withColumn("date", F.explode(following_days(F.col("date"), periods)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from seriescast.functions.numeric import increment
 from seriescast.operators.keys import all_present
 from seriescast.sources.stored import StoredTable
-from seriescast.workspace import materialize, measured
+from seriescast.workspace import temporary
 
 # The report that is highest in these columns wins.
 PRECEDENCE = ("received_at", "report_id")
@@ -67,22 +67,27 @@ def merge_reports(table: StoredTable, reports: DataFrame, entity: Sequence[str])
 
     A stored row without a report, such as one loaded from a wide table, loses to any report.
     """
-    news = materialize(latest_reports(reports, entity))
-    table.merge(news, lambda old, new: latest_reports(old.unionByName(new), entity))
+    table.upsert(latest_reports(reports, entity), [*entity, "date"], PRECEDENCE)
 
 
 def merge_increments(
     table: StoredTable, reports: DataFrame, entity: Sequence[str], measures: Sequence[str]
-) -> set[int]:
+) -> DataFrame:
     """``merge_reports`` for a table of increments whose partitions rise with the date.
 
-    A report changes the increments of its own date and of the entity's next one. Returns their
-    partitions, even if the rows come out the same, so that a repeated merge gives the same answer.
+    A report changes the increments of its own date and of the entity's next one. Returns those
+    rows, even if they come out the same, so that a repeated merge gives the same answer.
     """
-    news = materialize(latest_reports(reports, entity))
+    with temporary(latest_reports(reports, entity)) as news:
+        table.create(with_increments(news, entity, measures).schema)
+        stored = _surrounding_rows(table, news, list(entity))
+        return table.upsert(_affected_rows(stored, news, entity, measures), [*entity, "date"])
+
+
+def _affected_rows(
+    stored: DataFrame, news: DataFrame, entity: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
     values = ["date", *PRECEDENCE, *news.drop(*entity, "date", *PRECEDENCE).columns]
-    table.create(with_increments(news, entity, measures).schema)
-    stored = _surrounding_rows(table, news, list(entity))
     # Of the rows before an entity's earliest report only the last matters. They share a null slot,
     # so the aggregation drops the others ahead of the shuffle.
     slot = F.when(F.col("date") >= F.col("since"), F.col("date"))
@@ -94,13 +99,12 @@ def merge_increments(
         .select(*entity, "winner.*", "is_new")
     )
     follows_new = F.lag("is_new").over(Window.partitionBy(*entity).orderBy("date"))
-    affected = (
+    return (
         with_increments(winners, entity, measures)
         .withColumn("is_new", F.col("is_new") | follows_new)
         .where("is_new")
         .drop("is_new")
     )
-    return table.upsert(materialize(affected), [*entity, "date"])
 
 
 def _surrounding_rows(table: StoredTable, news: DataFrame, entity: list[str]) -> DataFrame:
@@ -111,14 +115,14 @@ def _surrounding_rows(table: StoredTable, news: DataFrame, entity: list[str]) ->
     earliest = news.groupBy(*entity).agg(F.min("date").alias("since"))
     stored, first_touched = table.partitions(), min(table.partitions_of(news), default=math.inf)
     old = sorted(partition for partition in stored if partition < first_touched)[:-1]
-    recent = table.read(stored.difference(old)).join(earliest, entity)
+    recent = table.read(stored.difference(old), earliest.select(entity)).join(earliest, entity)
     if not old:
         return recent
     preceding = recent.where(F.col("date") < F.col("since"))
-    after_gap = measured(earliest.join(preceding, entity, "left_anti"))
+    after_gap = earliest.join(preceding, entity, "left_anti")
     if after_gap.isEmpty():
         return recent
-    return recent.unionByName(table.read(old).join(after_gap, entity))
+    return recent.unionByName(table.read(old, after_gap.select(entity)).join(after_gap, entity))
 
 
 def sum_increments(daily: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -13,10 +13,18 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FractionalType, NumericType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    FractionalType,
+    NumericType,
+    StructField,
+    StructType,
+)
 
 from seriescast.functions.dates import following_days
 from seriescast.functions.numeric import finite, relative_change
+from seriescast.operators.keys import all_of
 from seriescast.workspace import spread
 
 FORECAST_DAYS = 90
@@ -37,10 +45,6 @@ class Roles:
     target: str
     regressors: tuple[str, ...] = ()
 
-    def __post_init__(self):
-        if taken := _RESULT_COLUMNS.intersection(self.measures):
-            raise ValueError(f"Rename these measures, which name results too: {sorted(taken)}")
-
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], target: str) -> Roles:
         """Roles in which every other numeric or boolean column of ``rows`` is a regressor."""
@@ -61,6 +65,30 @@ class Roles:
         return Roles(self.keys, measure)
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def number_measures(series: DataFrame, roles: Roles) -> tuple[DataFrame, Roles]:
+    """The same packed series and roles, with names for the measures that nothing else uses."""
+    numbered = {name: f"measure_{place}" for place, name in enumerate(roles.measures)}
+    points = series.schema["points"].dataType
+    fields = [
+        StructField(numbered.get(field.name, field.name), field.dataType, field.nullable)
+        for field in points.elementType
+    ]
+    renamed = F.col("points").cast(ArrayType(StructType(fields), points.containsNull))
+    target, *regressors = numbered.values()
+    return series.withColumn("points", renamed), Roles(roles.keys, target, tuple(regressors))
+
+
+def refuse_result_names(roles: Roles) -> None:
+    """Fail if a measure could not stand beside the results in a table of days."""
+    if taken := sorted(name for name in roles.measures if name.lower() in _RESULT_COLUMNS):
+        raise ValueError(f"Results are named {taken} too; rename them or use number_measures")
+
+
 def require_columns(rows: DataFrame, names: Sequence[str], what: str) -> None:
     """Fail before any work is done if ``rows`` lacks one of the columns."""
     missing = [name for name in names if name not in rows.columns]
@@ -80,7 +108,7 @@ def distinct_days(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]
 
 
 def _measure(field: StructField) -> Column:
-    value = F.col(field.name)
+    value = column(field.name)
     if isinstance(field.dataType, FractionalType):
         return finite(value.cast("double"))
     return value.cast("int") if isinstance(field.dataType, BooleanType) else value
@@ -88,10 +116,10 @@ def _measure(field: StructField) -> Column:
 
 def observed_days(rows: DataFrame, roles: Roles) -> DataFrame:
     """The distinct days on which the target and every regressor have a finite value."""
-    measures = list(roles.measures)
-    days = distinct_days(rows, roles.keys, measures).dropna(subset=measures)
+    days = distinct_days(rows, roles.keys, roles.measures)
+    days = days.where(all_of(column(name).isNotNull() for name in roles.measures))
     # No null is left to fill; this records that in the schema, which spares later null checks.
-    return days.fillna(0, measures)
+    return days.withColumns({name: F.coalesce(column(name), F.lit(0)) for name in roles.measures})
 
 
 def pack(days: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,7 +128,7 @@ def pack(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     Copies collapse before the first shuffle, which goes by series and block of dates, so a series
     with very many copies is merged by several tasks.
     """
-    point = F.struct("date", *[name for name in days.columns if name not in (*keys, "date")])
+    point = F.struct("date", *map(column, days.drop(*keys, "date").columns))
     block = F.expr(f"unix_date(date) div {_DAYS_PER_BLOCK}")
     blocks = days.groupBy(*keys, block).agg(F.collect_set(point).alias("points"))
     points = F.sort_array(F.flatten(F.collect_list("points")))

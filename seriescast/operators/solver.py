@@ -24,6 +24,10 @@ _CURVATURE_SHARES = (1.0, 0.8)
 _STEP_SIZES = 0.5 ** np.arange(20)
 
 
+class NotConverged(ArithmeticError):
+    """An iteration ran out of steps."""
+
+
 class Solution(NamedTuple):
     """Coefficients, those of the trend first, with the fit that they give."""
 
@@ -66,7 +70,7 @@ def solve_lasso(
             reach = x[crossing] / (x[crossing] - goal[crossing])
             first = crossing[reach.argmin()]
             if x[first] == 0:
-                break
+                return x
             x += reach.min() * (goal - x)
             x[first] = sign[first] = 0
             continue
@@ -76,9 +80,9 @@ def solve_lasso(
         excess[active] = 0
         entering = excess.argmax()
         if excess[entering] <= _TOLERANCE * penalty[entering]:
-            break
+            return x
         sign[entering] = np.sign(pull[entering])
-    return x
+    raise NotConverged(f"The lasso did not reach its minimum in {_MAX_STEPS} steps")
 
 
 class Posterior:
@@ -108,7 +112,10 @@ class Posterior:
             return current, True
         gain = np.inf
         for _ in range(_MAX_STEPS):
-            better = self._descend(current, self._newton_goal(current, gain < _NEAR_MODE))
+            try:
+                better = self._descend(current, self._newton_goal(current, gain < _NEAR_MODE))
+            except NotConverged:
+                break
             has_new_bend = better.coefficients[current.coefficients == 0].any()
             gain, current = current.cost - better.cost, better
             if gain < _TOLERANCE and not has_new_bend:

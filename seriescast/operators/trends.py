@@ -14,7 +14,7 @@ from seriescast.functions.numeric import relative_change, snap_to_zero
 from seriescast.operators.kernels import Points, per_series_udf, time_axis
 from seriescast.operators.models import DEFAULT_SPEC, MATERIAL_BEND, ModelSpec, describe
 from seriescast.operators.series import FORECAST_DAYS, MIN_DATES_TO_FIT, Roles
-from seriescast.operators.solver import solve_lasso, trend_design
+from seriescast.operators.solver import NotConverged, solve_lasso, trend_design
 from seriescast.workspace import materialize
 
 _SPARSE_FIT = "objective double, rss double, total_bend double, n_bends int, last_trend double"
@@ -106,7 +106,8 @@ def sparse_trend(
 ) -> DataFrame:
     """Fit only the bending trend of each history, at a fixed ``noise`` on the scaled target.
 
-    The problem is a lasso, so its minimum ``objective`` is unique and is found exactly.
+    The problem is a lasso, so its minimum ``objective`` is unique and is found exactly. If the
+    solver runs out of steps, that series' results are null instead of a value that is no minimum.
     """
     routine = functools.partial(_solve_trend, roles.target, noise, spec.changepoint_prior_scale)
     return (
@@ -120,7 +121,10 @@ def _solve_trend(target: str, noise: float, bend_scale: float, points: Points, s
     y = points[target] / shape["y_scale"]
     design = trend_design(*time_axis(points["date"], shape["changepoints"]))
     penalty = np.repeat([0, noise**2 / bend_scale], [2, len(design) - 2])
-    coefficients = solve_lasso(design @ design.T, design @ y, penalty, np.zeros(len(design)))
+    try:
+        coefficients = solve_lasso(design @ design.T, design @ y, penalty, np.zeros(len(design)))
+    except NotConverged:
+        return {}
     trend, bends = coefficients @ design, np.abs(coefficients[2:])
     rss = np.sum((y - trend) ** 2)
     objective = rss / (2 * noise**2) + bends.sum() / bend_scale

@@ -21,7 +21,7 @@ from seriescast.operators.backtest import (
 from seriescast.operators.keys import attach
 from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit
 from seriescast.operators.predict import predict
-from seriescast.operators.series import Roles, last_date
+from seriescast.operators.series import Roles, last_date, number_measures
 from seriescast.workspace import materialize, spread
 
 
@@ -55,8 +55,11 @@ def forward_selection(
 
     The last ``schedule.horizon`` days test and at least ``schedule.initial`` dates must train. Each
     step is one job that fits every remaining candidate of every series that is still improving.
-    Returns ``n_train``, ``n_test``, the array ``chosen``, ``start_rmse`` and ``final_rmse``.
+    Returns ``n_train``, ``n_test``, the array ``chosen``, ``start_rmse`` and ``final_rmse``. The
+    measures may have any names.
     """
+    given_names = roles.measures
+    series, roles = number_measures(series, roles)
     cutoff = F.date_sub(last_date(), schedule.horizon)
     holdout = split_at_cutoff(series.withColumn("cutoff", cutoff), schedule.horizon)
     split = materialize(holdout.where(F.col("n_train") >= schedule.initial))
@@ -70,9 +73,11 @@ def forward_selection(
     }
     steps = [_best_trials(trials, roles, spec)]
     while len(steps) <= len(roles.regressors) and not steps[-1].isEmpty():
-        improving = attach(split, steps[-1], roles.keys, "inner")
+        # Spark's estimates ignore the size of arrays, so packed rows must not be broadcast.
+        improving = attach(split, steps[-1].hint("merge"), roles.keys, "inner")
         trials = improving.select("*", remaining.alias("rank", "candidate")).withColumns(next_trial)
         steps.append(_best_trials(spread(trials, *roles.keys, "rank"), roles, spec))
+    names = F.map_from_arrays(F.lit(list(roles.measures)), F.lit(list(given_names)))
     outcome = (
         functools.reduce(DataFrame.unionByName, steps)
         .groupBy(*roles.keys)
@@ -81,6 +86,7 @@ def forward_selection(
             F.max("rmse").alias("start_rmse"),
             F.min("rmse").alias("final_rmse"),
         )
+        .withColumn("chosen", F.transform("chosen", lambda name: names[name]))
     )
     return attach(split.select(*roles.keys, "n_train", "n_test"), outcome, roles.keys)
 

@@ -33,10 +33,12 @@ from seriescast.plans.tables import (
     table,
 )
 from seriescast.sources.stored import StoredTable, by_hash
-from seriescast.workspace import materialize, new_folder, store
+from seriescast.workspace import materialize, new_folder, store, task_count
 
 BAND = ("yhat", "yhat_lower", "yhat_upper")
-SUMMARY_BUCKETS = 8
+DISTRICT_BUCKETS = 16
+# A stop costs each task at most the fits of this many series, about a minute of work.
+SERIES_PER_TASK = 2000
 
 logger = logging.getLogger(__name__)
 
@@ -123,7 +125,7 @@ def district_forecast_report(
     series = district_series(spark, data_dir, measures)
     observed = series.withColumn("points", observed_points(series, measures))
     summaries = outlook(observed, DEATHS_FROM_CASES)
-    is_ok = F.col("forecast_mean").isNotNull()
+    is_ok = F.col("forecast_mean").isNotNull() & F.col("converged")
     problem = F.when(F.col("n_obs") < MIN_DATES_TO_FIT, "too_short").otherwise("failed")
     report = summaries.select(
         *DISTRICT,
@@ -184,13 +186,15 @@ def custom_model_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_changed_forecasts(
-    spark: SparkSession, data_dir: str, output: str | None = None, new_days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    new_days: int = 28,
+    buckets: int = DISTRICT_BUCKETS,
 ) -> DataFrame:
     """Store the forecasts as of ``new_days`` ago, then refit only the districts that changed."""
     rows = table(spark, data_dir, "district_days")
-    stored = StoredTable(
-        spark, output or new_folder(spark, "outlook"), by_hash(DISTRICT, SUMMARY_BUCKETS)
-    )
+    stored = StoredTable(spark, output or new_folder(spark, "outlook"), by_hash(DISTRICT, buckets))
 
     def refresh(days: DataFrame) -> DataFrame:
         series = histories(days, DEATHS_FROM_CASES)
@@ -201,9 +205,16 @@ def refresh_changed_forecasts(
 
 
 def resume_forecast_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, parts: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None, parts: int | None = None
 ) -> DataFrame:
-    """Forecast the districts in ``parts``, stop after the first, and resume from what is stored."""
+    """Forecast the districts in ``parts``, stop after the first, and resume from what is stored.
+
+    By default there are at least three parts, and more as the districts outgrow the cluster.
+    """
+    if parts is None:
+        count = F.approx_count_distinct(*DISTRICT)
+        n_districts = table(spark, data_dir, "district_days").agg(count).first()[0]
+        parts = 3 + n_districts // (SERIES_PER_TASK * task_count(spark))
     stored = StoredTable(spark, output or new_folder(spark, "forecasts"), by_hash(DISTRICT, parts))
     series = district_histories(spark, data_dir, DEATHS_FROM_CASES)
     incremental.forecast_in_parts(stored, series, DEATHS_FROM_CASES, max_parts=1)

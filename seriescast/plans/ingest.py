@@ -22,7 +22,7 @@ from seriescast.plans.tables import (
 )
 from seriescast.sources import exports
 from seriescast.sources.files import read_text_files, write_files
-from seriescast.workspace import materialize, new_folder, store
+from seriescast.workspace import new_folder, store
 
 
 def scan_wide_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,7 @@ def compare_files_with_warehouse(spark: SparkSession, data_dir: str) -> DataFram
     """List the counts that the warehouse has revised since the exports were made."""
     current, compared = warehouse(data_dir).load(spark), {}
     for measure, lines in export_lines(spark, data_dir).items():
-        parsed = exports.parse_counts(lines, COUNTY)
-        exported = parsed.with_rows(materialize(parsed.rows))
+        exported = exports.parse_counts(lines, COUNTY)
         sides = {"file_count": exported, "warehouse_count": current[measure]}
         compared[measure] = join_measures(
             {name: largest_counts(side, COUNTY) for name, side in sides.items()}, COUNTY

@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from seriescast.filesystem import FileSystem
 from seriescast.operators import charts, figures
 from seriescast.operators.backtest import DEFAULT_SCHEDULE, Schedule, backtest, horizon_scores
-from seriescast.operators.forecast import OUTLOOK, in_forecast_order, overall_summary, summarize
-from seriescast.operators.keys import attach, below
+from seriescast.operators.forecast import (
+    MEANS,
+    OUTLOOK,
+    in_forecast_order,
+    overall_summary,
+    summarize,
+)
+from seriescast.operators.keys import attach, below, with_keys
 from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit_chain, slope_changes
-from seriescast.operators.panel import daily_totals
-from seriescast.operators.series import FORECAST_DAYS, pack
+from seriescast.operators.panel import daily_totals, updated_totals
+from seriescast.operators.reports import latest_reports
+from seriescast.operators.series import FORECAST_DAYS, MIN_DATES_TO_FIT, pack
 from seriescast.plans.tables import COUNTY, STATE, STATE_DEATHS
 from seriescast.sources.exports import ExportSource
 from seriescast.sources.files import write_files, zip_files
@@ -33,8 +40,9 @@ class StateForecast:
     """The results of forecasting each state's deaths from its cases.
 
     ``state_bound`` keeps the states that sort strictly before it and ``state`` keeps a single one.
-    Both filter the source, so nothing is fitted for other states. A result that others build on is
-    computed when first asked for and then stored, so no model is ever fitted twice.
+    Both filter the source, so nothing is fitted for other states. The latest of any ``reports``
+    replace or add to the source's counts. A result that others build on is computed when first
+    asked for and then stored, so no model is ever fitted twice.
     """
 
     spark: SparkSession
@@ -44,6 +52,8 @@ class StateForecast:
     spec: ModelSpec = DEFAULT_SPEC
     schedule: Schedule = DEFAULT_SCHEDULE
     periods: int = FORECAST_DAYS
+    reports: DataFrame | None = None
+    y_label: str = STATE_DEATHS.target
 
     @cached_property
     def series(self) -> DataFrame:
@@ -51,7 +61,12 @@ class StateForecast:
         keep = below("state", self.state_bound)
         if self.state is not None:
             keep &= F.col("state") == self.state
-        days = daily_totals(self.source.load(self.spark, keep), COUNTY, STATE)
+        tables = self.source.load(self.spark, keep)
+        if self.reports is None:
+            days = daily_totals(tables, COUNTY, STATE)
+        else:
+            latest = latest_reports(self.reports.where(keep), COUNTY)
+            days = updated_totals(tables, latest, COUNTY, STATE)
         return materialize(pack(days, STATE))
 
     @cached_property
@@ -76,13 +91,14 @@ class StateForecast:
         return overall_summary(self.summaries, STATE_DEATHS, "states")
 
     def log_overall(self) -> None:
-        logger.info("%s", self.overall().first()["sentence"])
+        _log_overall(self.summaries)
 
     def rmse_by_horizon(self) -> DataFrame:
         return horizon_scores(self.backtest_points, STATE_DEATHS)
 
     def forecast_chart(self) -> DataFrame:
-        return charts.forecast_chart(self.fitted, self.summaries, STATE_DEATHS, self.periods)
+        chart = charts.forecast_chart(self.fitted, self.summaries, STATE_DEATHS, self.periods)
+        return chart.withColumn("y_label", F.lit(self.y_label))
 
     def error_chart(self) -> DataFrame:
         return charts.error_chart(self.backtest_points, STATE_DEATHS)
@@ -107,25 +123,58 @@ def run_forecast(
     state_bound: str | None = None,
     compression: str | None = None,
     draw: bool = False,
+    changepoints: bool = False,
     **settings,
 ) -> DataFrame:
     """Forecast and backtest the states, export the results, and return the ordered summary rows.
 
     The new or empty folder ``output`` receives the Parquet tables ``forecast_chart``,
-    ``error_chart`` and ``rmse_by_horizon``, and last the JSON lines of ``summary``. With ``draw``
-    it also gets the charts as images in ``figures``, and zipped in ``archives``. ``settings`` are
-    further fields of ``StateForecast``.
+    ``error_chart`` and ``rmse_by_horizon``, and the JSON lines of ``sentences`` and last of
+    ``summary``. With ``draw`` it also gets the charts as images in ``figures``, and zipped in
+    ``archives``. ``settings`` are further fields of ``StateForecast``.
     """
-    if FileSystem(spark, output).names(output):
-        raise FileExistsError(f"The output folder {output} is not empty")
+    _require_empty(spark, output)
     run = StateForecast(spark, source, state_bound, **settings)
     run.forecast_chart().write.parquet(f"{output}/forecast_chart")
     run.error_chart().write.parquet(f"{output}/error_chart")
     run.rmse_by_horizon().write.parquet(f"{output}/rmse_by_horizon")
     if draw:
-        images = materialize(figures.decode_figures(run.illustrated(), "state", FIGURE_KINDS))
+        images = figures.decode_figures(run.illustrated(changepoints), "state", FIGURE_KINDS)
+        images = materialize(images)
         write_files(images, f"{output}/figures")
-        write_files(zip_files(images), f"{output}/archives")
+        write_files(zip_files(images, "state"), f"{output}/archives")
+    run.summaries.select(*STATE, "sentence").write.json(f"{output}/sentences")
     run.outlook().write.json(f"{output}/summary", compression=compression, ignoreNullFields=False)
     run.log_overall()
     return run.outlook()
+
+
+def publish(run: StateForecast, output: str, changepoints: bool = False) -> DataFrame:
+    """Write what readers get to see of each state with a forecast, and return its summary row.
+
+    The new or empty folder ``output`` receives the PNG files in ``figures``, the Parquet table
+    ``rmse_by_horizon``, and last the JSON lines of ``summary``, ascending by forecast.
+    """
+    _require_empty(run.spark, output)
+    summaries = run.summaries.where(F.col("n_obs") >= MIN_DATES_TO_FIT)
+    drawn = with_keys(run.illustrated(changepoints), summaries, STATE)
+    write_files(figures.decode_figures(drawn, "state", FIGURE_KINDS), f"{output}/figures")
+    run.rmse_by_horizon().write.parquet(f"{output}/rmse_by_horizon")
+    total = F.aggregate("points.deaths", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    totals = measured(run.series.select(*STATE, total.alias("total_deaths")))
+    rows = in_forecast_order(attach(summaries, totals, STATE), STATE)
+    rows = rows.select(*STATE, "date", "total_deaths", *MEANS, "sentence")
+    rows.write.json(f"{output}/summary", ignoreNullFields=False)
+    _log_overall(summaries)
+    return rows
+
+
+def _require_empty(spark: SparkSession, output: str) -> None:
+    if FileSystem(spark, output).names(output):
+        raise FileExistsError(f"The output folder {output} is not empty")
+
+
+def _log_overall(summaries: DataFrame) -> None:
+    logger.info("%s", overall_summary(summaries, STATE_DEATHS, "states").first()["sentence"])
+    if n_unfinished := summaries.where(~F.col("converged")).count():
+        logger.warning("The fits of %d states ran out of steps before converging", n_unfinished)

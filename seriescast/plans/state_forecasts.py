@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.operators import forecast
-from seriescast.operators.figures import decode_figures, export_figures
+from seriescast.operators.figures import export_figures
 from seriescast.operators.forecast import MEANS, OUTLOOK
 from seriescast.operators.models import fit
-from seriescast.operators.panel import daily_totals
+from seriescast.operators.panel import daily_series, daily_totals
 from seriescast.operators.predict import predict_components
 from seriescast.operators.reports import sum_increments, with_increments
 from seriescast.operators.series import pack
-from seriescast.plans.run import FIGURE_KINDS, StateForecast, run_forecast
+from seriescast.plans.run import FIGURE_KINDS, StateForecast, publish, run_forecast
 from seriescast.plans.tables import (
     COUNTY,
     COUNTY_DEATHS,
     STATE,
     restore_exports,
     table,
+    table_path,
     warehouse,
     winning_reports,
 )
-from seriescast.sources.files import write_files, zip_files
-from seriescast.workspace import materialize, new_folder
+from seriescast.sources.warehouse import Query, load_table
+from seriescast.workspace import new_folder
 
 
 def run_forecast_from_files(
@@ -42,6 +43,20 @@ def run_forecast_from_warehouse(
     return run_forecast(spark, warehouse(data_dir), output or new_folder(spark, "forecasts"))
 
 
+def publish_current_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    y_label: str = "deaths",
+    changepoints: bool = False,
+) -> DataFrame:
+    """Update the wide tables with the reports, and publish each state's sentence and charts."""
+    path = table_path(data_dir, "county_reports").replace("`", "``")
+    reports = load_table(spark, Query(f"SELECT * FROM parquet.`{path}`"))
+    run = StateForecast(spark, warehouse(data_dir), reports=reports, y_label=y_label)
+    return publish(run, output or new_folder(spark, "publication"), changepoints)
+
+
 def run_forecast_below_state(
     spark: SparkSession, data_dir: str, state_bound: str | None = "AM"
 ) -> DataFrame:
@@ -104,29 +119,18 @@ def export_state_figures(
     return export_figures(_newest_figures(spark, data_dir), "state", FIGURE_KINDS, folder)
 
 
-def archive_state_figures(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """Bundle each state's newest images into zip archives for download, and list the archives."""
-    images = decode_figures(_newest_figures(spark, data_dir), "state", FIGURE_KINDS)
-    archives = materialize(zip_files(images))
-    write_files(archives, output or new_folder(spark, "archives"))
-    n_bytes = F.octet_length("content").cast("bigint")
-    return archives.select("file_name", "n_files", n_bytes.alias("n_bytes"))
-
-
 def forecast_all_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every single county's deaths from its cases, for local planning."""
-    days = daily_totals(warehouse(data_dir).load(spark), COUNTY, COUNTY)
-    return forecast.outlook(pack(days, COUNTY), COUNTY_DEATHS).select(*COUNTY, *OUTLOOK)
+    series = daily_series(warehouse(data_dir).load(spark), COUNTY)
+    return forecast.outlook(series, COUNTY_DEATHS).select(*COUNTY, *OUTLOOK)
 
 
 def compare_county_and_state_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each state's own forecast against the sum of its counties' forecasts."""
-    counties = daily_totals(warehouse(data_dir).load(spark), COUNTY, COUNTY)
+    tables = warehouse(data_dir).load(spark)
+    states = pack(daily_totals(tables, COUNTY, STATE), STATE)
     # No paired county has a null code, so a null code marks the state's own series.
-    levels = counties.groupingSets([[*COUNTY, "date"], [*STATE, "date"]], *COUNTY, "date")
-    series = pack(levels.agg(F.sum("deaths").alias("deaths")), COUNTY)
+    series = daily_series(tables, COUNTY).unionByName(states, allowMissingColumns=True)
     is_state, yhat = F.col("county_fips_code").isNull(), F.col("yhat")
     return (
         forecast.forecast_ahead(fit(series, COUNTY_DEATHS.alone("deaths")))

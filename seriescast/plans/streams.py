@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seriescast.operators.forecast import OUTLOOK
 from seriescast.operators.models import fit
 from seriescast.operators.series import days_before_last, histories
-from seriescast.plans.district_forecasts import SUMMARY_BUCKETS
+from seriescast.plans.district_forecasts import DISTRICT_BUCKETS
 from seriescast.plans.tables import (
     COUNTY,
     DEATHS_ALONE,
@@ -81,14 +81,14 @@ def stream_state_history(
 
 
 def stream_forecast_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = DISTRICT_BUCKETS
 ) -> DataFrame:
     """Keep every district's forecast summary current while its daily rows stream in."""
     output = output or new_folder(spark, "forecast-refresh")
     rows = table(spark, data_dir, "district_days")
     inbox = Inbox(rows.select(*DISTRICT, "date", *MEASURES), [*DISTRICT, F.year("date")])
-    days = StoredTable(spark, f"{output}/days", F.year("date"), sort_by=DISTRICT)
-    summaries = StoredTable(spark, f"{output}/summaries", by_hash(DISTRICT, SUMMARY_BUCKETS))
+    days = StoredTable(spark, f"{output}/days", by_hash(DISTRICT, buckets), sort_by=DISTRICT)
+    summaries = StoredTable(spark, f"{output}/summaries", by_hash(DISTRICT, buckets))
     job = forecasts.keep_outlook(inbox.stream(), days, summaries, DEATHS_FROM_CASES)
     replay(job, f"{output}/checkpoint", inbox)
     return summaries.read().select(*DISTRICT, "n_obs", *OUTLOOK)

@@ -16,11 +16,13 @@ def wide_cells(table: str) -> str:
 
 def line_objects(table: str) -> str:
     """The lines that are one JSON object, with their identifying fields."""
+    # Parsing would respell a number with an exponent, so it is quoted first.
+    text = r"""regexp_replace(line, '(\d"\s*:\s*)(-?[\d.]+[eE][+-]?\d+)', '\1"\2"', 'g')"""
     return f"""(
         SELECT line_id, line, doc, doc ->> 'state' AS state,
                doc ->> 'county_fips_code' AS county_fips_code,
                doc ->> 'county_name' AS county_name, doc ->> 'state_fips_code' AS state_fips_code
-        FROM (SELECT *, TRY_CAST(line AS JSON) AS doc FROM {table})
+        FROM (SELECT *, TRY_CAST({text} AS JSON) AS doc FROM {table})
         WHERE json_type(doc) = 'OBJECT'
     )"""
 

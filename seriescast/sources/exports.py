@@ -18,11 +18,11 @@ from seriescast.functions.dates import DATE_PREFIX, date_headers, header_date
 from seriescast.functions.numeric import parse_count
 from seriescast.operators.keys import all_present
 from seriescast.operators.wide import WideCounts
-from seriescast.workspace import materialize
+from seriescast.workspace import materialize, new_folder, store
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# An unquoted number with a fraction, as the value of a name that ends in a digit.
-_BARE_FRACTION = r'([0-9]"\s*:\s*)(-?(?:0|[1-9][0-9]*+)\.[0-9]++)(?![eE])'
+# An unquoted number with a fraction or an exponent, as the value of a name that ends in a digit.
+_BARE_DECIMAL = r'([0-9]"\s*:\s*)(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,10 @@ class ExportSource:
 
     def load(self, spark: SparkSession, keep: Column | None = None) -> dict[str, WideCounts]:
         """Each measure's counts for the objects that satisfy ``keep``, parsed once and stored."""
-        counts = {}
-        for measure, path in self.paths.items():
-            parsed = parse_counts(read_lines(spark, path), self.ids, self.prefix).where(keep)
-            counts[measure] = parsed.with_rows(materialize(parsed.rows))
-        return counts
+        return {
+            measure: parse_counts(read_lines(spark, path), self.ids, self.prefix).where(keep)
+            for measure, path in self.paths.items()
+        }
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,9 +53,9 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, the line's top-level names and values; null unless it is one JSON object."""
-    # Quoting keeps a number as it is written; the parser would turn 12345678.9 into 1.23456789E7.
-    quoted = F.regexp_replace("line", _BARE_FRACTION, '$1"$2"')
-    text = F.when(F.col("line").contains("."), quoted).otherwise(F.col("line"))
+    # Quoting keeps a number as it is written; the parser would turn 12345678.9 into 1.23456789E7,
+    # and 1e3 into 1000.0.
+    text = F.regexp_replace("line", _BARE_DECIMAL, '$1"$2"')
     # Spark's parser stops after the first value and ignores what follows. Parsing the line inside
     # an array, ahead of a marker that the line cannot contain, exposes any trailing text.
     marker = F.xxhash64("line").cast("string")
@@ -87,19 +86,22 @@ def unreadable_lines(lines: DataFrame) -> DataFrame:
 
 def discover_dates(objects: DataFrame, prefix: str = DATE_PREFIX) -> dict[datetime.date, str]:
     """The date fields found in any object. Each is collected once, so the calendar bounds them."""
-    headers = objects.select(F.explode(F.map_keys("fields")).alias("header")).distinct()
+    layouts = objects.select(F.map_keys("fields").alias("headers")).distinct()
+    headers = layouts.select(F.explode("headers").alias("header")).distinct()
     dated = F.when(header_date(F.col("header"), prefix).isNotNull(), F.col("header"))
     return date_headers(headers.agg(F.collect_list(dated)).first()[0], prefix)
 
 
 def parse_counts(lines: DataFrame, ids: Sequence[str], prefix: str = DATE_PREFIX) -> WideCounts:
-    """The ``ids`` and counts of every object; an unusable or absent cell is null."""
+    """The ``ids`` and counts of every object; an unusable or absent cell is null.
+
+    The lines are read and parsed once. The calendar and the counts come from the stored fields.
+    """
     objects = parse_lines(lines).where(F.col("fields").isNotNull())
+    objects = objects.select(*[F.col("fields")[name].alias(name) for name in ids], "fields")
+    objects = store(objects, new_folder(lines.sparkSession, "objects"))
     headers = discover_dates(objects, prefix)
-    rows = objects.select(
-        *[F.col("fields")[name].alias(name) for name in ids],
-        _aligned_counts(list(headers.values())).alias("counts"),
-    )
+    rows = objects.select(*ids, _aligned_counts(list(headers.values())).alias("counts"))
     return WideCounts(rows, tuple(headers))
 
 

@@ -10,7 +10,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.filesystem import FileSystem
@@ -46,25 +46,25 @@ def write_files(files: DataFrame, folder: str) -> int:
     return written.agg(F.sum("n_files")).first()[0] or 0
 
 
-def zip_files(files: DataFrame) -> DataFrame:
+def zip_files(files: DataFrame, key: str = "file_name", per_archive: int = 1000) -> DataFrame:
     """Bundle files into zip archives: rows of ``file_name``, ``content`` and ``n_files``.
 
-    Each Arrow batch becomes one archive, which bounds its size. An archive is named after its
-    content, so that writing it again replaces it.
+    The files of one ``key`` share an archive, and an archive has about ``per_archive`` files. Equal
+    files give equal archives, however they are partitioned.
     """
 
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            buffer = io.BytesIO()
-            with zipfile.ZipFile(buffer, "w") as archive:
-                for row in batch.to_pylist():
-                    entry = zipfile.ZipInfo(row["file_name"])
-                    archive.writestr(entry, row["content"], zipfile.ZIP_DEFLATED)
-            yield pa.record_batch({"content": [buffer.getvalue()], "n_files": [len(batch)]})
+    def bundle(number: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as archive:
+            for row in members.sort_by("file_name").to_pylist():
+                entry = zipfile.ZipInfo(row["file_name"])
+                archive.writestr(entry, row["content"], zipfile.ZIP_DEFLATED)
+        name, content = f"{number[0].as_py()}.zip", buffer.getvalue()
+        return pa.table({"file_name": [name], "content": [content], "n_files": [len(members)]})
 
-    in_order = _contents(files).repartition("file_name").sortWithinPartitions("file_name")
-    archives = in_order.mapInArrow(bundle, "content binary, n_files bigint")
-    return archives.withColumn("file_name", F.format_string("%s.zip", F.sha2("content", 256)))
+    number = F.pmod(F.xxhash64(key), F.lit(files.count() // per_archive + 1)).alias("archive")
+    archives = _contents(files, number).groupBy("archive")
+    return archives.applyInArrow(bundle, "file_name string, content binary, n_files bigint")
 
 
 def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +77,9 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return _named(spark.read.text(folder, wholetext=True), "value")
 
 
-def _contents(files: DataFrame) -> DataFrame:
-    return files.select("file_name", F.col("content").cast("binary")).dropna(subset="content")
+def _contents(files: DataFrame, *more: Column) -> DataFrame:
+    contents = files.select("file_name", F.col("content").cast("binary"), *more)
+    return contents.dropna(subset="content")
 
 
 def _named(files: DataFrame, content: str) -> DataFrame:

@@ -1,52 +1,62 @@
 """Partitioned Parquet tables that can be updated safely without a table format.
 
-An update writes the partitions that it changes into a new folder and then publishes a small list
-of the folders that make up the table. Until then readers see the previous version, so an update
-that stops halfway is invisible and can simply be run again. Nothing is overwritten or deleted.
-A table has one writer at a time.
+An update writes its rows into a new folder and then publishes a small list of the folders that make
+up the table. Until then readers see the previous version, so an update that stops halfway is
+invisible and can simply be run again. Readers settle which of a key's rows stands, so an update
+costs what its own rows cost. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriescast.filesystem import FileSystem
-from seriescast.operators.keys import all_of, without_keys
+from seriescast.operators.keys import all_of, with_keys
 
-_PARTITION = "part"
+_PARTITION, _VERSION = "part", "_version"
+# A partition that lies in more folders than this has its newer ones merged.
+_MAX_FOLDERS = 8
 
 
-def by_month(date: str = "date") -> Column:
+def by_month(date: str = "date") -> str:
     """Partitions such as 202201, which suit tables that change mostly on recent dates."""
-    return F.year(date) * 100 + F.month(date)
+    return f"year(`{date}`) * 100 + month(`{date}`)"
 
 
-def by_hash(keys: Sequence[str], buckets: int) -> Column:
+def by_hash(keys: Sequence[str], buckets: int) -> str:
     """A fixed number of partitions. No key text goes into a path, where it might be altered."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return f"pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {buckets:d})"
 
 
 class _Listing(NamedTuple):
-    schema: StructType | None
-    folders: dict[int, str]
+    """A version of a table. Each partition's ``folders`` run from the oldest to the newest."""
+
+    layout: str
+    schema: dict | None
+    folders: dict[int, list[str]]
+    keys: Sequence[str] = ()
+    precedence: Sequence[str] = ()
 
 
 class StoredTable:
-    """The table at ``path``, split by the integer ``partition`` and sorted within its files."""
+    """The table at ``path``, sorted within its files.
+
+    ``layout`` is SQL for a row's integer partition. It is stored with the table, and a table that
+    exists keeps its own until it is replaced as a whole.
+    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition: Column, sort_by: Sequence[str] = ()
-    ):
-        self.spark, self.path, self.partition, self.sort_by = spark, path, partition, sort_by
-        self._files = FileSystem(spark, path)
-        self._version = 0
+    def __init__(self, spark: SparkSession, path: str, layout: str, sort_by: Sequence[str] = ()):
+        self.spark, self.path, self.sort_by = spark, path, sort_by
+        self._layout, self._files = layout, FileSystem(spark, path)
+        versions = filter(str.isdigit, self._files.names(f"{path}/versions"))
+        self._version = max(map(int, versions), default=0)
 
     def version(self) -> int:
         """The number of updates that have been published; 0 for a table that does not exist."""
@@ -54,33 +64,40 @@ class StoredTable:
             self._version += 1
         return self._version
 
+    def layout(self) -> str:
+        return self._listing().layout
+
     def create(self, schema: StructType) -> None:
         """Publish an empty table, unless there is one already."""
         if not self.version():
-            self._publish(1, schema, {})
+            self._publish(1, _Listing(self._layout, schema.jsonValue(), {}))
 
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""
-        return set(self._listing(self.version()).folders)
+        return set(self._listing().folders)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong to: at most one per month or bucket."""
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+        return {row[0] for row in rows.selectExpr(self.layout()).distinct().collect()}
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """All rows of the current version, or those of some partitions."""
-        schema, folders = self._listing(self.version())
-        if schema is None:
+    def read(
+        self, partitions: Collection[int] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """All rows of the current version, or those of some partitions.
+
+        ``matching`` has some of the key columns, and narrows the rows before any is shuffled.
+        """
+        listing = self._listing()
+        if listing.schema is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folder in folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(schema).parquet(*paths)
+        settled, layered = [], []
+        for partition, folders in listing.folders.items():
+            if partitions is None or partition in partitions:
+                (layered if len(folders) > 1 else settled).extend(folders)
+        rows = self._scan(listing, settled, matching)
+        if layered:
+            rows = rows.union(_standing(self._scan(listing, layered, matching), listing))
+        return rows.drop(_VERSION)
 
     def lookup(self, **values) -> DataFrame:
         """The rows with the given column values, which must determine their partition."""
@@ -91,36 +108,36 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Make ``rows`` the whole table, or the new content of ``partitions``."""
-        version = self.version()
-        kept = {
-            partition: folder
-            for partition, folder in self._listing(version).folders.items()
-            if partitions is not None and partition not in partitions
-        }
-        written = self._write(rows)
+        version = self.version() + 1
+        listing = _Listing(self._layout, None, {}) if partitions is None else self._listing()
+        kept = {part: old for part, old in listing.folders.items() if part not in partitions}
+        written = self._write(rows.withColumn(_VERSION, F.lit(version)), listing)
         if kept.keys() & written.keys():
             raise ValueError("Some rows lie outside the partitions that they are to replace")
-        self._publish(version + 1, rows.schema, kept | written)
+        folders = kept | {partition: [folder] for partition, folder in written.items()}
+        self._publish(version, listing._replace(schema=rows.schema.jsonValue(), folders=folders))
 
-    def merge(
-        self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> set[int]:
-        """Replace the partitions that ``updates`` touch by ``combine(their rows, updates)``.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add ``rows``, at most one per ``keys``, which must determine their partition.
 
-        Returns those partitions. ``updates`` is read twice, so store it first if it is costly.
+        Of a key's rows the one that is highest in the ``precedence`` columns stands, and among
+        equal ones the newest. Returns ``rows`` as they were stored.
         """
-        self.create(updates.schema)
-        if touched := self.partitions_of(updates):
-            self.replace(combine(self.read(touched), updates), touched)
-        return touched
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[int]:
-        """``merge`` in which ``rows`` take the place of stored rows with the same ``keys``."""
-        return self.merge(rows, lambda old, new: without_keys(old, new, keys).unionByName(new))
+        version = self.version() + 1
+        listing = self._listing()._replace(keys=keys, precedence=precedence)
+        listing = listing._replace(schema=listing.schema or rows.schema.jsonValue())
+        written = self._write(rows.withColumn(_VERSION, F.lit(version)), listing)
+        for partition, folder in written.items():
+            listing.folders.setdefault(partition, []).append(folder)
+        self._compact(listing)
+        self._publish(version, listing)
+        return self._scan(listing, written.values()).drop(_VERSION)
 
     def superseded(self) -> list[str]:
         """The folders that the current version does not use, to be expired between updates."""
-        in_use = set(self._listing(self.version()).folders.values())
+        in_use = {folder for folders in self._listing().folders.values() for folder in folders}
         return [
             f"{self.path}/{folder}"
             for update in self._files.names(f"{self.path}/data")
@@ -128,18 +145,43 @@ class StoredTable:
             if folder not in in_use
         ]
 
-    def _listing(self, version: int) -> _Listing:
-        if not version:
-            return _Listing(None, {})
-        listing = json.loads(self._files.read_text(f"{self.path}/versions/{version}"))
-        folders = {int(partition): folder for partition, folder in listing["folders"].items()}
-        return _Listing(StructType.fromJson(listing["schema"]), folders)
+    def _compact(self, listing: _Listing) -> None:
+        """Merge folders from the first that the later ones outweigh, so large ones rarely move."""
+        merged = []
+        for folders in listing.folders.values():
+            if len(folders) > _MAX_FOLDERS:
+                sizes = [self._files.size(f"{self.path}/{folder}") for folder in folders]
+                first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2)
+                merged += folders[first:]
+                del folders[first:]
+        if merged:
+            rows = _standing(self._scan(listing, merged), listing)
+            for partition, folder in self._write(rows, listing).items():
+                listing.folders[partition].append(folder)
+
+    def _listing(self) -> _Listing:
+        if not self.version():
+            return _Listing(self._layout, None, {})
+        fields = json.loads(self._files.read_text(f"{self.path}/versions/{self._version}"))
+        folders = {int(partition): names for partition, names in fields.pop("folders").items()}
+        return _Listing(folders=folders, **fields)
+
+    def _scan(
+        self, listing: _Listing, folders: Iterable[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        schema = StructType.fromJson(listing.schema).add(_VERSION, "integer")
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if matching is None else with_keys(rows, matching, matching.columns)
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
+    def _write(self, rows: DataFrame, listing: _Listing) -> dict[int, str]:
         folder = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         (
-            rows.withColumn(_PARTITION, self.partition)
+            rows.withColumn(_PARTITION, F.expr(listing.layout))
             .hint("rebalance", _PARTITION)
             .sortWithinPartitions(_PARTITION, *self.sort_by)
             .write.partitionBy(_PARTITION)
@@ -154,8 +196,13 @@ class StoredTable:
             if name.startswith(f"{_PARTITION}=")
         }
 
-    def _publish(self, version: int, schema: StructType, folders: dict[int, str]) -> None:
+    def _publish(self, version: int, listing: _Listing) -> None:
         draft = f"{self.path}/versions/draft-{uuid.uuid4().hex}"
-        listing = {"schema": schema.jsonValue(), "folders": folders}
-        self._files.write_text(draft, json.dumps(listing))
+        self._files.write_text(draft, json.dumps(listing._asdict()))
         self._files.move(draft, f"{self.path}/versions/{version}")
+
+
+def _standing(rows: DataFrame, listing: _Listing) -> DataFrame:
+    order = [F.desc(name) for name in (*listing.precedence, _VERSION)]
+    rank = F.row_number().over(Window.partitionBy(*listing.keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

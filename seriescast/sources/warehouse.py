@@ -16,15 +16,31 @@ from seriescast.sources.files import read_text_files
 # Stands in for a format to say that a name is to be looked up in the session's catalog.
 CATALOG = "catalog"
 
+_FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro", "xml")
+
+
+@dataclass(frozen=True)
+class Query:
+    """SQL that stands in for the name of a table."""
+
+    text: str
+
 
 def load_table(
     spark: SparkSession,
-    name: str,
+    name: str | Query,
     source_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The table ``name``: a path for file formats, a table name for connectors and the catalog."""
+    """The table ``name``: a path for file formats, a table name for connectors and the catalog.
+
+    A connector runs a ``Query`` on its own side. For files and the catalog it is Spark SQL.
+    """
     reader = spark.read.options(**(options or {}))
+    if isinstance(name, Query):
+        if source_format in (CATALOG, *_FILE_FORMATS):
+            return spark.sql(name.text)
+        return reader.format(source_format).option("query", name.text).load()
     if source_format == CATALOG:
         return reader.table(name)
     if source_format == "jdbc":
@@ -43,9 +59,9 @@ def option_from_file(spark: SparkSession, path: str) -> str:
 
 @dataclass(frozen=True)
 class WarehouseSource:
-    """For each measure, the name of a table with one column of running totals per day."""
+    """For each measure, the name or query of a table with one column of running totals per day."""
 
-    tables: Mapping[str, str]
+    tables: Mapping[str, str | Query]
     source_format: str = "parquet"
     options: Mapping[str, str] | None = None
     prefix: str = DATE_PREFIX

@@ -20,21 +20,22 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_exports(
-    lines: Mapping[str, DataFrame], entity: Sequence[str], prefix: str = DATE_PREFIX
+    lines: Mapping[str, DataFrame], entity: Sequence[str], prefix: str = DATE_PREFIX, fan: int = 6
 ) -> DataFrame:
     """One row per pair of objects and date on which either of the two has a usable count.
 
-    Partners may arrive any time apart, so the join keeps every object. It keeps each as seven maps,
-    one per weekday, instead of a row per date. That makes the state small, and shares an entity
-    that is repeated very often among several tasks.
+    Partners may arrive any time apart, so the join keeps every object. It keeps each as ``fan`` x
+    ``fan`` maps that take turns with the dates, instead of a row per date. That makes the state
+    small, and shares an entity that is repeated very often among as many tasks. Like all keys of a
+    stream's state, ``fan`` must stay the same across restarts.
     """
     (first, left), (second, right) = (
-        (measure, _counts_by_weekday(stream, entity, prefix, measure))
+        (measure, _dealt_counts(stream, entity, prefix, fan).withColumnRenamed("counts", measure))
         for measure, stream in lines.items()
     )
     both = F.map_zip_with(first, second, lambda _, a, b: F.struct(a.alias(first), b.alias(second)))
     return (
-        left.join(right, [*entity, "weekday"])
+        left.join(right, [*entity, "coarse", "fine"])
         .select(*entity, F.explode(both).alias("date", "counts"))
         .select(*entity, "date", "counts.*")
     )
@@ -45,25 +46,26 @@ def keep_panel(panel: DataFrame, path: str) -> DataStreamWriter:
     return panel.writeStream.format("parquet").option("path", path)
 
 
-def _counts_by_weekday(
-    lines: DataFrame, entity: Sequence[str], prefix: str, measure: str
-) -> DataFrame:
+def _dealt_counts(lines: DataFrame, entity: Sequence[str], prefix: str, fan: int) -> DataFrame:
     def cell(field: Column) -> Column:
         date = header_date(field["key"], prefix)
         return F.struct(date.alias("date"), parse_count(field["value"]).alias("count"))
 
-    by_weekday = F.expr("""transform(
-        sequence(0, 6),
-        day -> map_from_entries(
-            filter(cells, cell -> weekday(cell.date) = day AND cell.count IS NOT NULL)
-        )
-    )""")
+    def deal(days_per_turn: int) -> Column:
+        is_its_turn = f"pmod(unix_date(cell.date) div {days_per_turn}, {fan}) = turn"
+        hands = f"transform(sequence(0, {fan - 1}), turn -> filter(cells, cell -> {is_its_turn}))"
+        return F.posexplode(F.expr(hands))
+
+    cells = F.transform(F.map_entries(unique_fields()), cell)
+    # Dealing in two steps looks at each cell 2 x fan times, not fan x fan times.
     return (
         parse_lines(lines)
         .select(
             *[F.col("fields")[name].alias(name) for name in entity],
-            F.transform(F.map_entries(unique_fields()), cell).alias("cells"),
+            F.filter(cells, lambda each: each["count"].isNotNull()).alias("cells"),
         )
         .where(all_present(entity))
-        .select(*entity, F.posexplode(by_weekday).alias("weekday", measure))
+        .select(*entity, deal(1).alias("coarse", "cells"))
+        .select(*entity, "coarse", deal(fan).alias("fine", "cells"))
+        .select(*entity, "coarse", "fine", F.map_from_entries("cells").alias("counts"))
     )

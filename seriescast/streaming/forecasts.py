@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seriescast.operators.forecast import outlook
-from seriescast.operators.keys import attach, with_keys
+from seriescast.operators.keys import attach
 from seriescast.operators.models import DEFAULT_SPEC, ModelSpec
 from seriescast.operators.predict import BAND_WIDTH, compare_with_band, predict_band
 from seriescast.operators.series import FORECAST_DAYS, Roles, histories, observed_days
 from seriescast.sources.stored import StoredTable
-from seriescast.workspace import materialize
 
 
 def keep_outlook(
@@ -23,16 +22,18 @@ def keep_outlook(
     spec: ModelSpec = DEFAULT_SPEC,
     periods: int = FORECAST_DAYS,
 ) -> DataStreamWriter:
-    """Gather the observed days in ``days``, and refit the series that each batch touches."""
+    """Gather the observed days in ``days``, and refit the series that each batch touches.
+
+    ``days`` must be partitioned by the series' keys; a batch reads only the partitions it adds to.
+    """
 
     def summarize(history: DataFrame) -> DataFrame:
         return outlook(histories(history, roles), roles, spec, periods)
 
     def update(batch: DataFrame, _: int) -> None:
-        news = materialize(observed_days(batch, roles))
-        if days.upsert(news, [*roles.keys, "date"]):
-            touched = with_keys(days.read(), news.select(*roles.keys).distinct(), roles.keys)
-            summaries.upsert(materialize(summarize(touched)), roles.keys)
+        news = days.upsert(observed_days(batch, roles), [*roles.keys, "date"])
+        touched = news.select(*roles.keys).distinct()
+        summaries.upsert(summarize(days.read(days.partitions_of(touched), touched)), roles.keys)
 
     days.create(observed_days(rows, roles).schema)
     summaries.create(summarize(days.read()).schema)
@@ -62,8 +63,7 @@ def keep_alerts(
     """Keep ``band_alerts`` in ``table``. Every batch reads ``models``, so store them first."""
 
     def update(batch: DataFrame, _: int) -> None:
-        alerts = materialize(band_alerts(batch, models, roles, width))
-        table.upsert(alerts, [*roles.keys, "date"])
+        table.upsert(band_alerts(batch, models, roles, width), [*roles.keys, "date"])
 
     table.create(band_alerts(rows, models, roles, width).schema)
     return rows.writeStream.foreachBatch(update)

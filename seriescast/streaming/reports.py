@@ -1,7 +1,7 @@
 """Keep counts, increments and totals current from a stream of reports.
 
 The stored table is the only state. A batch is reduced to its winners before it is shuffled, and
-rewrites only the partitions that it changes.
+writes only the rows that it changes.
 """
 
 from __future__ import annotations
@@ -49,13 +49,15 @@ def keep_totals(
 ) -> DataStreamWriter:
     """Keep the increments, and their sums per ``keys`` and date in ``totals``.
 
-    Both tables must be partitioned by date in the same way. The sums of a changed partition are
-    taken anew from its increments, which takes back whatever a corrected report had contributed.
+    Both tables must be partitioned by date. The sums that a batch affects are taken anew from
+    their increments, which takes back whatever a corrected report had contributed.
     """
+    group = [*keys, "date"]
 
     def update(batch: DataFrame, _: int) -> None:
-        if changed := merge_increments(increments, batch, entity, measures):
-            totals.replace(sum_increments(increments.read(changed), keys, measures), changed)
+        changed = merge_increments(increments, batch, entity, measures).select(group).distinct()
+        members = increments.read(increments.partitions_of(changed), changed)
+        totals.upsert(sum_increments(members, keys, measures), group)
 
     increments.create(with_increments(latest_reports(reports, entity), entity, measures).schema)
     totals.create(sum_increments(increments.read(), keys, measures).schema)

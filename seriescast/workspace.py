@@ -40,10 +40,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/seriescast/{application}/{label}-{uuid.uuid4().hex}"
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
+def store(frame: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``frame`` as Parquet into the new folder ``path`` and return it as read back."""
     with _releasing_shuffles(frame.sparkSession):
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -60,11 +60,11 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextlib.contextmanager
-def temporary(frame: DataFrame) -> Iterator[DataFrame]:
+def temporary(frame: DataFrame, partition_by: list[str] | None = None) -> Iterator[DataFrame]:
     """``store`` the frame in a folder of its own, and remove that folder when the block ends."""
     spark = frame.sparkSession
     folder = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, "temporary"))
-    stored = store(frame, folder.toString())
+    stored = store(frame, folder.toString(), partition_by)
     try:
         yield stored
     finally:
@@ -98,9 +98,3 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     The count is explicit because adaptive execution would merge such partitions as too small.
     """
     return frame.repartition(task_count(frame.sparkSession), *keys)
-
-
-def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
-    """``spread`` a table with too few files to keep every core busy; leave a larger one alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return spread(frame, *keys) if len(frame.inputFiles()) < cores else frame

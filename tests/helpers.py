@@ -80,6 +80,16 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(frame):
+    """The plan that adaptive execution ends up with."""
+    frame.collect()
+    return physical_plan(frame).split("== Initial Plan ==")[0]
+
+
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def district_history(folder, *measures):
     """The distinct district days on which all ``measures`` are finite, in order."""
     known = " AND ".join(["true", *[f"isfinite({name}::DOUBLE)" for name in measures]])

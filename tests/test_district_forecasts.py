@@ -5,12 +5,28 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from seriescast.operators.models import fit_many
+from seriescast.operators.series import Roles, histories
 from seriescast.operators.solver import NOISE_FLOOR
+from seriescast.operators.tuning import forward_selection
 from seriescast.plans import demand
 from seriescast.plans import district_forecasts as jobs
 from seriescast.plans.district_inputs_sql import CHANGEPOINT_GRID
-from seriescast.plans.tables import DEATHS_FROM_ALL
-from tests.helpers import assert_plausible_outlook, district_history, run_sql, to_pandas
+from seriescast.plans.tables import (
+    DEATHS_ALONE,
+    DEATHS_FROM_ALL,
+    DEATHS_FROM_CASES,
+    district_histories,
+)
+from tests.helpers import (
+    assert_plausible_outlook,
+    district_history,
+    run_sql,
+    series_frame,
+    to_pandas,
+    to_spark,
+    write_table,
+)
 
 KEY = ["district_id", "date"]
 
@@ -143,6 +159,48 @@ def test_outlook_with_all_regressors(spark, any_dir):
     assert_plausible_outlook(outlook, history, "district_id")
 
 
+def test_each_step_up_in_regressors_fits_most_districts_better(spark, data_dir):
+    models = {"alone": DEATHS_ALONE, "with_cases": DEATHS_FROM_CASES, "with_all": DEATHS_FROM_ALL}
+    series = district_histories(spark, data_dir, DEATHS_FROM_ALL).where("size(points) >= 365")
+    errors = to_pandas(fit_many(series, models).selectExpr(*[f"{m}.rmse AS {m}" for m in models]))
+    errors = errors.query("alone > 0")
+    assert (errors["with_cases"] < errors["alone"]).mean() > 0.9
+    assert (errors["with_all"] < errors["with_cases"]).mean() > 0.9
+
+
+def test_a_regressor_may_have_any_name(spark, tmp_path):
+    random = np.random.default_rng(8)
+    names = ["pm2.5", "baseline", "it's", "a`b c", "measure_0"]
+    values = dict(zip(names, random.normal(size=(len(names), 760))))
+    y = 100 + 9 * values["it's"] + 6 * values["pm2.5"] + 3 * values["baseline"]
+    days = series_frame(1, y + random.normal(size=len(y)), **values)
+    write_table(tmp_path, "district_days", days.rename(columns={"name": KEY[0], "y": "deaths"}))
+    assert jobs.forecast_with_extra_regressors(spark, str(tmp_path)).first()["rmse"] < 1.1
+    roles = Roles(("name",), "y", tuple(names))
+    selection = forward_selection(histories(to_spark(spark, days), roles), roles, min_gain=0.1)
+    assert selection.first()["chosen"] == ["it's", "pm2.5", "baseline"]
+
+
+def test_a_fit_that_runs_out_of_steps_is_reported_and_stops_no_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("seriescast.operators.solver._MAX_STEPS", 1)
+    days = pd.concat([series_frame(1, np.abs(np.arange(-99, 99))), series_frame(2, [0] * 9)])
+    days = days.rename(columns={"name": KEY[0], "y": "deaths"}).assign(cases=1)
+    folder = write_table(tmp_path, "district_days", days)
+    for job, column, expected in [
+        (jobs.fit_model_table, "status", ["not_converged", "constant"]),
+        (jobs.district_forecast_report, "status", ["failed", "ok"]),
+        (jobs.sparse_trend_fit, "objective", [None, 0]),
+    ]:
+        assert [row[column] for row in sorted(job(spark, folder).collect())] == expected
+
+
+def test_a_planted_bend_counts_as_one(spark, tmp_path):
+    # Of 95 days, every third is a candidate date.
+    days = series_frame(1, np.abs(np.arange(95) - 48))
+    write_table(tmp_path, "district_days", days.rename(columns={"name": KEY[0], "y": "deaths"}))
+    assert jobs.sparse_trend_fit(spark, str(tmp_path)).first()["n_bends"] == 1
+
+
 def test_report_lists_every_district_and_is_written_as_json_lines(spark, any_dir, tmp_path):
     report = to_pandas(jobs.district_forecast_report(spark, any_dir, str(tmp_path / "report")))
     assert sorted(report["district_id"]) == sorted(set(district_history(any_dir)["district_id"]))
@@ -184,6 +242,12 @@ def test_only_complete_scenarios_are_forecast(spark, any_dir, tmp_path, fits):
     np.testing.assert_allclose(slopes.min(), slopes.max(), atol=1e-8)
 
 
+def test_more_planned_cases_raise_the_forecast(spark, data_dir):
+    forecasts = to_pandas(jobs.forecast_scenarios(spark, data_dir), *KEY, "cases")
+    steps = forecasts.groupby(KEY)[["cases", "yhat"]].diff().query("cases > 0.01")
+    assert (steps["yhat"] > 0).mean() > 0.8
+
+
 def test_slopes_chain_through_the_candidate_dates(spark, any_dir):
     bends = to_pandas(jobs.significant_changepoints(spark, any_dir), *KEY)
     grid = run_sql(any_dir, f"{CHANGEPOINT_GRID} ORDER BY district_id, j").to_pandas()

@@ -2,25 +2,20 @@ import base64
 import hashlib
 import re
 import struct
-import zipfile
 import zlib
 
 import numpy as np
 
 from seriescast.operators.figures import draw_forecasts
 from seriescast.operators.raster import BOTTOM, HEIGHT, LEFT, RIGHT, TOP, WIDTH
-from seriescast.plans.state_forecasts import (
-    archive_state_figures,
-    draw_state_figures,
-    export_state_figures,
-)
+from seriescast.plans.state_forecasts import draw_state_figures, export_state_figures
 from tests.helpers import run_sql, series_frame, to_spark, tuples
 
 BASE64 = re.compile(r"([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?")
 PAPER, BAND, RULE, INK, LINE = "ffffff", "c6ddf0", "d55e00", "222222", "0072b2"
 
 
-def decode_png(payload):
+def decode_png(payload, height=HEIGHT):
     """The title and the colour of every pixel, after checking the structure and checksums."""
     data, chunks = base64.b64decode(payload, validate=True), {}
     assert data.startswith(b"\x89PNG\r\n\x1a\n")
@@ -29,8 +24,8 @@ def decode_png(payload):
         end = 8 + int.from_bytes(data[:4], "big")
         assert zlib.crc32(data[4:end]) == int.from_bytes(data[end : end + 4], "big")
         chunks[data[4:8]], data = data[8:end], data[end + 4 :]
-    assert struct.unpack(">II", chunks[b"IHDR"][:8]) == (WIDTH, HEIGHT)
-    rows = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(HEIGHT, WIDTH + 1)
+    assert struct.unpack(">II", chunks[b"IHDR"][:8]) == (WIDTH, height)
+    rows = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, WIDTH + 1)
     palette = np.array(chunks[b"PLTE"].hex(" ", 3).split())
     return chunks[b"iTXt"].split(b"\0")[-1].decode(), palette[rows[:, 1:]]
 
@@ -61,6 +56,16 @@ def test_marks_land_where_their_values_say(spark):
     assert [colour(8, value) for value in (20, 35, 40, 55, 70)] == [PAPER, BAND, LINE, BAND, PAPER]
 
 
+def test_a_long_title_is_wrapped_and_drawn_whole(spark):
+    def ink(title, height):
+        chart = series_frame("a", [1, 2], yhat=1.0, yhat_lower=0.0, yhat_upper=2.0, y_label="y")
+        figure = draw_forecasts(to_spark(spark, chart.assign(title=title)), ["name"], "y").first()
+        return np.count_nonzero(decode_png(figure[1], height)[1] == INK)
+
+    # A full stop is one dot of 2 by 2 pixels.
+    assert ink("." * 450, HEIGHT + 60) - ink("", HEIGHT) == 4 * 450
+
+
 def test_every_state_gets_its_charts(spark, any_dir, awkward_dir):
     rows = draw_state_figures(spark, any_dir, changepoints=True).collect()
     assert len({row["state"] for row in rows}) == len(rows) > 3
@@ -89,13 +94,3 @@ def test_exported_files_hold_exactly_the_decoded_payloads(spark, any_dir, tmp_pa
         assert (file_name == f"{state}_{kind}.png") == bool(re.fullmatch("[A-Za-z0-9]{1,9}", state))
         names.append(file_name)
     assert sorted(names) == sorted(path.name for path in folder.iterdir())
-
-
-def test_archives_hold_the_same_images(spark, any_dir, tmp_path):
-    images = []
-    for row in archive_state_figures(spark, any_dir, str(tmp_path)).collect():
-        assert (tmp_path / row["file_name"]).stat().st_size == row["n_bytes"]
-        with zipfile.ZipFile(tmp_path / row["file_name"]) as archive:
-            images += map(archive.read, archive.namelist())
-    expected = [image for image in expected_images(any_dir).values() if isinstance(image, bytes)]
-    assert sorted(images) == sorted(expected)

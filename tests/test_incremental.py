@@ -30,6 +30,7 @@ from tests.helpers import (
     assert_same_rows,
     day,
     district_history,
+    rows_on_disk,
     run_sql,
     series_frame,
     to_spark,
@@ -89,7 +90,7 @@ def test_resuming_skips_published_parts_and_ignores_half_written_ones(
     spark, tmp_path, fits, monkeypatch
 ):
     series = histories(to_spark(spark, *[series_frame(n, Y + n) for n in range(12)]), ALONE)
-    stored = StoredTable(spark, str(tmp_path), F.col("name") % 3)
+    stored = StoredTable(spark, str(tmp_path), "name % 3")
     stop_on_publish(monkeypatch, stored, attempt=2)
     with pytest.raises(OSError, match="stopped"):
         forecast_in_parts(stored, series, ALONE)
@@ -101,6 +102,17 @@ def test_resuming_skips_published_parts_and_ignores_half_written_ones(
     assert_equals_batch(stored.read().drop("n_obs"), forecast_ahead(fit(series, ALONE)))
 
 
+@pytest.mark.parametrize("parts", [2, 5])
+def test_resuming_with_other_parts_and_more_series_equals_one_run(spark, tmp_path, fits, parts):
+    series = histories(to_spark(spark, *[series_frame(n, Y + n) for n in range(16)]), ALONE)
+    stopped = StoredTable(spark, str(tmp_path), by_hash(["name"], 3))
+    assert not forecast_in_parts(stopped, series.where("name < 9"), ALONE, max_parts=1)
+    resumed = StoredTable(spark, str(tmp_path), by_hash(["name"], parts))
+    assert forecast_in_parts(resumed, series, ALONE)
+    assert fits.value == 16
+    assert_equals_batch(resumed.read().drop("n_obs"), forecast_ahead(fit(series, ALONE)))
+
+
 def test_resumed_districts_equal_one_run(spark, any_dir):
     fitted = fit_chain(district_histories(spark, any_dir, DEATHS_FROM_CASES), DEATHS_FROM_CASES)
     batch = forecast_ahead(fitted).select("*", "model.n_obs")
@@ -114,20 +126,46 @@ def test_streamed_summaries_equal_one_run(spark, any_dir):
 
 def test_a_batch_refits_only_the_series_it_touches(spark, tmp_path, fits):
     inbox = Inbox(to_spark(spark, *[series_frame(n, Y + n) for n in range(9)]), ["name"])
-    days = StoredTable(spark, str(tmp_path / "days"), by_month())
+    days = StoredTable(spark, str(tmp_path / "days"), by_hash(["name"], 4))
     summaries = StoredTable(spark, str(tmp_path / "summaries"), by_hash(["name"], 2))
     replay(keep_outlook(inbox.stream(), days, summaries, ALONE), str(tmp_path / "state"), inbox)
     assert summaries.version() > 2
     assert summaries.read().count() == fits.value == 9
 
 
+def test_a_batch_reads_only_the_buckets_it_touches(spark, tmp_path, monkeypatch):
+    inbox = Inbox(to_spark(spark, *[series_frame(n, Y + n) for n in range(6)]), ["name"])
+    days, summaries = (StoredTable(spark, str(tmp_path / name), "name") for name in "ab")
+    read, buckets_read = days.read, []
+
+    def recording_read(partitions=(), matching=None):
+        buckets_read.extend(partitions)
+        return read(partitions, matching)
+
+    monkeypatch.setattr(days, "read", recording_read)
+    replay(keep_outlook(inbox.stream(), days, summaries, ALONE), str(tmp_path / "state"), inbox)
+    assert sorted(buckets_read) == list(range(6))
+
+
+@pytest.mark.parametrize("n_entities", [10, 100])
+def test_one_late_report_writes_two_rows_however_large_the_table(spark, tmp_path, n_entities):
+    stored = StoredTable(spark, str(tmp_path), by_month())
+    columns = ["name", "date", "total", "received_at", "report_id"]
+    reports = [(name, day(n), n, 0, 0) for name in range(n_entities) for n in range(50)]
+    for batch in (reports, [(3, day(20), 99, 1, 1)]):
+        merge_increments(stored, spark.createDataFrame(batch, columns), ["name"], ["total"])
+    assert rows_on_disk(tmp_path) == len(reports) + 2
+    changed = stored.read().where("abs(daily_total) > 1")
+    assert tuples(changed.select("date", "daily_total")) == [(day(20), 80), (day(21), -78)]
+
+
 def test_old_months_are_read_only_to_bridge_a_long_gap(spark, tmp_path, monkeypatch):
     stored = StoredTable(spark, str(tmp_path), by_month())
     read, months_read = stored.read, set()
 
-    def recording_read(partitions=None):
+    def recording_read(partitions=None, matching=None):
         months_read.update(stored.partitions() if partitions is None else partitions)
-        return read(partitions)
+        return read(partitions, matching)
 
     def merge(*reports):
         rows = [(name, day(offset), total, 0, 0) for name, offset, total in reports]
@@ -138,7 +176,7 @@ def test_old_months_are_read_only_to_bridge_a_long_gap(spark, tmp_path, monkeypa
 
     monkeypatch.setattr(stored, "read", recording_read)
     assert merge(("a", 0, 1), ("a", 40, 2), ("a", 70, 4), ("b", 1, 5)) == [0, 1, 2, 0]
-    assert (merge(("a", 100, 9)), months_read) == ([0, 1, 2, 5, 0], {201903, 201904})
+    assert (merge(("a", 100, 9)), months_read) == ([0, 1, 2, 5, 0], {201903})
     assert merge(("b", 100, 12)) == [0, 1, 2, 5, 0, 7]
     assert merge(("b", 2, 6)) == [0, 1, 2, 5, 0, 1, 6]
 

@@ -196,6 +196,7 @@ def test_impossible_specifications_are_refused(settings):
         ModelSpec(**settings)
 
 
-def test_a_measure_may_not_be_named_like_a_result():
+def test_a_table_of_days_refuses_a_measure_named_like_a_result(rows):
+    roles = Roles(("name",), "y", ("trend",))
     with pytest.raises(ValueError, match="trend"):
-        Roles(("name",), "y", ("trend",))
+        fit(histories(rows.withColumnRenamed("x", "trend"), roles), roles)

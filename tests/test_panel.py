@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from seriescast.operators import panel
 from seriescast.operators.keys import below, count_keys
+from seriescast.operators.series import unpack
 from seriescast.operators.wide import WideCounts
 from seriescast.plans.tables import COUNTY, STATE, warehouse
-from tests.helpers import day, physical_plan, tuples
+from tests.helpers import day, final_plan, tuples
 
 ENTITY = ["group", "code"]
+WIDE_SCAN = re.compile("FileScan.*_2020.*")
 
 
 def wide(spark, rows, offsets):
@@ -61,6 +63,8 @@ def test_shortcuts_agree_with_forming_every_pair(spark, n_measures):
         gains[group, date].append(values[n_measures:])
     totals = [(*key, *map(sum, zip(*rows))) for key, rows in gains.items()]
     assert tuples(panel.daily_totals(measures, ENTITY, ["group"])) == sorted(totals, key=repr)
+    per_entity = tuples(panel.daily_totals(measures, ENTITY, ENTITY))
+    assert tuples(unpack(panel.daily_series(measures, ENTITY))) == per_entity
 
 
 def test_totals_of_a_much_repeated_entity_do_not_form_its_billions_of_pairs(spark):
@@ -79,13 +83,25 @@ def test_tables_without_a_shared_date_give_no_rows(spark):
 
 def test_totals_scan_each_wide_table_once_with_the_bound_pushed_down(spark, awkward_dir):
     tables = warehouse(awkward_dir).load(spark, below("state", "AM"))
-    totals = panel.daily_totals(tables, COUNTY, STATE)
-    totals.collect()
-    final_plan = physical_plan(totals).split("== Initial Plan ==")[0]
-    wide_scans = re.findall("FileScan.*_2020.*", final_plan)
+    plan = final_plan(panel.daily_totals(tables, COUNTY, STATE))
+    wide_scans = WIDE_SCAN.findall(plan)
     assert len(wide_scans) == 2
     assert all("LessThan(state,AM)" in scan for scan in wide_scans)
-    assert "Window" not in final_plan
+    assert "Window" not in plan
+    # Between a scan and its first shuffle, the counts are summed.
+    assert all("partial_sum" in above.split("Exchange")[-1] for above in WIDE_SCAN.split(plan)[:2])
+
+
+def test_the_panel_shuffles_each_table_once_before_its_join(spark, awkward_dir):
+    plan = final_plan(panel.daily_panel(warehouse(awkward_dir).load(spark), COUNTY))
+    assert len(WIDE_SCAN.findall(plan)) == 2
+    assert "RoundRobin" not in plan and plan.count("- Exchange hashpartitioning") == 3
+
+
+def test_unrepeated_entities_are_packed_after_one_shuffle(spark, awkward_dir):
+    plan = final_plan(panel.daily_series(warehouse(awkward_dir).load(spark), COUNTY))
+    *above_scans, _ = WIDE_SCAN.split(plan)
+    assert [above.count("- Exchange") for above in above_scans] == [1, 1]
 
 
 @pytest.mark.parametrize(("bound", "kept"), [("AM", 2), ("A'M", 0), ("Z", 4), ("", 5), (None, 5)])

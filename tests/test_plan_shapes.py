@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from seriescast.operators.models import fit
+from seriescast.operators.regressors import match_plans
 from seriescast.plans import district_backtests, district_forecasts, district_inputs, ingest
 from seriescast.plans.report_feed import approx_reporting_counties
-from seriescast.plans.tables import COUNTY, export_lines
+from seriescast.plans.tables import COUNTY, DEATHS_FROM_CASES, district_histories, table
 from seriescast.sources.exports import parse_counts
-from tests.helpers import physical_plan
+from tests.helpers import final_plan, physical_plan
 
 # The columns that a generator carries along, and those that it produces.
 GENERATOR = re.compile(r"Generate .*?(?:, \[([^][]*)\])?, (?:true|false), \[(.*)\]$", re.MULTILINE)
@@ -56,9 +59,24 @@ def test_a_forecast_reads_only_its_columns_and_shuffles_twice(spark, awkward_dir
     assert plan.count("Exchange") == 2
 
 
-def test_filters_do_not_parse_a_line_again(spark, awkward_dir):
-    rows = parse_counts(export_lines(spark, awkward_dir)["cases"], COUNTY).rows
-    assert physical_plan(rows.where("state < 'AM'").dropna()).count("from_json(ArrayType") == 1
+def test_each_line_is_read_and_parsed_once(spark, awkward_dir):
+    reads, lines = spark.sparkContext.accumulator(0), table(spark, awkward_dir, "case_lines")
+    counted = F.udf(lambda line: reads.add(1) or line, "string").asNondeterministic()
+    rows = parse_counts(lines.select(counted("line").alias("line")), COUNTY).rows
+    assert "from_json(ArrayType" not in final_plan(rows.where("state < 'AM'").dropna())
+    assert reads.value == lines.count()
+
+
+def test_packed_plans_are_never_broadcast(spark, awkward_dir):
+    models = fit(district_histories(spark, awkward_dir, DEATHS_FROM_CASES), DEATHS_FROM_CASES)
+    plans = table(spark, awkward_dir, "district_plans")
+    matched = match_plans(models.drop("points"), plans, DEATHS_FROM_CASES)
+    assert "Broadcast" not in final_plan(matched)
+
+
+def test_only_days_that_fall_short_become_rows(spark, awkward_dir):
+    plan = physical_plan(district_inputs.missing_future_regressors(spark, awkward_dir))
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Join")
 
 
 def test_overall_reach_reuses_the_weekly_sketches(spark, awkward_dir):

@@ -9,9 +9,10 @@ from pyspark.errors import PythonException
 
 from seriescast.plans.ingest import load_counts_long, scan_wide_json
 from seriescast.plans.ingest_sql import LONG_COUNTS
-from seriescast.sources.exports import ExportSource
+from seriescast.sources.exports import ExportSource, read_lines, validate_lines
 from seriescast.sources.files import read_binary_files, read_text_files, write_files, zip_files
-from seriescast.sources.warehouse import CATALOG, WarehouseSource, option_from_file
+from seriescast.sources.warehouse import CATALOG, Query, WarehouseSource, option_from_file
+from seriescast.streaming.exports import pair_exports
 from tests.awkward_tables import BROKEN_LINES
 from tests.helpers import assert_same_rows, run_sql, tuples
 
@@ -46,6 +47,24 @@ def test_wide_tables_load_from_the_catalog(spark, wide_table):
     assert cells(spark, WarehouseSource({"n": "wide_counts"}, CATALOG, prefix="d_")) == CELLS
 
 
+def test_wide_tables_load_by_query(spark, wide_table):
+    wide_table.createOrReplaceTempView("all_counts")
+    query = Query("SELECT * FROM all_counts WHERE code = '01'")
+    assert cells(spark, WarehouseSource({"n": query}, CATALOG, prefix="d_")) == CELLS[:2]
+
+
+def test_numbers_with_an_exponent_are_unusable_at_any_size(spark, tmp_path):
+    numbers = ["1e3", "2.5E1", "1e7", '"1e3"', "-4E+0", "12345678.9", "7"]
+    fields = ", ".join(f'"_2020_03_0{n}": {number}' for n, number in enumerate(numbers, 1))
+    (tmp_path / "export.json").write_text(f'{{"code": "01", {fields}}}')
+    loaded = cells(spark, ExportSource({"n": str(tmp_path)}, ["code"]))
+    assert [count for *_, count in loaded] == [*[None] * 5, 12345678, 7]
+    lines = read_lines(spark, str(tmp_path)).selectExpr("'n' AS measure", "1 AS line_id", "line")
+    assert validate_lines(lines, ["code"], []).select("n_usable", "n_bad").first() == (2, 5)
+    streamed = pair_exports({"a": lines, "b": lines}, ["code"])
+    assert tuples(streamed.select("a")) == [(12345678,), (7,)]
+
+
 def test_exports_may_have_windows_line_ends_and_repeated_names(spark, tmp_path):
     export = tmp_path / "export.json"
     export.write_bytes(
@@ -99,6 +118,15 @@ def test_archives_are_bounded_and_hold_every_file_once(spark):
     assert sorted(entries) == [(n, -n) for n in range(25_000)]
 
 
+def test_the_files_of_a_key_share_an_archive_whatever_the_partitions(spark):
+    files = spark.range(90).selectExpr("id % 30 AS key", "string(id) AS file_name", "'' AS content")
+    archives = tuples(zip_files(files, "key", per_archive=10))
+    assert archives == tuples(zip_files(files.repartition(7), "key", per_archive=10))
+    for _, content, n_files in archives:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            assert 3 * len({int(name) % 30 for name in archive.namelist()}) == n_files
+
+
 def test_a_settings_file_becomes_one_option(spark, tmp_path):
     # The settings are made up for this test.
     (tmp_path / "settings.json").write_text('{\n"project": "demo"\n}\n')

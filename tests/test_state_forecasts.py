@@ -7,7 +7,12 @@ import pandas as pd
 import pytest
 
 from seriescast.plans import state_forecasts as jobs
-from seriescast.plans.county_panel_sql import DAILY_PANEL, PANEL_FROM_FILES, STATE_HISTORY
+from seriescast.plans.county_panel_sql import (
+    DAILY_PANEL,
+    PANEL_FROM_FILES,
+    PANEL_WITH_REPORTS,
+    STATE_HISTORY,
+)
 from seriescast.plans.run import run_forecast
 from seriescast.plans.streams_sql import REPORTED_STATE_HISTORY
 from seriescast.plans.tables import COUNTY, warehouse
@@ -49,6 +54,29 @@ def test_run_exports_its_summary_charts_and_backtest(outlook, output, history):
     assert len(pd.read_parquet(output / "forecast_chart")) == len(history) + 90 * n_states
     assert len(pd.read_parquet(output / "error_chart")) == 180 * n_folds * n_states
     assert len(pd.read_parquet(output / "rmse_by_horizon")) == 180 * n_states
+    files = (output / "sentences").glob("*.json")
+    told = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert sorted(row["state"] for row in told) == sorted(outlook["state"])
+    assert all(row["sentence"].startswith("Forecast ") for row in told)
+
+
+def test_publication_is_current_with_the_reports(spark, any_dir, tmp_path, fits, caplog):
+    with caplog.at_level(logging.INFO, "seriescast"):
+        published = jobs.publish_current_forecasts(spark, any_dir, str(tmp_path), "lost", True)
+    rows = to_pandas(published)
+    history = daily_deaths(any_dir, differenced(f"({PANEL_WITH_REPORTS})"), "state")
+    assert_plausible_outlook(rows, history, "state")
+    states = history.groupby("state")
+    assert list(rows["total_deaths"]) == list(states["deaths"].sum()[rows["state"]])
+    spans = states["date"].apply(lambda dates: (max(dates) - min(dates)).days)
+    n_folds = np.maximum((spans - 720) // 90 + 1, 0)
+    assert fits.value == (2 + n_folds).sum()
+    assert len(list((tmp_path / "figures").iterdir())) == len(rows) + np.count_nonzero(n_folds)
+    files = sorted((tmp_path / "summary").glob("*.json"))
+    lines = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    pd.testing.assert_frame_equal(pd.DataFrame(lines), rows.astype({"date": str}))
+    assert rows["forecast_mean"].is_monotonic_increasing
+    assert f"Averages for {len(rows)} states" in caplog.text
 
 
 def test_run_refuses_to_replace_earlier_results(spark, data_dir, outlook, output):
@@ -131,7 +159,9 @@ def test_every_county_is_forecast(spark, any_dir):
 
 
 def test_county_forecasts_nearly_add_up_to_their_state(spark, data_dir, history):
-    states = to_pandas(jobs.compare_county_and_state_forecasts(spark, data_dir)).groupby("state")
+    days = to_pandas(jobs.compare_county_and_state_forecasts(spark, data_dir))
+    assert days["gap"].equals(days["county_yhat"] - days["state_yhat"])
+    states = days.groupby("state")
     n_counties = run_sql(data_dir, DAILY_PANEL).to_pandas().groupby("state")[COUNTY[1]].nunique()
     assert set(states.size()) == {90}
     assert states["n_counties"].max().to_dict() == n_counties.to_dict()
@@ -147,5 +177,6 @@ def test_forecasts_are_scored_on_the_days_that_were_reported(spark, data_dir, hi
     expected = reported[reported["state"].isin(history["state"])].query("1 <= horizon <= 90")
     for column in ("state", "date", "horizon", "deaths"):
         assert list(scores[column]) == list(expected[column])
+    assert scores["error"].equals(scores["yhat"] - scores["deaths"])
     errors = scores["error"].abs().groupby(scores["state"]).mean()
     assert (errors <= 2 * history.groupby("state")["deaths"].std()[errors.index]).mean() > 0.75

@@ -6,8 +6,8 @@ import pytest
 
 from seriescast.filesystem import FileSystem
 from seriescast.plans.county_panel import panel_by_state, store_panel_by_state
-from seriescast.sources.stored import StoredTable, by_month
-from tests.helpers import tuples
+from seriescast.sources.stored import StoredTable, by_hash, by_month
+from tests.helpers import rows_on_disk, tuples
 
 JANUARY, MARCH = datetime.date(2022, 1, 5), datetime.date(2022, 3, 5)
 STORED = [("a", JANUARY, 1), ("a", MARCH, 2), (None, MARCH, 3)]
@@ -24,14 +24,39 @@ def table(spark, tmp_path):
     return stored
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, table):
+def test_upsert_writes_only_its_own_rows(spark, table):
     january, before = table.read([202201]).inputFiles(), table.read()
-    updates = frame(spark, [(None, MARCH, 30), ("b", MARCH, 40)])
-    assert table.upsert(updates, ["key", "date"]) == {202203}
-    assert tuples(table.read()) == [*STORED[:2], ("b", MARCH, 40), (None, MARCH, 30)]
+    updates = [("b", MARCH, 40), (None, MARCH, 30)]
+    assert tuples(table.upsert(frame(spark, updates), ["key", "date"])) == updates
+    assert tuples(table.read()) == [*STORED[:2], *updates]
+    assert tuples(table.read(matching=frame(spark, updates[1:]).select("key"))) == updates[1:]
     assert table.read([202201]).inputFiles() == january
     assert tuples(before) == STORED
-    assert tuples(spark.read.parquet(*table.superseded())) == STORED[1:]
+    assert rows_on_disk(table.path) == len(STORED) + len(updates)
+
+
+def test_precedence_beats_arrival(spark, table):
+    table.upsert(frame(spark, [("a", JANUARY, 9), ("a", MARCH, None)]), ["key", "date"], ["value"])
+    assert tuples(table.read()) == [("a", JANUARY, 9), *STORED[1:]]
+
+
+def test_small_updates_are_merged_without_the_large_rest(spark, table, monkeypatch):
+    monkeypatch.setattr("seriescast.sources.stored._MAX_FOLDERS", 3)
+    table.replace(frame(spark, [(str(n), MARCH, n) for n in range(5000)]))
+    large = set(table.read().inputFiles())
+    for value in range(3):
+        table.upsert(frame(spark, [("7", MARCH, value)]), ["key", "date"])
+    files = set(table.read().inputFiles())
+    assert large < files and len(files) == len(large) + 1
+    assert tuples(table.read().where("key = '7'")) == [("7", MARCH, 2)]
+    assert spark.read.parquet(*table.superseded()).count() == len(STORED) + 3
+
+
+def test_a_table_keeps_the_layout_it_was_stored_with(spark, table):
+    reopened = StoredTable(spark, table.path, by_hash(["key"], 5))
+    reopened.upsert(frame(spark, [("a", MARCH, 20)]), ["key", "date"])
+    assert reopened.partitions() == {202201, 202203}
+    assert tuples(reopened.read()) == [STORED[0], ("a", MARCH, 20), STORED[2]]
 
 
 def test_an_update_that_stops_before_it_is_published_is_invisible(spark, table, monkeypatch):
