@@ -79,19 +79,19 @@ class _Element:
     is_link: bool
 
 
-def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """A page's distinct tag paths, each after its parent, and its blocks in page order."""
+def parse_blocks(html: str) -> tuple[str, list[TagPath], list[Block]]:
+    """A page's title, its distinct tag paths, each after its parent, and its blocks in order."""
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.paths, parser.blocks
+    return " ".join(parser.title.split()), parser.paths, parser.blocks
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.paths, self.blocks = [TagPath(0, "")], []
+        self.title, self.paths, self.blocks = "", [TagPath(0, "")], []
         self._numbers: dict[tuple, int] = {}
         self._open, self._open_tags = [_Element("", 0, 0, False, False)], Counter()
         self._texts, self._link_chars = [], 0
@@ -133,7 +133,9 @@ class _BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
+        if self._open[-1].tag == "title":
+            self.title = self.title or data
+        elif not self._open[-1].is_unseen:
             self._texts.append(data)
             if self._open[-1].is_link:
                 self._link_chars += len(data.strip())

@@ -10,7 +10,6 @@ A page is judged by its own paths alone, so the job needs no shuffle.
 
 from __future__ import annotations
 
-import math
 import re
 from dataclasses import dataclass
 
@@ -35,7 +34,7 @@ class ExtractionSpec:
 
     threshold: float = 0.5
     decay: float = 0.3
-    prior: float = 8.0
+    prior: float = 12.0
     max_link_share: float = 0.7
 
 
@@ -54,8 +53,8 @@ def extract_main_text(pages: DataFrame, spec: ExtractionSpec = ExtractionSpec())
 
 def content_blocks(html: str, spec: ExtractionSpec = ExtractionSpec()) -> list[str]:
     """What ``extract_main_text`` finds in one page."""
-    paths, blocks = parse_blocks(html)
-    headline = _headline(paths, blocks)
+    title, paths, blocks = parse_blocks(html)
+    headline = _headline(title, paths, blocks)
     is_furniture = _furniture(paths, headline)
     scores = _fused_ratios(paths, [block for block in blocks if not is_furniture[block.path]], spec)
     beside = _beside(paths, scores, headline)
@@ -82,14 +81,25 @@ def _inherited(paths: list[TagPath], marks: list[bool]) -> list[bool]:
     return marks
 
 
-def _headline(paths: list[TagPath], blocks: list[Block]) -> Block | None:
-    """The first top-level heading in the content, or else the first outside of furniture."""
+def _headline(title: str, paths: list[TagPath], blocks: list[Block]) -> Block | None:
+    """The heading that best repeats the ``title``, or else the first top-level one.
+
+    Headings in an article or the main element come first, and others must be outside of furniture.
+    """
     in_furniture = _inherited(paths, [path.is_furniture for path in paths])
-    in_content = [path.in_article or path.in_main for path in paths]
-    headings = [block for block in blocks if paths[block.path].tag == "h1"]
-    marked = (block for block in headings if in_content[block.path])
-    free = (block for block in headings if not in_furniture[block.path])
-    return next(marked, None) or next(free, None)
+    best, best_merit = None, ()
+    for block in blocks:
+        path = paths[block.path]
+        in_content = path.in_article or path.in_main
+        if path.tag == "h1":
+            is_candidate = in_content or not in_furniture[block.path]
+        else:
+            is_candidate = path.tag == "h2" and not in_furniture[block.path] and block.text in title
+        if is_candidate:
+            merit = (in_content, len(block.text) * (block.text in title))
+            if merit > best_merit:
+                best, best_merit = block, merit
+    return best
 
 
 def _furniture(paths: list[TagPath], headline: Block | None) -> list[bool]:
@@ -108,7 +118,7 @@ def _furniture(paths: list[TagPath], headline: Block | None) -> list[bool]:
 
 
 def _fused_ratios(paths: list[TagPath], blocks: list[Block], spec: ExtractionSpec) -> list[float]:
-    """Per path, the geometric mean of its length and punctuation, in total and per block."""
+    """Per path, a product of its length and punctuation, in total and, more weakly, per block."""
     on_path: dict[int, list[Block]] = {}
     for block in blocks:
         on_path.setdefault(block.path, []).append(block)
@@ -118,8 +128,9 @@ def _fused_ratios(paths: list[TagPath], blocks: list[Block], spec: ExtractionSpe
         links = sum(block.link_chars for block in own)
         if links <= spec.max_link_share * length:
             marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in own)
-            features = [length - links, (length - links) / len(own), marks, marks / len(own)]
-            scores[number] = math.prod(features) ** (1 / len(features))
+            totals = (length - links) * marks
+            ratios = (length - links) / len(own) * marks / len(own)
+            scores[number] = totals**0.5 * ratios**0.25
     return scores
 
 
@@ -138,16 +149,19 @@ def _beside(paths: list[TagPath], scores: list[float], headline: Block | None) -
 
 def _smoothed(paths: list[TagPath], scores: list[float], decay: float) -> list[float]:
     """Gather the scores up the tree of paths, then hand each container's sum down again."""
-    inside = [0.0] * len(paths)
+    inside, in_boxes, is_box = [0.0] * len(paths), [0.0] * len(paths), [False] * len(paths)
     for number in range(len(paths) - 1, 0, -1):
         path = paths[number]
         # A table cell with blocks in it is a column of the layout, and so a container.
         is_part = (path.tag in PROSE_TAGS and path.tag != "td") or paths[path.parent].in_article
         inside[path.parent] += scores[number] + inside[number] * (1 if is_part else decay)
+        is_box[number] = bool(path.names) and path.tag not in PROSE_TAGS and not inside[number]
+        in_boxes[path.parent] += scores[number] * is_box[number]
     levels = [scores[0] + inside[0]]
     for number, path in enumerate(paths[1:], 1):
-        # Bare text in a named box amid the paragraphs is an insert, and has to earn its place.
-        is_insert = path.names and path.tag not in PROSE_TAGS and not inside[number]
-        outer = scores[number] + decay * levels[path.parent] if is_insert else levels[path.parent]
+        outer = levels[path.parent]
+        # Named boxes of bare text are inserts, unless much of their container is written that way.
+        if is_box[number]:
+            outer = min(outer, in_boxes[path.parent] + decay * outer)
         levels.append(max(scores[number] + inside[number], outer))
     return levels

@@ -36,13 +36,17 @@ LAYOUTS = {
     "<script>var p = '<p>No.</p>';</script><button>Send</button><!-- <p>No.</p> --></div>",
     "table layout": f"<table><tr><td class=l>{MENU}<td class=m><h1>Title</h1>{BODY}"
     "<td class=r>Weather: dry.</table>",
+    "site name as top heading": "<div class=a><h1>Site</h1><p>News, views, and more.</p></div>"
+    f"<div class=b><h2>Title</h2>{BODY}</div>",
+    "boxes as paragraphs": "<div><h1>Title</h1>"
+    + "".join(f"<div class={name}>{text}</div>" for name, text in zip("wxyz", STORY)),
     "unclosed": "<article><h1>Title</h1>" + "".join(f"<p><b>{text}" for text in STORY),
 }
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_story_is_found_in_any_layout(layout):
-    page = f"<html><head><title>No</title><style>p {{}}</style></head><body>{LAYOUTS[layout]}"
+    page = f"<html><head><title>Title - Site</title><style>p {{}}</style></head><body>{LAYOUTS[layout]}"
     assert content_blocks(page) == ["Title", *STORY]
 
 
