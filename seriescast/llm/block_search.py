@@ -5,7 +5,8 @@ weighted by a query, bounds every score in the block. A query visits the blocks
 bound down, scores them from their forward index, and stops when the bounds fall below its k-th
 score (Mallia, Suel and Tonellotto, 2024). The more alike neighbouring ids are, the more is skipped.
 
-A task searches one segment of blocks for one batch of queries, so neither side has to be small.
+A task searches one segment of blocks for one batch of queries, so neither side has to be small. The
+segment around a query's own id goes first, and its k-th score is the floor for all the others.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriescast.llm.batches import list_bounds
 from seriescast.llm.frames import stage, total_before
 from seriescast.workspace import spread
 
-_TILE = ("segment", "batch")
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
 _NO_SCORE = np.iinfo(np.int64).min + 1
 _COMPONENTS_PER_STEP = 1 << 19
 
@@ -56,18 +57,28 @@ def top_k(
     batches = max(-(-queries.count() // spec.batch_rows), 1)
     segments = max(-(-vectors.count() // spec.segment_rows), 1)
     ranked = total_before(vectors, "place", F.lit(1), ["vec_id"])
-    ranked = ranked.withColumn("segment", F.expr(f"int(place div {spec.segment_rows})"))
-    dealt = queries.withColumn("batch", F.pmod(F.xxhash64("vec_id"), F.lit(batches)).cast("int"))
-
-    def tiles(rows: DataFrame, other: str, count: int) -> GroupedData:
-        copies = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return spread(copies.select(*_TILE, "vec_id", "vector"), *_TILE).groupBy(*_TILE)
-
-    def search(batch: pa.Table, segment: pa.Table) -> pa.Table:
-        return _search_tile(batch, segment.sort_by("vec_id"), k, spec.block_rows)
-
-    pairs = tiles(dealt.distinct(), "segment", segments).cogroup(tiles(ranked, "batch", batches))
-    found = pairs.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    segment = F.expr(f"int(place div {spec.segment_rows})").alias("segment")
+    ranked = stage(ranked.select("vec_id", "vector", segment), "segments")
+    batch = F.pmod(F.xxhash64("vec_id"), F.lit(batches)).cast("int")
+    queries = queries.distinct()
+
+    def search(asking: DataFrame, offered: DataFrame, *tile: str) -> DataFrame:
+        def search_tile(left: pa.Table, right: pa.Table) -> pa.Table:
+            return _search_tile(left, right.sort_by("vec_id"), k, spec.block_rows)
+
+        left, right = (spread(side, *tile).groupBy(*tile) for side in (asking, offered))
+        return left.cogroup(right).applyInArrow(search_tile, _FOUND)
+
+    homes = ranked.groupBy("vec_id").agg(F.min("segment").alias("segment"))
+    # Spark's estimates ignore the size of arrays, so the queries must not be broadcast.
+    at_home = queries.join(homes.hint("merge"), "vec_id")
+    floors = search(at_home.withColumn("floor", F.lit(_NO_SCORE)), ranked, "segment")
+    floors = floors.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") >= k, F.min("score")).alias("floor")
+    )
+    queries = queries.join(floors, "vec_id", "left").withColumn("batch", batch)
+    asking = queries.withColumn("segment", _each_of(segments))
+    found = search(asking, ranked.withColumn("batch", _each_of(batches)), "segment", "batch")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranks = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranks.where(F.col("rank") <= k)
@@ -85,22 +96,28 @@ class BlockIndex:
         self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
         self.blocks_scored = 0
 
-    def search(self, own: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per query the ids, other than its ``own``, and scores of its ``k`` best vectors."""
+    def search(
+        self, own: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = _NO_SCORE
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per query the ids, other than its ``own``, and scores of its ``k`` best vectors.
+
+        Vectors that score below a query's floor may be left out.
+        """
         bounds = np.hstack([queries, -queries]).clip(min=0) @ self._maxima.T
         best_ids = np.zeros((len(queries), k), np.int64)
         best = np.full((len(queries), k), _NO_SCORE)
         active = np.arange(len(queries))
         for turn in np.argsort(-bounds, axis=1).T:
             # A bound equal to the k-th score may still hide a tie with a smaller id.
-            active = active[bounds[active, turn[active]] >= best[active, -1]]
+            needed = np.maximum(best[:, -1], floors)
+            active = active[bounds[active, turn[active]] >= needed[active]]
             if not len(active):
                 break
             blocks = turn[active]
             self.blocks_scored += len(blocks)
             scores = np.einsum("qrc,qc->qr", self._forward[blocks], queries[active])
             scores[self._is_padding[blocks] | (self._ids[blocks] == own[active, None])] = _NO_SCORE
-            improves = scores.max(axis=1) >= best[active, -1]
+            improves = scores.max(axis=1) >= needed[active]
             rows = active[improves]
             ids = np.hstack([best_ids[rows], self._ids[blocks[improves]]])
             scores = np.hstack([best[rows], scores[improves]])
@@ -110,13 +127,17 @@ class BlockIndex:
         return best_ids, best
 
 
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     return stage(rows, "vectors").dropna().where(F.forall("vector", lambda x: x.isNotNull()))
 
 
 def _search_tile(batch: pa.Table, segment: pa.Table, k: int, block_rows: int) -> pa.Table:
-    own = batch["vec_id"].to_numpy()
+    own, floors = batch["vec_id"].to_numpy(), batch["floor"].fill_null(_NO_SCORE).to_numpy()
     ids, scores = np.zeros((len(batch), k), np.int64), np.full((len(batch), k), _NO_SCORE)
     if len(batch) and len(segment):
         lists = pa.concat_arrays([*batch["vector"].chunks, *segment["vector"].chunks])
@@ -127,7 +148,7 @@ def _search_tile(batch: pa.Table, segment: pa.Table, k: int, block_rows: int) ->
         index = BlockIndex(segment["vec_id"].to_numpy(), vectors, block_rows)
         step = max(_COMPONENTS_PER_STEP // (block_rows * vectors.shape[1]), 1)
         for rows in (slice(first, first + step) for first in range(0, len(batch), step)):
-            ids[rows], scores[rows] = index.search(own[rows], queries[rows], k)
+            ids[rows], scores[rows] = index.search(own[rows], queries[rows], k, floors[rows])
     found = {"query_id": np.repeat(own, k), "vec_id": ids.ravel(), "score": scores.ravel()}
     return pa.table(found).filter(scores.ravel() != _NO_SCORE)
 
