@@ -8,13 +8,16 @@ rows and empty tables get the results that the operators in ``seriescast.llm`` s
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.llm.curriculum import curriculum, cycle_schedules
 from seriescast.llm.frames import stage
 from seriescast.llm.jobs import SCHEDULES, corpus_encoder, corpus_toxicity_model
-from seriescast.llm.packing import cut_pieces, place_pieces
+from seriescast.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from seriescast.llm.simhash import drop_near_duplicates
 from seriescast.llm.substrings import remove_repeated_passages
 from seriescast.llm.toxicity import drop_toxic
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    assemble_sequences(run(spark, args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
