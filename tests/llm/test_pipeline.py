@@ -80,4 +80,6 @@ def test_every_token_of_the_mix_is_packed(stages, token_ids):
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_table(tmp_path, "labels", [], LABELS)
-    assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", [], SCHEMA)).count() == 0
+    corpus_pipeline.main([write_table(tmp_path, "documents", [], SCHEMA), str(tmp_path / "out")])
+    sequences = spark.read.parquet(str(tmp_path / "out"))
+    assert (sequences.columns[:2], sequences.count()) == (["sequence_id", "ids"], 0)
