@@ -25,9 +25,6 @@ UNDETERMINED = "und"
 _ODD = np.uint32(0x9E3779B1)
 # Every tenth example of a language is set aside for the temperature.
 _CALIBRATION_STEP = 10
-# Whole texts are told apart by their commonest n-grams alone. Excerpts of so many words teach the
-# model the others, which are all that a short text has.
-_EXCERPT_WORDS = (1, 2, 4, 12)
 
 
 @dataclass(frozen=True)
@@ -44,7 +41,7 @@ class LanguageSpec:
     max_languages: int = 256
     shard_examples: int = 2000
     epochs: int = 2
-    alpha: float = 1.0
+    alpha: float = 0.5
     beta: float = 0.05
     l1: float = 0.02
     l2: float = 0.01
@@ -162,21 +159,18 @@ def _train_shard(
 ) -> pa.Table:
     """One pass of FTRL-Proximal over ``shard``; returns how it changed the state."""
     z, n = state = start.copy()
-    random = np.random.default_rng(seed)
     shard = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
-    for whole, label in zip(shard["text"], shard["label"].to_pylist()):
-        words = whole.as_py().split()
-        firsts = random.integers(len(words), size=len(_EXCERPT_WORDS))
-        excerpts = [" ".join(words[at : at + size]) for at, size in zip(firsts, _EXCERPT_WORDS)]
-        for text in (whole.as_py(), *excerpts):
-            features, values = _tf_idf(text, idf, spec)
-            squares = n[features]
-            weights = _ftrl_weights(z[features], squares, spec)
-            errors = _softmax(values @ weights)
-            errors[label] -= 1
-            gradient = np.outer(values, errors)
-            n[features] = raised = squares + gradient**2
-            z[features] += gradient - (np.sqrt(raised) - np.sqrt(squares)) / spec.alpha * weights
+    # The hashes alone would put a common language first, as it was sampled from the lowest only.
+    shard = shard.take(np.random.default_rng(seed).permutation(len(shard)))
+    for text, label in zip(shard["text"], shard["label"].to_pylist()):
+        features, values = _tf_idf(text.as_py(), idf, spec)
+        squares = n[features]
+        weights = _ftrl_weights(z[features], squares, spec)
+        errors = _softmax(values @ weights)
+        errors[label] -= 1
+        gradient = np.outer(values, errors)
+        n[features] = raised = squares + gradient**2
+        z[features] += gradient - (np.sqrt(raised) - np.sqrt(squares)) / spec.alpha * weights
     change = (state - start).reshape(2, -1)
     cells = np.flatnonzero(change.any(axis=0))
     return pa.table({"cell": cells, "z": change[0, cells], "n": change[1, cells]})
@@ -236,7 +230,7 @@ def _tf_idf(text: str, idf: np.ndarray, spec: LanguageSpec) -> tuple[np.ndarray,
     """The text's features, and their values scaled to unit length."""
     features, counts = np.unique(_hashed_ngrams(text, spec), return_counts=True)
     features = features.astype(np.intp)
-    values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
+    values = counts.astype(np.float32) * idf[features]
     return features, values / np.sqrt(values @ values)
 
 

@@ -59,6 +59,20 @@ def test_the_model_is_sparse_calibrated_and_independent_of_partitions(examples,
     np.testing.assert_allclose(again.weights, model.weights, atol=1e-5)
 
 
+def test_a_thinly_sampled_language_is_not_forgotten(spark):
+    # Every text has a line in the common language, which must not become a sign of the other.
+    def text(seed, lang):
+        return f"{prose(seed, 20, SYLLABLES[lang])} {prose(-seed, 10, SYLLABLES['aa'])}"
+
+    sizes = {"aa": 3000, "bb": 150}
+    rows = [(n, text(n, lang), lang) for lang, size in sizes.items() for n in range(size)]
+    model = fit_languages(documents(spark, rows), LanguageSpec(examples_per_language=150))
+    unseen = documents(spark, [(n, text(n, lang), lang) for lang in sizes for n in (4000, 4001)])
+    right = identify_languages(unseen, model).where("lang = lang_pred")
+    scores = [row.score for row in right.collect()]
+    assert len(scores) == 4 and max(scores) - min(scores) < 0.05
+
+
 def test_nothing_to_learn_from(spark):
     model = fit_languages(documents(spark, []), SPEC)
     assert identify_languages(documents(spark, [(1, "kalo")]), model).first().lang_pred == "und"
