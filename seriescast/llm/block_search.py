@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from seriescast.llm.batches import list_bounds
 from seriescast.llm.frames import stage, total_before
-from seriescast.workspace import spread
+from seriescast.workspace import spread, task_count
 
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
 _NO_SCORE = np.iinfo(np.int64).min + 1
@@ -29,7 +29,10 @@ _COMPONENTS_PER_STEP = 1 << 19
 
 @dataclass(frozen=True)
 class SearchSpec:
-    """The rows in a block, in a segment and in a batch of queries. None changes a result."""
+    """The rows in a block, in a segment and in a batch of queries. None changes a result.
+
+    Segments are made smaller if some tasks would otherwise get none.
+    """
 
     block_rows: int = 32
     segment_rows: int = 8192
@@ -55,9 +58,11 @@ def top_k(
     """
     queries, vectors = _usable(queries), _usable(vectors)
     batches = max(-(-queries.count() // spec.batch_rows), 1)
-    segments = max(-(-vectors.count() // spec.segment_rows), 1)
+    n_vectors = max(vectors.count(), 1)
+    segment_rows = min(-(-n_vectors // task_count(vectors.sparkSession)), spec.segment_rows)
+    segments = -(-n_vectors // segment_rows)
     ranked = total_before(vectors, "place", F.lit(1), ["vec_id"])
-    segment = F.expr(f"int(place div {spec.segment_rows})").alias("segment")
+    segment = F.expr(f"int(place div {segment_rows})").alias("segment")
     ranked = stage(ranked.select("vec_id", "vector", segment), "segments")
     batch = F.pmod(F.xxhash64("vec_id"), F.lit(batches)).cast("int")
     queries = queries.distinct()
