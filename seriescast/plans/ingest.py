@@ -38,12 +38,12 @@ def load_counts_long(spark: SparkSession, data_dir: str, output: str | None = No
     """
     output = output or new_folder(spark, "long-counts")
     source = restore_exports(spark, data_dir)
-    lines = {measure: exports.read_lines(spark, path) for measure, path in source.paths.items()}
-    exports.unreadable_lines(stack(lines, "measure")).write.parquet(f"{output}/quarantine")
-    cells = {
-        measure: exports.parse_counts(rows, source.ids).cells().drop("previous")
-        for measure, rows in lines.items()
-    }
+    cells, unreadable = {}, {}
+    for measure, path in source.paths.items():
+        lines = exports.read_lines(spark, path)
+        counts, unreadable[measure] = exports.parse_export(lines, source.ids)
+        cells[measure] = counts.cells().drop("previous")
+    stack(unreadable, "measure").write.parquet(f"{output}/quarantine")
     return store(stack(cells, "measure"), f"{output}/counts")
 
 

@@ -79,11 +79,6 @@ def is_blank() -> Column:
     return F.col("line").rlike(r"\A[ \t]*\z")
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor one JSON object."""
-    return parse_lines(lines).where(F.col("fields").isNull() & ~is_blank()).drop("fields")
-
-
 def discover_dates(objects: DataFrame, prefix: str = DATE_PREFIX) -> dict[datetime.date, str]:
     """The date fields found in any object. Each is collected once, so the calendar bounds them."""
     layouts = objects.select(F.map_keys("fields").alias("headers")).distinct()
@@ -93,16 +88,25 @@ def discover_dates(objects: DataFrame, prefix: str = DATE_PREFIX) -> dict[dateti
 
 
 def parse_counts(lines: DataFrame, ids: Sequence[str], prefix: str = DATE_PREFIX) -> WideCounts:
-    """The ``ids`` and counts of every object; an unusable or absent cell is null.
+    """The ``ids`` and counts of every object; an unusable or absent cell is null."""
+    return parse_export(lines, ids, prefix)[0]
+
+
+def parse_export(
+    lines: DataFrame, ids: Sequence[str], prefix: str = DATE_PREFIX
+) -> tuple[WideCounts, DataFrame]:
+    """The counts of ``parse_counts``, and each ``line`` that is neither blank nor one JSON object.
 
     The lines are read and parsed once. The calendar and the counts come from the stored fields.
     """
-    objects = parse_lines(lines).where(F.col("fields").isNotNull())
-    objects = objects.select(*[F.col("fields")[name].alias(name) for name in ids], "fields")
-    objects = store(objects, new_folder(lines.sparkSession, "objects"))
+    unreadable = F.when(F.col("fields").isNull() & ~is_blank(), F.col("line")).alias("line")
+    named = [F.col("fields")[name].alias(name) for name in ids]
+    parsed = parse_lines(lines).select(*named, "fields", unreadable)
+    parsed = store(parsed, new_folder(lines.sparkSession, "objects"))
+    objects = parsed.where(F.col("fields").isNotNull())
     headers = discover_dates(objects, prefix)
     rows = objects.select(*ids, _aligned_counts(list(headers.values())).alias("counts"))
-    return WideCounts(rows, tuple(headers))
+    return WideCounts(rows, tuple(headers)), parsed.select("line").dropna()
 
 
 def _aligned_counts(headers: Sequence[str]) -> Column:
