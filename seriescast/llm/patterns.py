@@ -15,7 +15,7 @@ Plan = Counter[tuple[int, ...]]
 
 # Longer sequences have too many patterns, so only this many evenly spaced lengths enter the fit.
 _FITTED_LENGTHS = 4096
-_ROUNDS, _STEPS = 12, 40
+_PASSES, _STEPS = 12, 40
 
 
 def plan_packing(histogram: np.ndarray) -> Plan:
@@ -52,11 +52,11 @@ def full_patterns(is_present: np.ndarray) -> np.ndarray:
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The patterns with positive repeats in a least-squares fit to ``histogram``, and the repeats.
 
-    Each round admits the patterns that would lower the error fastest, refits the admitted ones and
-    dismisses those that end at zero. What the rounds leave unfitted is merely packed by best fit.
+    Each pass admits the patterns that would lower the error fastest, refits the admitted ones and
+    dismisses those that end at zero. What the passes leave unfitted is merely packed by best fit.
     """
     active, repeats = np.empty(0, np.int64), np.empty(0)
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         shortfall = _shortfall(patterns[active], repeats, histogram)
         gains = sum(shortfall[lengths] for lengths in patterns.T)
         gains[active] = 0

@@ -46,7 +46,7 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_story_is_found_in_any_layout(layout):
-    page = f"<html><head><title>Title - Site</title><style>p {{}}</style></head><body>{LAYOUTS[layout]}"
+    page = f"<head><title>Title - Site</title><style>p {{}}</style></head><body>{LAYOUTS[layout]}"
     assert content_blocks(page) == ["Title", *STORY]
 
 
