@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Elements that hold or structure running text.
 PROSE_TAGS = frozenset(
@@ -24,12 +26,14 @@ _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr"
     " notice popup modal newsletter subscribe signup nav navbar navigation menu breadcrumb"
     " breadcrumbs pagination header masthead footer copyright sidebar aside widget related share"
-    " social comment comments reply replies".split()
+    " social comment comments commentlist reply replies advertising sharing".split()
 )
+# First words of a class that describes its element without naming it, such as "has-sidebar".
+_DESCRIBING = ("has ", "with ", "without ", "no ", "category ", "tag ")
 # Elements whose content is not shown as text, and those that have no content.
 _UNSEEN_TAGS = frozenset(
     "title script style noscript template iframe object svg canvas audio video button select"
-    " textarea".split()
+    " textarea label datalist".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open blocks that a start tag ends, besides a paragraph.
@@ -43,20 +47,22 @@ _ENDS = {
 }
 _BLOCK_TAGS = PROSE_TAGS | _SECTION_TAGS | _FURNITURE_TAGS
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NUMBER = re.compile(r"[0-9]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass
-class TagPath:
+class TagPath(NamedTuple):
     """A path from the root, as its last step and the number of the path before that.
 
     ``is_furniture`` says that the step is a menu, an advert or the like. ``is_suspect`` says so
-    less surely: a form or a class such as ``with-sidebar`` may also wrap the whole page.
+    less surely: a form or a class such as ``sidebar-right`` may also wrap the whole page.
+    ``class_numbers`` tell apart columns such as ``col-8`` and ``col-4``.
     """
 
     parent: int
     tag: str
     names: tuple[str, ...] = ()
+    class_numbers: tuple[str, ...] = ()
     is_furniture: bool = False
     is_suspect: bool = False
     in_article: bool = False
@@ -80,7 +86,7 @@ class _Element:
 
 
 def parse_blocks(html: str) -> tuple[str, list[TagPath], list[Block]]:
-    """A page's title, its distinct tag paths, each after its parent, and its blocks in order."""
+    """A page's title, the path of every element, each after its parent, and its blocks in order."""
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
@@ -88,11 +94,23 @@ def parse_blocks(html: str) -> tuple[str, list[TagPath], list[Block]]:
     return " ".join(parser.title.split()), parser.paths, parser.blocks
 
 
+def merge_paths(
+    elements: list[TagPath], blocks: list[Block], apart: Container[int] = ()
+) -> list[TagPath]:
+    """The distinct paths, to which ``blocks`` are moved. Elements set ``apart`` keep their own."""
+    distinct, numbers = {}, [0] * len(elements)
+    for number, element in enumerate(elements):
+        path = element._replace(parent=numbers[element.parent])
+        numbers[number] = distinct.setdefault((path, number in apart), len(distinct))
+    for block in blocks:
+        block.path = numbers[block.path]
+    return [path for path, _ in distinct]
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.title, self.paths, self.blocks = "", [TagPath(0, "")], []
-        self._numbers: dict[tuple, int] = {}
         self._open, self._open_tags = [_Element("", 0, 0, False, False)], Counter()
         self._texts, self._link_chars = [], 0
 
@@ -102,10 +120,12 @@ class _BlockParser(HTMLParser):
                 self.handle_data(" ")
             return
         attributes = {name: value or "" for name, value in attrs}
-        is_block = tag in _BLOCK_TAGS
+        is_block = _is_block(tag)
         if is_block:
             self._end_implied(tag)
             self.end_block()
+        elif tag == "a":
+            self._close_innermost(tag, self._open[-1].block_depth)
         outer = self._open[-1]
         is_unseen = outer.is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attributes)
         if is_block:
@@ -120,17 +140,13 @@ class _BlockParser(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
+        if is_block := _is_block(tag):
             self.end_block()
-        if not self._open_tags[tag]:
-            return
+        elif tag == "br":
+            self.handle_data(" ")
         # Misplaced formatting, as in <b><p>one</b> two</p>, must not end the block around it.
-        ends_blocks = tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS or tag == "a"
-        floor = 0 if ends_blocks else self._open[-1].block_depth
-        for depth in range(len(self._open) - 1, floor, -1):
-            if self._open[depth].tag == tag:
-                self._close(depth)
-                break
+        ends_blocks = is_block or tag in _UNSEEN_TAGS or tag == "a"
+        self._close_innermost(tag, 0 if ends_blocks else self._open[-1].block_depth)
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].tag == "title":
@@ -157,6 +173,14 @@ class _BlockParser(HTMLParser):
                 break
             self._close(block.block_depth)
 
+    def _close_innermost(self, tag: str, floor: int) -> None:
+        if not self._open_tags[tag]:
+            return
+        for depth in range(len(self._open) - 1, floor, -1):
+            if self._open[depth].tag == tag:
+                self._close(depth)
+                break
+
     def _close(self, depth: int) -> None:
         if depth <= self._open[-1].block_depth:
             self.end_block()
@@ -165,26 +189,33 @@ class _BlockParser(HTMLParser):
         del self._open[depth:]
 
     def _path(self, parent: int, tag: str, attributes: dict[str, str]) -> int:
-        role, names = attributes.get("role"), _names(attributes)
-        number = self._numbers.setdefault((parent, tag, role, names), len(self.paths))
-        if number == len(self.paths):
-            outer = self.paths[parent]
-            # The id of a heading repeats its words, which say nothing about its role.
-            hints = () if tag[1:].isdigit() else names
-            is_furniture = (
-                tag in _FURNITURE_TAGS
-                or role in _FURNITURE_ROLES
-                or not _FURNITURE_WORDS.isdisjoint(hints)
-                # An article within an article is a comment on it.
-                or (tag == "article" and outer.in_article)
-            )
-            is_suspect = tag == "form" or not _FURNITURE_WORDS.isdisjoint(" ".join(hints).split())
-            in_article = outer.in_article or "article" in (tag, role)
-            in_main = outer.in_main or "main" in (tag, role)
-            self.paths.append(
-                TagPath(parent, tag, names, is_furniture, is_suspect, in_article, in_main)
-            )
-        return number
+        outer, role, names = self.paths[parent], attributes.get("role"), _names(attributes)
+        # The id of a heading repeats its words, which say nothing about its role.
+        hints = [] if tag[1:].isdigit() else [n for n in names if not n.startswith(_DESCRIBING)]
+        is_furniture = (
+            tag in _FURNITURE_TAGS
+            or role in _FURNITURE_ROLES
+            or not _FURNITURE_WORDS.isdisjoint([*hints, attributes.get("itemprop")])
+            # An article within an article is a comment on it.
+            or (tag == "article" and outer.in_article)
+        )
+        is_suspect = (
+            tag == "form"
+            or attributes.get("aria-hidden") == "true"
+            or not _FURNITURE_WORDS.isdisjoint([*" ".join(hints).split(), *tag.split("-")])
+        )
+        numbers = tuple(_NUMBER.findall(attributes.get("class", "")))
+        in_article = outer.in_article or "article" in (tag, role)
+        in_main = outer.in_main or "main" in (tag, role)
+        self.paths.append(
+            TagPath(parent, tag, names, numbers, is_furniture, is_suspect, in_article, in_main)
+        )
+        return len(self.paths) - 1
+
+
+def _is_block(tag: str) -> bool:
+    """A custom element is one if it is named like furniture, such as ``cookie-banner``."""
+    return tag in _BLOCK_TAGS or ("-" in tag and not _FURNITURE_WORDS.isdisjoint(tag.split("-")))
 
 
 def _names(attributes: dict[str, str]) -> tuple[str, ...]:

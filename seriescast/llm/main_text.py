@@ -11,13 +11,14 @@ A page is judged by its own paths alone, so the job needs no shuffle.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from seriescast.llm.batches import text_udf
-from seriescast.llm.html_blocks import PROSE_TAGS, Block, TagPath, parse_blocks
+from seriescast.llm.html_blocks import PROSE_TAGS, Block, TagPath, merge_paths, parse_blocks
 
 # Marks that end or divide sentences in Latin, Chinese, Japanese, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?。、，；：！？،؛؟।]")
@@ -53,10 +54,12 @@ def extract_main_text(pages: DataFrame, spec: ExtractionSpec = ExtractionSpec())
 
 def content_blocks(html: str, spec: ExtractionSpec = ExtractionSpec()) -> list[str]:
     """What ``extract_main_text`` finds in one page."""
-    title, paths, blocks = parse_blocks(html)
-    headline = _headline(title, paths, blocks)
-    is_furniture = _furniture(paths, headline)
-    scores = _fused_ratios(paths, [block for block in blocks if not is_furniture[block.path]], spec)
+    title, elements, blocks = parse_blocks(html)
+    headline = _headline(title, elements, blocks)
+    is_furniture = _furniture(elements, headline)
+    blocks = [block for block in blocks if not is_furniture[block.path]]
+    paths = merge_paths(elements, blocks, apart=_story_holders(elements, blocks, headline))
+    scores = _fused_ratios(paths, blocks, spec)
     beside = _beside(paths, scores, headline)
     weighted = [
         score * spec.prior ** (path.in_article + path.in_main + is_beside)
@@ -102,19 +105,54 @@ def _headline(title: str, paths: list[TagPath], blocks: list[Block]) -> Block |
     return best
 
 
-def _furniture(paths: list[TagPath], headline: Block | None) -> list[bool]:
-    """Whether each path leads through furniture. What holds the headline or main part is none."""
-    wrappers = set()
-    mains = [number for number, path in enumerate(paths) if path.tag == "main"]
-    for number in [*mains, headline.path] if headline else mains:
-        while number not in wrappers:
-            wrappers.add(number)
-            number = paths[number].parent
+def _holders(elements: list[TagPath], held: Iterable[int]) -> set[int]:
+    """The ``held`` elements and all that enclose them."""
+    holders = set()
+    for number in held:
+        while number not in holders:
+            holders.add(number)
+            number = elements[number].parent
+    return holders
+
+
+def _furniture(elements: list[TagPath], headline: Block | None) -> list[bool]:
+    """Whether each element lies in furniture.
+
+    What holds the headline or the main part is none, nor is a form around a menu or an article.
+    """
+
+    def tagged(*tags: str) -> list[int]:
+        return [number for number, element in enumerate(elements) if element.tag in tags]
+
+    wrappers = _holders(elements, [*tagged("main"), headline.path if headline else 0])
+    wrappers |= _holders(elements, tagged("nav", "article")).intersection(tagged("form"))
     marks = [
-        (path.is_furniture or path.is_suspect) and number not in wrappers
-        for number, path in enumerate(paths)
+        (element.is_furniture or element.is_suspect) and number not in wrappers
+        for number, element in enumerate(elements)
     ]
-    return _inherited(paths, marks)
+    return _inherited(elements, marks)
+
+
+def _story_holders(
+    elements: list[TagPath], blocks: list[Block], headline: Block | None
+) -> set[int]:
+    """The elements around the headline that must not share a path with their look-alikes.
+
+    These are its article, as opposed to teasers, and unnamed boxes with most of the page's text.
+    """
+    if headline is None:
+        return set()
+    lengths = [0] * len(elements)
+    for block in blocks:
+        lengths[block.path] += len(block.text) - block.link_chars
+    for number in range(len(elements) - 1, 0, -1):
+        lengths[elements[number].parent] += lengths[number]
+
+    def is_story(number: int) -> bool:
+        tag, names = elements[number].tag, elements[number].names
+        return tag == "article" or (tag == "div" and not names and 2 * lengths[number] > lengths[0])
+
+    return set(filter(is_story, _holders(elements, [headline.path])))
 
 
 def _fused_ratios(paths: list[TagPath], blocks: list[Block], spec: ExtractionSpec) -> list[float]:

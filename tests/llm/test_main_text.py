@@ -41,6 +41,21 @@ LAYOUTS = {
     "boxes as paragraphs": "<div><h1>Title</h1>"
     + "".join(f"<div class={name}>{text}</div>" for name, text in zip("wxyz", STORY)),
     "unclosed": "<article><h1>Title</h1>" + "".join(f"<p><b>{text}" for text in STORY),
+    "unclosed link": f"<a href=x>Home<a href=y>About</a><div><h1>Title</h1>{BODY}</div>",
+    "teasers": f"<main><article><h1>Title</h1>{BODY}</article>"
+    + f"<article><h3><a href=x>Another story</a></h3>{REMARK}</article>" * 3,
+    "bare boxes": f"<div><p>Welcome!</p></div><div>{MENU}</div><div><h1>Title</h1>{BODY}</div>"
+    "<div><p>All rights reserved.</p></div>",
+    "lead in a bare box": f"<div><div><h1>Title</h1>{BODY.replace('</p>', '</p></div><div>', 1)}",
+    "numbered columns": f"<div class=col-8><h1>Title</h1>{BODY}</div><div class=col-4>{REMARK}",
+    "furniture by other marks": f"<div><h1>Title</h1>{BODY}<cookie-banner>{REMARK}</cookie-banner>"
+    f"<div itemprop=comment>{REMARK}</div><div aria-hidden=true>{REMARK}</div>"
+    f"<ol class=commentlist><li>{REMARK}</ol><label>Your address <input></label></div>",
+}
+WRAPPERS = {
+    "described box": f"<div class='page has-sidebar'>{BODY}<div class=sidebar>{REMARK}</div></div>",
+    "filed article": f"<article class='post category-social'>{BODY}</article><p>Imprint</p>",
+    "form": f"<form><nav>{MENU}</nav><div>{BODY}</div></form><form>{REMARK}</form>",
 }
 
 
@@ -50,6 +65,11 @@ def test_the_story_is_found_in_any_layout(layout):
     assert content_blocks(page) == ["Title", *STORY]
 
 
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_a_story_without_a_headline_is_not_mistaken_for_furniture(wrapper):
+    assert content_blocks(WRAPPERS[wrapper]) == STORY
+
+
 def test_ratios_alone_find_a_story_without_any_hint():
     page = f"<div class=a><p>Home</p><p>About</p></div><div class=b>{BODY}</div><div>© 2020</div>"
     assert content_blocks(page) == STORY
@@ -65,6 +85,7 @@ def test_text_is_decoded_and_single_spaced():
     page = "<p>\n A&amp;B &lt;i&gt; &#x1F600;&#233;,  un<b>der</b>\t<a href=x>line</a><br>end. </p>"
     assert content_blocks(page) == ["A&B <i> 😀é, under line end."]
     assert content_blocks("<b><p>one</b> two</p>") == ["one two"]
+    assert content_blocks("<p>one</br>t<my-mark>w</my-mark>o</p>") == ["one two"]
 
 
 def test_very_deep_and_very_long_pages_are_read_whole():
