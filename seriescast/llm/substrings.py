@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 
 from seriescast.llm.batches import list_bounds, text_batches, text_udf
 from seriescast.llm.frames import DOC_KEY, doc_key, first_per, stage
-from seriescast.llm.words import spaced_bytes, split_words
+from seriescast.llm.words import sequence_hashes, spaced_bytes, split_words
 from seriescast.workspace import spread, temporary
 
 _PLACE = (*DOC_KEY, "start")
 _RUN = "doc bigint, variant bigint, start int, n_windows int, minimiser bigint"
 _CUT = "struct<text: string, removed: array<struct<start: bigint, end: bigint>>>"
-_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -124,7 +123,7 @@ def _find_runs(spec: WindowSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[
         n_windows = len(words) - spec.window_words + 1
         if n_windows < 1:
             continue
-        hashes = _sequence_hashes(words, spec.minimiser_words)
+        hashes = sequence_hashes(words, spec.minimiser_words)
         lowest = functools.reduce(np.minimum, [hashes[i : i + n_windows] for i in range(choices)])
         place = np.arange(n_windows)
         row = np.repeat(np.arange(len(docs)), np.diff(bounds))[:n_windows]
@@ -144,24 +143,6 @@ def _find_runs(spec: WindowSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
-def _sequence_hashes(words: pa.Array, length: int) -> np.ndarray:
-    """A hash of every ``length`` consecutive words. Anagrams collide, which only costs time."""
-    data, starts = spaced_bytes(words)
-    byte_hashes = _mixed(np.arange(1, 257, dtype=np.uint64))
-    word_hashes = np.add.reduceat(byte_hashes[np.frombuffer(data, np.uint8)], starts[:-1])
-    hashes = np.zeros(len(words) - length + 1, np.uint64)
-    for place in range(length):
-        hashes = hashes * _ODD + word_hashes[place : place + len(hashes)]
-    return _mixed(hashes)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    for _ in range(2):
-        values = values * _ODD
-        values ^= values >> np.uint64(32)
-    return values
-
-
 def _pack_runs(spec: WindowSpec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_batches(batches):
         words, bounds = split_words(docs["text"])

@@ -12,6 +12,7 @@ from seriescast.llm.batches import list_bounds, offsets
 
 WORD = r"[^\x20\x09-\x0D]+"
 _GAP = r"[\x20\x09-\x0D]+"
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_count(text: Column | str) -> Column:
@@ -36,3 +37,22 @@ def spaced_bytes(words: pa.Array) -> tuple[bytes, np.ndarray]:
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0]
     starts = offsets(pc.binary_length(words).to_numpy() + 1)
     return (joined.as_buffer().to_pybytes() + b" ")[: starts[-1]], starts
+
+
+def sequence_hashes(words: pa.Array, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive words. A word and its anagrams hash alike."""
+    data, starts = spaced_bytes(words)
+    byte_hashes = mixed(np.arange(1, 257, dtype=np.uint64))
+    word_hashes = np.add.reduceat(byte_hashes[np.frombuffer(data, np.uint8)], starts[:-1])
+    hashes = np.zeros(len(words) - length + 1, np.uint64)
+    for place in range(length):
+        hashes = hashes * _ODD + word_hashes[place : place + len(hashes)]
+    return mixed(hashes)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit ``values``, scrambled one to one."""
+    for _ in range(2):
+        values = values * _ODD
+        values ^= values >> np.uint64(32)
+    return values

@@ -29,6 +29,13 @@ def prose(seed, n_words, syllables=("ka", "lo", "mi", "ne", "su", "ta", "vo", "r
     return " ".join("".join(draw.choices(syllables, k=draw.randint(2, 4))) for _ in range(n_words))
 
 
+def near_copies(text, count):
+    """Versions of ``text`` that each have one word of their own."""
+    words = text.split()
+    places = ((n, n % len(words)) for n in range(count))
+    return [" ".join([*words[:at], f"edit{n}", *words[at + 1 :]]) for n, at in places]
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
