@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from seriescast.workspace import new_folder, store
 DOC_KEY = ("doc", "variant")
 
 _LAST_ID = 2**63 - 1
+_ROW_BITS = 33
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
@@ -33,6 +35,19 @@ def doc_key() -> list[Column]:
     ]
 
 
+def row_order(frame: DataFrame) -> Column:
+    """A number that rises along a sorted ``frame``, also if it has been read back from Parquet.
+
+    Spark reads large files first, so a stored table's order shows only in its file names.
+    """
+    try:
+        name, row = frame["_metadata.file_name"], frame["_metadata.row_index"]
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    part = F.regexp_extract(name, r"^part-(\d{1,9})", 1).try_cast("bigint")
+    return F.shiftleft(F.coalesce(part, F.lit(0)), _ROW_BITS) + row
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import functools
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seriescast.llm.batches import offsets, text_batches
 from seriescast.llm.frames import stage, total_before
-from seriescast.llm.patterns import Plan, plan_packing
+from seriescast.llm.patterns import Pattern, plan_packing, schedule
 from seriescast.llm.tokens import ENCODE_BYTES, Encoder, id_column
 
 CAPACITY = 4096
@@ -27,15 +28,20 @@ _SLOT = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "
 
 
 def cut_pieces(
-    docs: DataFrame, encoder: Callable[[], Encoder], capacity: int = CAPACITY
+    docs: DataFrame,
+    encoder: Callable[[], Encoder],
+    capacity: int = CAPACITY,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each row's token ids in pieces of ``capacity``, of which the last may be shorter.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and the binary ``ids``. A null or
-    empty text is one piece that holds the end id. Rows with null or repeated ids are cut like any.
+    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, the binary ``ids`` and the
+    further columns in ``keep``. A null or empty text is one piece that holds the end id. Rows with
+    null or repeated ids are cut like any.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.mapInArrow(functools.partial(_cut, encoder, capacity), _PIECES)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text", *keep)
+    schema = StructType([*StructType.fromDDL(_PIECES), *texts.drop("doc_id", "text").schema])
+    return texts.mapInArrow(functools.partial(_cut, encoder, capacity), schema.toNullable())
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -45,52 +51,90 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     order of a hash of ``doc_id`` and ``piece``, so reruns agree. A row whose ``length`` is null or
     not between 1 and ``capacity`` fits no sequence and gets nulls.
     """
+    rows, sizes = _rows_and_sizes(pieces, F.xxhash64("doc_id", "piece"), capacity)
+    return _with_places(rows, _places(sizes.withColumn("phase", F.lit(0)), capacity, phases=1))
+
+
+def place_in_order(
+    pieces: DataFrame, order: str, capacity: int = CAPACITY, phases: int = 16
+) -> DataFrame:
+    """``place_pieces`` into just as few sequences, whose ids follow the column ``order``.
+
+    The pieces arrive in ``phases`` equal parts, with nulls first and ties by hash, and each part
+    fills the patterns that it can. That keeps the order to about a phase, except for pieces that
+    must wait for a partner of a rare length.
+    """
+    draw = F.struct(F.col(order).alias("order"), F.xxhash64("doc_id", "piece").alias("tie"))
+    rows, sizes = _rows_and_sizes(pieces, draw, capacity)
+    turns = total_before(sizes, "turn", F.lit(1), ["draw", "key"]).selectExpr(
+        "key", "length", "turn AS draw", f"turn * {phases} div {max(sizes.count(), 1)} AS phase"
+    )
+    return _with_places(rows, _renumbered(_places(stage(turns, "turns"), capacity, phases)))
+
+
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """Per ``sequence_id``, its binary ``ids`` and the ``doc_ids`` and ``lengths`` of its pieces."""
+    piece = F.struct("offset", "doc_id", "length", "ids")
+    sequences = placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id")
+    return sequences.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).select(
+        "sequence_id",
+        F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+    )
+
+
+def _rows_and_sizes(pieces: DataFrame, draw: Column, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """All pieces under a unique ``key``, and narrow rows for those that fit a sequence."""
     rows = pieces.select(
         F.struct("*").alias("row"),
         F.col("length").cast("bigint"),
-        F.xxhash64("doc_id", "piece").alias("draw"),
+        draw.alias("draw"),
         F.monotonically_increasing_id().alias("key"),
     )
     rows = stage(rows, "pieces")
-    sizes = rows.drop("row").where(F.col("length").between(1, capacity))
-
-    histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in sizes.groupBy("length").count().collect():
-        histogram[length] = count
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_packing(histogram)))
-
-    ranked = total_before(sizes, "rank", F.lit(1), ["draw", "key"], within=["length"])
-    # The size of the plan follows the capacity, however many pieces there are.
-    places = (
-        ranked.join(F.broadcast(slots), "length")
+    return rows.select("key", "row"), rows.drop("row").where(F.col("length").between(1, capacity))
+
+
+def _places(sizes: DataFrame, capacity: int, phases: int) -> DataFrame:
+    arrivals = np.zeros((phases, capacity + 1), np.int64)
+    for phase, length, count in sizes.groupBy("phase", "length").count().collect():
+        arrivals[phase, length] = count
+    runs = schedule(plan_packing(arrivals.sum(axis=0)), arrivals)
+    # The number of slots follows the capacity and the phases, however many pieces there are.
+    slots = F.broadcast(sizes.sparkSession.createDataFrame(_slots(runs)))
+    return (
+        total_before(sizes.drop("phase"), "rank", F.lit(1), ["draw", "key"], within=["length"])
+        .join(slots, "length")
         .where("rank >= first_rank AND rank < end_rank")
         .selectExpr(
             "key",
+            "draw",
             "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
             "first_offset + (rank - first_rank) % per_sequence * length AS offset",
         )
     )
+
+
+def _renumbered(places: DataFrame) -> DataFrame:
+    """Number the sequences in the order of their pieces' mean ``draw``."""
+    due = F.avg("draw").over(Window.partitionBy("sequence_id"))
+    timed = stage(places.withColumns({"due": due, "opens": F.expr("int(offset = 0)")}), "places")
+    # A sequence's opening piece sorts last, so all its pieces see the same number of openings.
+    numbered = total_before(timed, "number", F.col("opens"), ["due", "sequence_id", "opens"])
+    return numbered.selectExpr("key", "number AS sequence_id", "offset")
+
+
+def _with_places(rows: DataFrame, places: DataFrame) -> DataFrame:
     row = F.col("row").withField("sequence_id", F.col("sequence_id"))
     row = row.withField("offset", F.col("offset"))
     return rows.join(places, "key", "left").select(row.alias("row")).select("row.*")
 
 
-def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its binary ``ids`` and the ``doc_ids`` and ``lengths`` of its pieces."""
-    piece = F.struct("offset", "doc_id", "length", "ids")
-    sequences = placed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id")
-    return sequences.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).select(
-        "sequence_id",
-        F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.length").alias("lengths"),
-    )
-
-
-def _slots(plan: Plan) -> pa.Table:
-    """Per pattern and length in it, the ranks of the pieces that go there."""
+def _slots(runs: Iterator[tuple[Pattern, int]]) -> pa.Table:
+    """Per run of a pattern and length in it, the ranks of the pieces that go there."""
     slots, dealt, sequence = [], Counter(), 0
-    for pattern, repeats in plan.items():
+    for pattern, repeats in runs:
         offset = 0
         for length, count in Counter(pattern).items():
             first = dealt[length]
@@ -117,5 +161,6 @@ def _cut(
                 "start": piece * capacity,
                 "length": np.diff(cuts),
                 "ids": id_column(ids, cuts),
+                **{name: docs[name].take(row) for name in docs.schema.names[2:]},
             }
         )

@@ -8,10 +8,12 @@ capacity of a sequence, not on the number of documents.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-Plan = Counter[tuple[int, ...]]
+Pattern = tuple[int, ...]
+Plan = Counter[Pattern]
 
 # Longer sequences have too many patterns, so only this many evenly spaced lengths enter the fit.
 _FITTED_LENGTHS = 4096
@@ -36,6 +38,23 @@ def plan_packing(histogram: np.ndarray) -> Plan:
     return plan
 
 
+def schedule(plan: Plan, arrivals: np.ndarray) -> Iterator[tuple[Pattern, int]]:
+    """All of ``plan`` as runs of repeats, each in a phase by which its pieces have arrived.
+
+    ``arrivals`` holds one histogram per phase. Every pattern gets its even share of a phase before
+    any takes more, so that none uses up a common length.
+    """
+    left, due = np.zeros_like(arrivals[0]), Plan(dict(sorted(plan.items(), reverse=True)))
+    for phase, arrived in enumerate(arrivals):
+        left += arrived
+        run = Plan()
+        for parts in (len(arrivals) - phase, 1):
+            for pattern, repeats in (due - run).items():
+                _use(run, left, pattern, -(-repeats // parts))
+        due -= run
+        yield from run.items()
+
+
 def full_patterns(is_present: np.ndarray) -> np.ndarray:
     """Every way to fill a sequence with up to three present lengths, padded with zeros."""
     capacity = len(is_present) - 1
@@ -88,7 +107,7 @@ def _shortfall(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray)
     return np.append(0.0, (histogram - used)[1:])
 
 
-def _use(plan: Plan, left: np.ndarray, lengths: list[int], wanted: int) -> None:
+def _use(plan: Plan, left: np.ndarray, lengths: Sequence[int], wanted: int) -> None:
     """Add a pattern as often as is ``wanted`` and the pieces that are ``left`` allow."""
     needs = Counter(length for length in lengths if length)
     repeats = int(min(wanted, *(left[length] // need for length, need in needs.items())))
