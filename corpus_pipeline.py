@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.llm.curriculum import curriculum, cycle_schedules
-from seriescast.llm.frames import stage
+from seriescast.llm.frames import row_order, stage
 from seriescast.llm.jobs import SCHEDULES, corpus_encoder, corpus_toxicity_model
-from seriescast.llm.packing import assemble_sequences, cut_pieces, place_pieces
+from seriescast.llm.packing import assemble_sequences, cut_pieces, place_in_order
 from seriescast.llm.simhash import drop_near_duplicates
 from seriescast.llm.substrings import remove_repeated_passages
 from seriescast.llm.toxicity import drop_toxic
@@ -52,9 +52,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of each piece of each row, repeats included, with sequence and offset."""
-    pieces = cut_pieces(docs, corpus_encoder(spark))
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    """The token ``ids`` of each piece of each row, repeats included, with sequence and offset.
+
+    Sequences are numbered along the order of the rows, so training on them follows the curriculum.
+    """
+    ordered = docs.select("doc_id", "text", row_order(docs).alias("position"))
+    pieces = cut_pieces(ordered, corpus_encoder(spark), keep=["position"])
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return place_in_order(pieces, "position").drop("position")
 
 
 STAGES = [
