@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -78,6 +79,16 @@ def test_every_token_of_the_mix_is_packed(stages, token_ids):
     assert packed == expected and len(places) == len(stages["best_fit_packing"])
 
 
+@pytest.mark.parametrize("is_stored", [True, False])
+def test_packing_keeps_the_order_of_the_mix(spark, tmp_path, is_stored):
+    rows = [(doc_id, prose(doc_id, 1) + " a" * 1000) for doc_id in range(800)]
+    docs = documents(spark, rows).repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    if is_stored:
+        docs = store(docs, str(tmp_path / "mix"))
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).toArrow()
+    assert np.corrcoef(packed["doc_id"], packed["sequence_id"])[0, 1] > 0.95
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_table(tmp_path, "labels", [], LABELS)
     corpus_pipeline.main([write_table(tmp_path, "documents", [], SCHEMA), str(tmp_path / "out")])
