@@ -6,13 +6,14 @@ import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCRATCH_FOLDER = "seriescast.scratchFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +36,10 @@ def _single_machine_folder() -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. All paths of one application lie side by side."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/seriescast/{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    context = spark.sparkContext
+    application = f"{shared_folder(spark)}/seriescast/{context.applicationId}"
+    return f"{context.getLocalProperty(_SCRATCH_FOLDER) or application}/{label}-{uuid.uuid4().hex}"
 
 
 def store(frame: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -62,13 +64,59 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 @contextlib.contextmanager
 def temporary(frame: DataFrame, partition_by: list[str] | None = None) -> Iterator[DataFrame]:
     """``store`` the frame in a folder of its own, and remove that folder when the block ends."""
-    spark = frame.sparkSession
-    folder = spark._jvm.org.apache.hadoop.fs.Path(new_folder(spark, "temporary"))
-    stored = store(frame, folder.toString(), partition_by)
+    folder = _OwnFolder(frame.sparkSession, "temporary")
     try:
-        yield stored
+        yield store(frame, folder.path, partition_by)
     finally:
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        folder.remove()
+
+
+@contextlib.contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove every ``new_folder`` that this thread took in it.
+
+    What is to outlive the block must be written to a path that was chosen outside it.
+    """
+    context, folder = spark.sparkContext, _OwnFolder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_FOLDER)
+    context.setLocalProperty(_SCRATCH_FOLDER, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_FOLDER, outer)
+        folder.remove()
+
+
+class Relay:
+    """Stores the results of successive steps, of which each reads only the one before it.
+
+    However many steps there are, only two results and one step's own tables take up room at once.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: _OwnFolder | None = None
+
+    def advance(self, label: str, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """``store`` the result of ``step(*arguments)``, and only then remove the previous one."""
+        folder = _OwnFolder(self._spark, label)
+        with scratch(self._spark):
+            result = store(step(*arguments), folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return result
+
+
+class _OwnFolder:
+    """A ``new_folder`` that can be removed. The library deletes nothing by any other way."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self.path = spark, new_folder(spark, label)
+
+    def remove(self) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

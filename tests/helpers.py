@@ -9,6 +9,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from seriescast.filesystem import FileSystem
+from seriescast.workspace import new_folder
+
 START = datetime.date(2019, 1, 1)
 
 
@@ -114,3 +117,9 @@ def assert_plausible_outlook(outlook, history, keys, target="deaths"):
     for column, limit in (("past_mean", 0.25), ("forecast_mean", 2)):
         is_near = (outlook[column] - recent).abs() <= limit * deviation
         assert is_near[is_long].sum() >= 0.75 * is_long.sum(), column
+
+
+def working_tables(spark):
+    """The names of the folders that this application holds in the shared folder."""
+    application = new_folder(spark, "unused").rpartition("/")[0]
+    return set(FileSystem(spark, application).names(application))

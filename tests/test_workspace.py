@@ -5,7 +5,18 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from seriescast.workspace import materialize, new_folder, shared_folder, spread, temporary
+from seriescast.workspace import (
+    Relay,
+    materialize,
+    measured,
+    new_folder,
+    scratch,
+    shared_folder,
+    spread,
+    store,
+    temporary,
+)
+from tests.helpers import working_tables
 
 
 def session_stub(master, **settings):
@@ -46,3 +57,29 @@ def test_a_temporary_table_takes_only_its_own_folder_with_it(spark):
             raise KeyError
         assert not folder.exists()
         assert outer.count() == 3
+
+
+def test_a_scratch_block_removes_only_the_folders_taken_in_it(spark, tmp_path):
+    earlier, before = measured(spark.range(3)), working_tables(spark)
+    with scratch(spark):
+        outer = measured(earlier)
+        with pytest.raises(KeyError), scratch(spark):
+            inner = Path(urlparse(measured(outer).inputFiles()[0]).path)
+            raise KeyError
+        assert not inner.exists()
+        result = store(measured(outer), str(tmp_path / "result"))
+    assert working_tables(spark) == before
+    assert earlier.count() == result.count() == 3
+
+
+def test_a_relay_keeps_just_its_last_result_also_when_a_step_fails(spark):
+    def doubled(rows):
+        return measured(rows).selectExpr("2 * id AS id")
+
+    before, relay, rows = working_tables(spark), Relay(spark), spark.range(3)
+    for label in ("first", "second", "third"):
+        rows = relay.advance(label, doubled, rows)
+    with pytest.raises(ZeroDivisionError):
+        relay.advance("fourth", lambda: doubled(rows).limit(1 // 0))
+    assert [name.split("-")[0] for name in working_tables(spark) - before] == ["third"]
+    assert sorted(row.id for row in rows.collect()) == [0, 8, 16]
