@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriescast.llm.curriculum import curriculum, cycle_schedules
-from seriescast.llm.frames import row_order, stage
+from seriescast.llm.frames import row_order
 from seriescast.llm.jobs import SCHEDULES, corpus_encoder, corpus_toxicity_model
 from seriescast.llm.packing import assemble_sequences, cut_pieces, place_in_order
 from seriescast.llm.simhash import drop_near_duplicates
@@ -23,6 +23,7 @@ from seriescast.llm.substrings import remove_repeated_passages
 from seriescast.llm.toxicity import drop_toxic
 from seriescast.llm.words import WORD
 from seriescast.plans.tables import table
+from seriescast.workspace import Relay, scratch
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -72,10 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all ``STAGES`` to the folder's ``documents``."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all ``STAGES`` to the folder's ``documents``.
+
+    A stage's tables are removed once the next stage is stored, so only the result stays behind.
+    """
+    docs, relay = table(spark, sf_dir, "documents"), Relay(spark)
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        docs = relay.advance(name, function, spark, docs, sf_dir)
     return docs
 
 
@@ -85,7 +89,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="new folder for the sequences")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    assemble_sequences(run(spark, args.data)).write.parquet(args.output)
+    with scratch(spark):
+        assemble_sequences(run(spark, args.data)).write.parquet(args.output)
 
 
 if __name__ == "__main__":

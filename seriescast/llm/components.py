@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.llm.frames import stage
+from seriescast.workspace import Relay
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,13 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A node that is its own root gets no row. Loops, repeated links and null ends are ignored.
     """
+    relay = Relay(links.sparkSession)
+    edges = relay.advance("links", _downward_edges, links)
+    while not edges.where("moved").isEmpty():
+        edges = relay.advance("links", _star_steps, edges.drop("moved"))
+    return edges.select("node", F.col("parent").alias("root"))
+
+
+def _downward_edges(links: DataFrame) -> DataFrame:
     edges = links.where("a != b").select(
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
-    edges = stage(edges.distinct().withColumn("moved", F.lit(True)), "links")
-    while not edges.where("moved").isEmpty():
-        edges = stage(_star_steps(edges.drop("moved")), "links")
-    return edges.select("node", F.col("parent").alias("root"))
+    return edges.distinct().withColumn("moved", F.lit(True))
 
 
 def _star_steps(edges: DataFrame) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriescast.llm.batches import text_udf
-from seriescast.llm.frames import stage
-from seriescast.workspace import spread
+from seriescast.workspace import spread, temporary
 
 UNDETERMINED = "und"
 
@@ -70,12 +69,12 @@ def fit_languages(examples: DataFrame, spec: LanguageSpec = LanguageSpec()) -> L
     idf = _inverse_frequencies(examples, spec)
     if not sizes:
         return LanguageModel(spec, [], idf, np.empty(0, int), np.empty((0, 0), np.float32))
-    sample = stage(_sample(examples, sizes, spec.examples_per_language), "language-sample")
     is_set_aside = F.col("turn") % _CALIBRATION_STEP == 0
-    weights = _train(sample.where(~is_set_aside), idf, len(sizes), spec)
-    features = np.flatnonzero(weights.any(axis=1))
-    model = LanguageModel(spec, list(sizes), idf, features, weights[features])
-    return replace(model, temperature=_temperature(model, sample.where(is_set_aside)))
+    with temporary(_sample(examples, sizes, spec.examples_per_language)) as sample:
+        weights = _train(sample.where(~is_set_aside), idf, len(sizes), spec)
+        features = np.flatnonzero(weights.any(axis=1))
+        model = LanguageModel(spec, list(sizes), idf, features, weights[features])
+        return replace(model, temperature=_temperature(model, sample.where(is_set_aside)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

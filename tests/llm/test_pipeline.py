@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from seriescast.workspace import store
-from tests.helpers import write_table
+from tests.helpers import working_tables, write_table
 from tests.llm.corpus import ODD_TEXTS, SCHEMA, documents, prose
 
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -89,8 +89,10 @@ def test_packing_keeps_the_order_of_the_mix(spark, tmp_path, is_stored):
     assert np.corrcoef(packed["doc_id"], packed["sequence_id"])[0, 1] > 0.95
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_only_its_output(spark, tmp_path):
     write_table(tmp_path, "labels", [], LABELS)
+    before = working_tables(spark)
     corpus_pipeline.main([write_table(tmp_path, "documents", [], SCHEMA), str(tmp_path / "out")])
     sequences = spark.read.parquet(str(tmp_path / "out"))
     assert (sequences.columns[:2], sequences.count()) == (["sequence_id", "ids"], 0)
+    assert working_tables(spark) == before

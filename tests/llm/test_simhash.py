@@ -8,6 +8,7 @@ import xxhash
 from seriescast.llm import simhash
 from seriescast.llm.components import connected_components
 from seriescast.llm.jobs import near_duplicates
+from tests.helpers import working_tables
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, read_table, words_of
 
 STORY = prose(0, 3000)
@@ -52,7 +53,9 @@ def test_components_of_chains_hubs_and_noise(spark):
     frame = spark.createDataFrame([*links, (None, 3)], "a long, b long")
     groups = plain_groups(itertools.chain(*links), links)
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+    before = working_tables(spark)
     assert sorted(connected_components(frame).collect()) == expected
+    assert len(working_tables(spark) - before) == 1
 
 
 def test_splitting_crowded_buckets_loses_no_link(spark):
