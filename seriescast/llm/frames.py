@@ -72,13 +72,14 @@ def total_before(
     be of any size. The ranges are stored because Spark could draw other ones a second time.
     """
     ranged = frame.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
-    ranged = stage(ranged, "ranges")
+    rows = stage(ranged, "ranges").withColumns({"_amount": amount, "_is_row": F.lit(True)})
     keys = [*within, "_range"]
-    starts = ranged.groupBy(*keys).agg(F.sum(amount).alias("_total"))
-    starts = starts.select(*keys, sum_of_earlier("_total", ["_range"], within).alias("_start"))
-    inside = ranged.withColumn(name, sum_of_earlier(amount, order, keys))
-    joined = join_on(inside, starts, keys)
-    return joined.withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start")
+    totals = rows.groupBy(*keys).agg(F.sum("_amount").alias("_total"))
+    carried = totals.select(*keys, sum_of_earlier("_total", ["_range"], within).alias("_amount"))
+    # Each range opens with a row that carries the earlier ranges' total, which spares a join.
+    running = sum_of_earlier("_amount", [F.asc_nulls_first("_is_row"), *order], keys)
+    summed = rows.unionByName(carried, allowMissingColumns=True).withColumn(name, running)
+    return summed.where("_is_row").drop("_range", "_amount", "_is_row")
 
 
 def sum_of_earlier(

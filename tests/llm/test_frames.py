@@ -10,6 +10,13 @@ def test_totals_over_ranges_equal_a_plain_window(spark):
     assert tuples(total_before(rows, "total", F.col("n"), ["id"], ["g"])) == tuples(expected)
 
 
+def test_totals_over_ranges_need_no_join(spark):
+    rows = spark.range(50).selectExpr("id", "id % 3 AS g")
+    totals = total_before(rows, "total", F.lit(1), ["id"], ["g"])
+    assert "Join" not in physical_plan(totals)
+    assert totals.columns == ["id", "g", "total"]
+
+
 def test_null_keys_match_each_other(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "key string, x int")
     right = spark.createDataFrame([(None, 3)], "key string, y int")
