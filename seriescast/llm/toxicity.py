@@ -24,7 +24,7 @@ from seriescast.llm.batches import per_worker, text_batches, text_udf
 from seriescast.llm.example_weights import weighted_examples
 from seriescast.llm.frames import stage
 from seriescast.llm.words import spaced_bytes, split_words
-from seriescast.workspace import scratch, temporary
+from seriescast.workspace import new_folder, scratch, store, temporary
 
 THRESHOLD = 0.7
 
@@ -44,7 +44,8 @@ class KneserNeySpec:
     frequent in toxic texts, with a G statistic of at least ``min_evidence``. Some word with it must
     also occur in ``min_texts`` toxic texts, or one text in a rare language would taint all others.
 
-    ``max_ngrams`` bounds the model; beyond it the weakest of those are shared like the others.
+    A model of up to ``max_ngrams`` such n-grams is broadcast. A larger one stays a table that is
+    joined with the texts, which gives the same scores.
     ``length_prior`` is added to every length, as a word or two are weak evidence.
     """
 
@@ -62,11 +63,12 @@ class ToxicityModel:
     """Where the two models differ, and the logistic curve that turns the difference into a score.
 
     ``ngrams`` has per ``ngram`` and class the probability of its last character, as ``p_<class>``,
-    and the weight of the shared model after its other characters, as ``backoff_<class>``.
+    and the weight of the shared model after its other characters, as ``backoff_<class>``. If it
+    is too large to broadcast, it is a table in the shared folder.
     """
 
     spec: KneserNeySpec
-    ngrams: pa.Table
+    ngrams: pa.Table | DataFrame
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -90,12 +92,15 @@ def fit_toxicity(examples: DataFrame, spec: KneserNeySpec = KneserNeySpec()) ->
     """
     label = F.col("toxic").cast("int")
     examples = examples.where(label.isin(0, 1)).select("text", (label == 1).alias("toxic"))
+    folder = new_folder(examples.sparkSession, "toxicity-model")
     with (
         scratch(examples.sparkSession),
         weighted_examples(examples, "toxic") as texts,
         temporary(ngram_counts(texts, spec.order)) as counts,
     ):
-        return _calibrated(ToxicityModel(spec, class_probabilities(counts, spec).toArrow()), texts)
+        table = stage(class_probabilities(counts, spec), "class-probabilities")
+        ngrams = table.toArrow() if table.count() <= spec.max_ngrams else store(table, folder)
+        return _calibrated(ToxicityModel(spec, ngrams), texts)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,8 +108,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text that is null or has no word is equally likely in both models, and scores accordingly.
     """
-    logit = model.slope * log_likelihood_ratio(docs.sparkSession, model, "text") + model.intercept
-    return docs.withColumn("score", (1 + F.tanh(logit / 2)) / 2)
+    logit = model.slope * F.col("score") + model.intercept
+    return with_likelihood_ratio(docs, model, "score").withColumn(
+        "score", (1 + F.tanh(logit / 2)) / 2
+    )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -123,11 +130,7 @@ def ngram_counts(examples: DataFrame, order: int) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in _CLASSES]
     rounded = [F.ceil(F.sum(name) * (1 - _ROUNDING_ERROR)).alias(name) for name in _CLASSES]
     words = examples.mapInArrow(_count_words, "word string, ordinary double, toxic double")
-    words = words.groupBy("word").agg(*rounded)
-    spelled = words.withColumn("letters", F.split(F.concat(F.lit(" "), "word", F.lit(" ")), ""))
-    places = spelled.withColumn("last", F.explode(F.sequence(F.lit(1), F.size("letters") - 1)))
-    letters = [F.get("letters", F.col("last") - back) for back in reversed(range(order))]
-    ngrams = places.groupBy(F.concat_ws("", *letters).alias("ngram"))
+    ngrams = _with_ngrams(words.groupBy("word").agg(*rounded), order).groupBy("ngram")
     return ngrams.agg(*sums, F.max("toxic").alias("texts"))
 
 
@@ -149,12 +152,77 @@ def class_probabilities(counts: DataFrame, spec: KneserNeySpec) -> DataFrame:
     return table.select("ngram", *columns)
 
 
+def with_likelihood_ratio(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    """Add the ``log_likelihood_ratio`` of ``text`` as column ``name``, for a model of any size."""
+    if isinstance(model.ngrams, pa.Table):
+        return docs.withColumn(name, log_likelihood_ratio(docs.sparkSession, model, "text"))
+    text = F.coalesce("text", F.lit(""))
+    digest = _digest(text).alias("digest")
+    folder = new_folder(docs.sparkSession, "text-ratios")
+    with scratch(docs.sparkSession):
+        ratios = store(_joined_ratios(docs.select(digest, text.alias("text")), model), folder)
+    rows = docs.select(digest, F.struct("*").alias("row")).join(ratios, "digest", "left")
+    row = F.col("row").withField(f"`{name}`", F.coalesce("ratio", F.lit(0.0)))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def log_likelihood_ratio(spark: SparkSession, model: ToxicityModel, text: Column | str) -> Column:
     """The toxic less the ordinary log-likelihood of ``text``, divided by its length."""
+    if not isinstance(model.ngrams, pa.Table):
+        raise ValueError("The model is too large to broadcast; use with_likelihood_ratio")
     tables, spec = per_worker(spark, _ratio_tables, model.ngrams), model.spec
     return text_udf(lambda texts: _text_ratios(spec, *tables(), texts), "double")(text)
 
 
+def _joined_ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The ``ratio`` per ``digest`` of a text with words. Each distinct word is spelled once.
+
+    The joins are between stored tables, so that Spark can split a frequent word over many tasks.
+    """
+
+    def log_ratio(column: str) -> Column:
+        return F.log(F.col(f"{column}_toxic") / F.col(f"{column}_ordinary"))
+
+    def total(value: Column) -> Column:
+        # Decimals add up alike in any order, so that reruns agree.
+        return F.sum(value.cast("decimal(38, 18)")).cast("double")
+
+    uses = texts.distinct().mapInArrow(_word_uses, "digest binary, word string, times long")
+    uses = stage(uses, "word-uses")
+    by_ngram = model.ngrams.select("ngram", log_ratio("p").alias("own"))
+    by_context = model.ngrams.groupBy(_context("ngram")).agg(
+        F.min(log_ratio("backoff")).alias("shared")
+    )
+    per_word = (
+        _with_ngrams(uses.select("word").distinct(), model.spec.order)
+        .select(_digest("word").alias("spelling"), "ngram", _context("ngram"))
+        .join(stage(by_context, "context-ratios"), "context")
+        .join(by_ngram, "ngram", "left")
+        .groupBy("spelling")
+        .agg(total(F.coalesce("own", "shared")).alias("ratio"))
+    )
+    length = F.sum(F.col("times") * F.col("size")) + model.spec.length_prior
+    ratio = total(F.col("times") * F.col("ratio")) / F.greatest(length, F.lit(1))
+    return (
+        uses.withColumns({"spelling": _digest("word"), "size": F.length("word") + 1})
+        .join(stage(per_word, "word-ratios"), "spelling", "left")
+        .groupBy("digest")
+        .agg(ratio.alias("ratio"))
+    )
+
+
+def _with_ngrams(words: DataFrame, order: int) -> DataFrame:
+    """One row per character of each ``word`` and for its end, with the ``ngram`` ending there."""
+    spelled = words.withColumn("letters", F.split(F.concat(F.lit(" "), "word", F.lit(" ")), ""))
+    places = spelled.withColumn("last", F.explode(F.sequence(F.lit(1), F.size("letters") - 1)))
+    letters = [F.get("letters", F.col("last") - back) for back in reversed(range(order))]
+    return places.select(*words.columns, F.concat_ws("", *letters).alias("ngram"))
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _distinctive(counts: DataFrame, spec: KneserNeySpec) -> DataFrame:
     totals = counts.agg(*[F.sum(name).alias(name) for name in _CLASSES]).first()
     if not all(totals):
@@ -167,8 +235,7 @@ def _distinctive(counts: DataFrame, spec: KneserNeySpec) -> DataFrame:
     )
     is_frequent = rates["toxic"] >= spec.min_ratio * rates["ordinary"]
     is_proven = (evidence >= spec.min_evidence) & (F.col("texts") >= spec.min_texts)
-    chosen = counts.where(is_frequent & is_proven)
-    return chosen.orderBy(evidence.desc(), "ngram").limit(spec.max_ngrams)
+    return counts.where(is_frequent & is_proven)
 
 
 def _shared_probabilities(counts: DataFrame, own: DataFrame, discount: float) -> DataFrame:
@@ -207,9 +274,9 @@ def _endings(ngram: str) -> Column:
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Platt's scaling with equal weight on both classes, on ratios rounded to about 1%."""
-    ratio = log_likelihood_ratio(examples.sparkSession, model, "text")
-    rounded = F.sinh(F.round(F.asinh(ratio * 1e4), 2)) / 1e4
-    bins = examples.select("toxic", rounded.alias("ratio"), "weight").groupBy("toxic", "ratio")
+    rated = with_likelihood_ratio(examples, model, "ratio")
+    rounded = F.sinh(F.round(F.asinh(F.col("ratio") * 1e4), 2)) / 1e4
+    bins = rated.select("toxic", rounded.alias("ratio"), "weight").groupBy("toxic", "ratio")
     # Rounding hides the order of the additions, so that reruns agree.
     bins = bins.agg(F.round(F.sum("weight"), 4))
     bins = bins.toArrow().sort_by([("toxic", "ascending"), ("ratio", "ascending")])
@@ -265,6 +332,16 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counts.filter(ordinary + toxic > 0)
 
 
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in text_batches(batches):
+        words, rows, numbers = _vocabulary(texts["text"])
+        pairs, times = np.unique(numbers * len(texts) + rows, return_counts=True)
+        numbers, rows = np.divmod(pairs, len(texts))
+        yield pa.record_batch(
+            {"digest": texts["digest"].take(rows), "word": words.take(numbers), "times": times}
+        )
+
+
 def _ratio_tables(ngrams: pa.Table) -> tuple[pd.Series, pd.Series]:
     """Log ratios by the hash of an n-gram, and for all other n-grams by that of their context."""
 

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -115,3 +116,17 @@ def test_repeated_labels_do_not_multiply_repeated_documents(spark):
     marks = [*[(1, 0)] * 30, (2, 0), (2, 1), (2, None), (None, 1)]
     examples = toxicity.labelled(docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
     assert Counter(examples.collect()) == {("often", 0): 30, ("disputed", 0): 1, ("disputed", 1): 1}
+
+
+def test_a_model_too_large_to_broadcast_keeps_every_ngram_and_score(spark):
+    examples = spark.createDataFrame(EXAMPLES, "text string, toxic int")
+    sent, joined = (toxicity.fit_toxicity(examples, s) for s in (SPEC, replace(SPEC, max_ngrams=3)))
+    texts = [*ODD_TEXTS, *[rude(800)] * 2, prose(801, 40), "“FÖXGULKA”, kaz kaz!", "x" * 30_000]
+    docs = documents(spark, [(None, text) for text in texts], "score", "digest", "ratio")
+    expected, actual = (toxicity.score_toxicity(docs, each).collect() for each in (sent, joined))
+    assert {row.text: row.score for row in actual} == pytest.approx(
+        {row.text: row.score for row in expected}, rel=1e-9
+    )
+    assert len(actual) == len(texts) and keeps_clashes(actual)
+    assert list(actual[0].asDict()) == docs.columns
+    assert joined.ngrams.count() == len(sent.ngrams) > 3
