@@ -15,7 +15,7 @@ from __future__ import annotations
 import functools
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -176,21 +176,29 @@ def _solve(spec: ModelSpec, measures: tuple[str, ...], points: Points, shape: di
         return {"status": "failed"}
 
 
+def effect_design(
+    spec: ModelSpec, regressors: Sequence[str], points: Points, shape: dict
+) -> np.ndarray:
+    """The seasonal terms, then the standardized regressors. The first ``n_obs`` points train."""
+    days = points["date"]
+    features = [np.empty((0, len(days)))]
+    features += [seasonal_design(days, each.period, each.order) for each in spec.seasonalities]
+    for name, scaling in zip(regressors, shape["scalings"]):
+        # A regressor that never varies explains nothing, so it must not rescale the trend.
+        varies = np.ptp(points[name][: shape["n_obs"]]) > 0
+        features.append((points[name] - scaling["centre"]) / scaling["spread"] * varies)
+    return np.vstack(features)
+
+
 def _posterior_mode(
     spec: ModelSpec, measures: tuple[str, ...], points: Points, shape: dict
 ) -> dict:
-    days, y_scale = points["date"], shape["y_scale"]
-    y, *regressors = (points[name] for name in measures)
+    days, y, y_scale = points["date"], points[measures[0]], shape["y_scale"]
     t, knots = time_axis(days, shape["changepoints"])
-    features = [np.empty((0, len(days)))]
-    features += [seasonal_design(days, each.period, each.order) for each in spec.seasonalities]
-    for values, scaling in zip(regressors, shape["scalings"]):
-        # A regressor that never varies explains nothing, so it must not rescale the trend.
-        features.append((values - scaling["centre"]) / scaling["spread"] * (np.ptp(values) > 0))
     solution, converged = Posterior(
         y / y_scale,
         trend_design(t, knots),
-        np.vstack(features),
+        effect_design(spec, measures[1:], points, shape),
         shape["prior_scale"],
         spec.effect_prior_scale,
         spec.multiplicative,

@@ -62,10 +62,10 @@ def solve_lasso(
     free = penalty == 0
     sign = np.where(free, 0.0, np.sign(x))
     for _ in range(_MAX_STEPS):
-        active = np.flatnonzero(free | (sign != 0))
-        goal = np.zeros(len(x))
-        goal[active] = np.linalg.solve(gram[active][:, active], (moment - penalty * sign)[active])
-        crossing = np.flatnonzero(goal * sign < 0)
+        (active,) = np.logical_or(free, sign).nonzero()
+        goal, block = np.zeros(len(x)), gram.take(active, 0).take(active, 1)
+        goal[active] = np.linalg.solve(block, (moment - penalty * sign)[active])
+        (crossing,) = (goal * sign < 0).nonzero()
         if crossing.size:
             reach = x[crossing] / (x[crossing] - goal[crossing])
             first = crossing[reach.argmin()]
@@ -105,17 +105,24 @@ class Posterior:
         self.lasso = np.repeat([0, 1 / bend_scale, 0], sizes)
         self._jacobian = np.vstack([hinges, features])
 
-    def mode(self) -> tuple[Solution, bool]:
-        """Descend from a flat fit by proximal Newton steps; also say whether they converged."""
+    def mode(self, guess: np.ndarray | None = None) -> tuple[Solution, bool]:
+        """Descend from a flat fit by proximal Newton steps; also say whether they converged.
+
+        The search for the first step starts at ``guess``, which it then overwrites. That step has
+        one solution, so the guess that a similar fit left saves time and does not alter the path.
+        """
         current = self.at(np.r_[self.y.mean(), np.zeros(len(self.ridge) - 1)])
         if not current.residuals.any():
             return current, True
         gain = np.inf
         for _ in range(_MAX_STEPS):
             try:
-                better = self._descend(current, self._newton_goal(current, gain < _NEAR_MODE))
+                goal = self._newton_goal(current, gain < _NEAR_MODE, guess)
             except NotConverged:
                 break
+            if guess is not None:
+                guess[:] = goal
+            better, guess = self._descend(current, goal), None
             has_new_bend = better.coefficients[current.coefficients == 0].any()
             gain, current = current.cost - better.cost, better
             if gain < _TOLERANCE and not has_new_bend:
@@ -133,7 +140,7 @@ class Posterior:
         cost = (n * np.log(variance) + squares) / 2 + self.lasso @ np.abs(coefficients)
         return Solution(cost, coefficients, trend, effect, residuals, variance)
 
-    def _newton_goal(self, at: Solution, near_mode: bool) -> np.ndarray:
+    def _newton_goal(self, at: Solution, near_mode: bool, guess: np.ndarray | None) -> np.ndarray:
         jacobian = self._jacobian
         if self.multiplicative:
             np.multiply(self.hinges, 1 + at.effect, out=jacobian[: self.split])
@@ -143,7 +150,8 @@ class Posterior:
         if self.multiplicative and near_mode:
             hessian = self._with_curvature(hessian, at)
         moment = hessian @ at.coefficients + jacobian @ at.residuals - ridge * at.coefficients
-        return solve_lasso(hessian, moment, at.variance * self.lasso, at.coefficients)
+        start = at.coefficients if guess is None else guess
+        return solve_lasso(hessian, moment, at.variance * self.lasso, start)
 
     def _with_curvature(self, hessian: np.ndarray, at: Solution) -> np.ndarray:
         """Add as much of the cross term of trend and effect as leaves the step convex.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriescast.functions.numeric import rmse
 from seriescast.operators.backtest import (
     DEFAULT_SCHEDULE,
     Schedule,
@@ -18,11 +18,13 @@ from seriescast.operators.backtest import (
     split_at_cutoff,
     trainable_folds,
 )
-from seriescast.operators.keys import attach
-from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, fit
+from seriescast.operators.kernels import Points, per_series_udf, time_axis
+from seriescast.operators.models import DEFAULT_SPEC, ModelSpec, describe, effect_design, fit
 from seriescast.operators.predict import predict
-from seriescast.operators.series import Roles, last_date, number_measures
-from seriescast.workspace import materialize, spread
+from seriescast.operators.series import MIN_DATES_TO_FIT, Roles, last_date, number_measures
+from seriescast.operators.solver import Posterior, trend_design
+
+_SELECTION = "chosen array<string>, start_rmse double, final_rmse double"
 
 
 def compare_prior_scales(
@@ -53,60 +55,75 @@ def forward_selection(
 ) -> DataFrame:
     """Add regressors one at a time while the best one lowers the error by over ``min_gain``.
 
-    The last ``schedule.horizon`` days test and at least ``schedule.initial`` dates must train. Each
-    step is one job that fits every remaining candidate of every series that is still improving.
-    Returns ``n_train``, ``n_test``, the array ``chosen``, ``start_rmse`` and ``final_rmse``. The
-    measures may have any names.
+    The last ``schedule.horizon`` days test and at least ``schedule.initial`` dates must train. All
+    measures must be present on every point, as ``histories`` packs them. A series is described
+    once and its trials share their terms, so nothing is shuffled. Returns ``n_train``, ``n_test``,
+    the array ``chosen``, ``start_rmse`` and ``final_rmse``. The measures may have any names.
     """
-    given_names = roles.measures
+    given_names = roles.regressors
     series, roles = number_measures(series, roles)
     cutoff = F.date_sub(last_date(), schedule.horizon)
     holdout = split_at_cutoff(series.withColumn("cutoff", cutoff), schedule.horizon)
-    split = materialize(holdout.where(F.col("n_train") >= schedule.initial))
-    trials = split.withColumns(
-        {"chosen": F.array().cast("array<string>"), "rank": F.lit(0), "to_beat": F.lit(math.inf)}
-    )
-    remaining = F.posexplode(F.array_except(F.lit(list(roles.regressors)), "chosen"))
-    next_trial = {
-        "chosen": F.array_append("chosen", F.col("candidate")),
-        "to_beat": (1 - min_gain) * F.col("rmse"),
-    }
-    steps = [_best_trials(trials, roles, spec)]
-    while len(steps) <= len(roles.regressors) and not steps[-1].isEmpty():
-        # Spark's estimates ignore the size of arrays, so packed rows must not be broadcast.
-        improving = attach(split, steps[-1].hint("merge"), roles.keys, "inner")
-        trials = improving.select("*", remaining.alias("rank", "candidate")).withColumns(next_trial)
-        steps.append(_best_trials(spread(trials, *roles.keys, "rank"), roles, spec))
-    names = F.map_from_arrays(F.lit(list(roles.measures)), F.lit(list(given_names)))
-    outcome = (
-        functools.reduce(DataFrame.unionByName, steps)
-        .groupBy(*roles.keys)
-        .agg(
-            F.max_by("chosen", F.size("chosen")).alias("chosen"),
-            F.max("rmse").alias("start_rmse"),
-            F.min("rmse").alias("final_rmse"),
-        )
-        .withColumn("chosen", F.transform("chosen", lambda name: names[name]))
-    )
-    return attach(split.select(*roles.keys, "n_train", "n_test"), outcome, roles.keys)
-
-
-def _best_trials(trials: DataFrame, roles: Roles, spec: ModelSpec) -> DataFrame:
-    """Fit each row with its ``chosen`` regressors; keep a series' best below ``to_beat``."""
-    # A regressor that is held at 0 gets no weight, as if it were absent.
-    masks = [
-        f"if(array_contains(chosen, '{name}'), point.`{name}`, 0) AS `{name}`"
-        for name in roles.regressors
-    ]
-    fields = ", ".join([f"point.`{name}` AS `{name}`" for name in ("date", roles.target)] + masks)
-    masked = trials.withColumn("points", F.expr(f"transform(points, point -> struct({fields}))"))
-    # Errors that differ only by rounding are ties, which go to the regressor listed first.
-    merit = F.struct(F.col("rmse").cast("float"), "rank")
-    return materialize(
-        predict(held_out(fit(masked, roles, spec)))
-        .groupBy(*roles.keys, "chosen", "rank", "to_beat")
-        .agg(rmse(F.col("yhat"), F.col(roles.target)).alias("rmse"))
-        .where(F.col("rmse") < F.col("to_beat"))
-        .groupBy(*roles.keys)
-        .agg(F.min_by("chosen", merit).alias("chosen"), F.min_by("rmse", merit).alias("rmse"))
+    routine = functools.partial(_select, spec, roles, given_names, min_gain)
+    selection = per_series_udf(routine, _SELECTION)(F.concat("points", "test"), "shape")
+    return (
+        holdout.where(F.col("n_train") >= schedule.initial)
+        .withColumn("shape", describe("points", roles, spec))
+        .withColumn("selection", selection)
+        .select(*roles.keys, "n_train", "n_test", "selection.*")
     )
+
+
+def _select(
+    spec: ModelSpec,
+    roles: Roles,
+    names: Sequence[str],
+    min_gain: float,
+    points: Points,
+    shape: dict,
+) -> dict:
+    if shape["n_obs"] < MIN_DATES_TO_FIT:
+        return {}
+    error_with = _trial_error(spec, roles, points, shape)
+    chosen, errors = [], [error_with([])]
+    if not errors[0] < math.inf:
+        return {}
+    for _ in names:
+        trials = {n: error_with([*chosen, n]) for n in range(len(names)) if n not in chosen}
+        better = [n for n, error in trials.items() if error < (1 - min_gain) * errors[-1]]
+        if not better:
+            break
+        # Errors that differ only by rounding are ties, which go to the regressor listed first.
+        chosen.append(min(better, key=lambda n: np.float32(trials[n])))
+        errors.append(trials[chosen[-1]])
+    return {"chosen": [names[n] for n in chosen], "start_rmse": errors[0], "final_rmse": errors[-1]}
+
+
+def _trial_error(
+    spec: ModelSpec, roles: Roles, points: Points, shape: dict
+) -> Callable[[list[int]], float]:
+    """The test error as a function of the regressors' numbers; infinite where the fit fails."""
+    days, y, n, y_scale = points["date"], points[roles.target], shape["n_obs"], shape["y_scale"]
+    _, knots = time_axis(days[:n], shape["changepoints"])
+    hinges = trend_design((days - days[0]) / (days[n - 1] - days[0]), knots)
+    features = effect_design(spec, roles.regressors, points, shape)
+    n_seasonal = len(features) - len(roles.regressors)
+    settings = spec.changepoint_prior_scale, spec.effect_prior_scale, spec.multiplicative
+    training = y[:n] / y_scale, hinges[:, :n].copy()
+    first_trend = np.zeros(len(hinges))
+
+    def error_with(regressors: list[int]) -> float:
+        used = [*range(n_seasonal), *(n_seasonal + number for number in sorted(regressors))]
+        guess = np.r_[first_trend, np.zeros(len(used))]
+        try:
+            with np.errstate(over="raise", divide="raise", invalid="raise"):
+                solution, _ = Posterior(*training, features[used, :n], *settings).mode(guess)
+        except (np.linalg.LinAlgError, FloatingPointError):
+            return math.inf
+        first_trend[:] = guess[: len(hinges)]
+        line, betas = np.split(solution.coefficients, [len(hinges)])
+        trend, effect = line @ hinges[:, n:], betas @ features[used, n:]
+        yhat = y_scale * (trend + (trend * effect if spec.multiplicative else effect))
+        return math.sqrt(np.mean((yhat - y[n:]) ** 2))
+
+    return error_with
