@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 32
+# So many short keys take some 20 MB as a hash table.
+_BROADCAST_KEYS = 200_000
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -46,6 +48,16 @@ def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return attach(rows, wanted.select(*keys), keys, "left_semi")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows that agree with a row of ``wanted``, found without a shuffle.
+
+    If too many are wanted to broadcast them, all rows stay, as a join would shuffle them all.
+    """
+    if wanted.count() > _BROADCAST_KEYS:
+        return rows
+    return with_keys(rows, F.broadcast(wanted), wanted.columns)
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``unwanted``. Null counts as a value."""
     return attach(rows, unwanted.select(*keys), keys, "left_anti")

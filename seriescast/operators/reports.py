@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.numeric import increment
-from seriescast.operators.keys import all_present
+from seriescast.operators.keys import all_present, narrowed
 from seriescast.sources.stored import StoredTable
-from seriescast.workspace import temporary
+from seriescast.workspace import spread_for_sorting, temporary
 
 # The report that is highest in these columns wins.
 PRECEDENCE = ("received_at", "report_id")
@@ -80,49 +80,54 @@ def merge_increments(
     """
     with temporary(latest_reports(reports, entity)) as news:
         table.create(with_increments(news, entity, measures).schema)
-        stored = _surrounding_rows(table, news, list(entity))
-        return table.upsert(_affected_rows(stored, news, entity, measures), [*entity, "date"])
+        affected = _affected_rows(_candidates(table, news, list(entity)), entity, measures)
+        return table.upsert(affected, [*entity, "date"], rebalance=False)
 
 
 def _affected_rows(
-    stored: DataFrame, news: DataFrame, entity: Sequence[str], measures: Sequence[str]
+    candidates: DataFrame, entity: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    values = ["date", *PRECEDENCE, *news.drop(*entity, "date", *PRECEDENCE).columns]
-    # Of the rows before an entity's earliest report only the last matters. They share a null slot,
-    # so the aggregation drops the others ahead of the shuffle.
-    slot = F.when(F.col("date") >= F.col("since"), F.col("date"))
-    candidates = stored.select(*entity, *values, slot.alias("slot"), F.lit(False).alias("is_new"))
-    winners = (
-        candidates.union(news.select(*entity, *values, "date", F.lit(True)))
-        .groupBy(*entity, "slot")
-        .agg(F.max(F.struct(*values)).alias("winner"), F.max("is_new").alias("is_new"))
-        .select(*entity, "winner.*", "is_new")
-    )
-    follows_new = F.lag("is_new").over(Window.partitionBy(*entity).orderBy("date"))
+    """One sort of an entity's rows finds both the winner of each date and its predecessor."""
+    values = candidates.drop(*entity, "date", *PRECEDENCE, "is_new").columns
+    by_date = Window.partitionBy(*entity).orderBy("date")
+    winner_last = Window.partitionBy(*entity).orderBy("date", *PRECEDENCE, *values)
+    so_far = winner_last.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    date = F.col("date")
+    marks = {
+        "is_new": date.eqNullSafe(F.max(F.when(F.col("is_new"), date)).over(so_far)),
+        "is_winner": ~date.eqNullSafe(F.lead(date).over(winner_last)),
+    }
+    winners = candidates.withColumns(marks).where("is_winner")
     return (
         with_increments(winners, entity, measures)
-        .withColumn("is_new", F.col("is_new") | follows_new)
+        .withColumn("is_new", F.col("is_new") | F.lag("is_new").over(by_date))
         .where("is_new")
-        .drop("is_new")
+        .drop(*marks)
     )
 
 
-def _surrounding_rows(table: StoredTable, news: DataFrame, entity: list[str]) -> DataFrame:
-    """Stored rows of the entities in ``news``, reaching back past their first new date ``since``.
+def _candidates(table: StoredTable, news: DataFrame, entity: list[str]) -> DataFrame:
+    """``news`` and their entities' stored rows back past the first new date, spread by entity.
 
+    A stored row that has been replaced loses again, so those need no shuffle to leave them out.
     Old partitions are read only if some entity has no earlier row in the recent ones.
     """
     earliest = news.groupBy(*entity).agg(F.min("date").alias("since"))
     stored, first_touched = table.partitions(), min(table.partitions_of(news), default=math.inf)
     old = sorted(partition for partition in stored if partition < first_touched)[:-1]
-    recent = table.read(stored.difference(old), earliest.select(entity)).join(earliest, entity)
-    if not old:
-        return recent
-    preceding = recent.where(F.col("date") < F.col("since"))
-    after_gap = earliest.join(preceding, entity, "left_anti")
-    if after_gap.isEmpty():
-        return recent
-    return recent.unionByName(table.read(old, after_gap.select(entity)).join(after_gap, entity))
+    rows = table.read_unsettled(stored.difference(old))
+    n_rows = news.count() + rows.count()
+    rows = narrowed(rows, earliest.select(entity))
+    if old:
+        recent = table.read(stored.difference(old), earliest.select(entity))
+        starts = recent.groupBy(*entity).agg(F.min("date").alias("start"))
+        gaps = earliest.join(starts, entity, "left").where("start IS NULL OR start >= since")
+        if not gaps.isEmpty():
+            before_gap = table.read(old, gaps.select(entity))
+            last = F.max_by(F.struct(*before_gap.drop(*entity).columns), "date").alias("last")
+            rows = rows.unionByName(before_gap.groupBy(*entity).agg(last).select(*entity, "last.*"))
+    rows = rows.select(*news.columns, F.lit(False).alias("is_new"))
+    return spread_for_sorting(rows.union(news.withColumn("is_new", F.lit(True))), n_rows, *entity)
 
 
 def sum_increments(daily: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

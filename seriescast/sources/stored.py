@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from seriescast.filesystem import FileSystem
 from seriescast.operators.keys import all_of, with_keys
+from seriescast.workspace import spread_for_sorting
 
 _PARTITION, _VERSION = "part", "_version"
 # A partition that lies in more folders than this has its newer ones merged.
@@ -44,6 +45,9 @@ class _Listing(NamedTuple):
     keys: Sequence[str] = ()
     precedence: Sequence[str] = ()
 
+    def folders_of(self, partitions: Collection[int]) -> list[str]:
+        return [folder for part in sorted(partitions) for folder in self.folders.get(part, ())]
+
 
 class StoredTable:
     """The table at ``path``, sorted within its files.
@@ -96,9 +100,16 @@ class StoredTable:
                 (layered if len(folders) > 1 else settled).extend(folders)
         rows = self._scan(listing, settled, matching)
         if layered:
-            rows = rows.union(_standing(self._scan(listing, layered, matching), listing))
+            n_rows = self._scan(listing, layered).count()
+            layers = self._scan(listing, layered, matching)
+            rows = rows.union(_standing(spread_for_sorting(layers, n_rows, *listing.keys), listing))
         return rows.drop(_VERSION)
 
+    def read_unsettled(self, partitions: Collection[int]) -> DataFrame:
+        """The rows of some partitions and any older ones that they replaced; needs no shuffle."""
+        listing = self._listing()
+        return self._scan(listing, listing.folders_of(partitions)).drop(_VERSION)
+
     def lookup(self, **values) -> DataFrame:
         """The rows with the given column values, which must determine their partition."""
         types = dict(self.read(partitions=()).dtypes)
@@ -118,17 +129,22 @@ class StoredTable:
         self._publish(version, listing._replace(schema=rows.schema.jsonValue(), folders=folders))
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        precedence: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> DataFrame:
         """Add ``rows``, at most one per ``keys``, which must determine their partition.
 
         Of a key's rows the one that is highest in the ``precedence`` columns stands, and among
-        equal ones the newest. Returns ``rows`` as they were stored.
+        equal ones the newest. Rows that are evenly spread over their tasks can do without the
+        shuffle to ``rebalance`` them. Returns ``rows`` as they were stored.
         """
         version = self.version() + 1
         listing = self._listing()._replace(keys=keys, precedence=precedence)
         listing = listing._replace(schema=listing.schema or rows.schema.jsonValue())
-        written = self._write(rows.withColumn(_VERSION, F.lit(version)), listing)
+        written = self._write(rows.withColumn(_VERSION, F.lit(version)), listing, rebalance)
         for partition, folder in written.items():
             listing.folders.setdefault(partition, []).append(folder)
         self._compact(listing)
@@ -177,12 +193,12 @@ class StoredTable:
         rows = self.spark.read.schema(schema).parquet(*paths)
         return rows if matching is None else with_keys(rows, matching, matching.columns)
 
-    def _write(self, rows: DataFrame, listing: _Listing) -> dict[int, str]:
+    def _write(self, rows: DataFrame, listing: _Listing, rebalance: bool = True) -> dict[int, str]:
         folder = f"data/{uuid.uuid4().hex}"
+        rows = rows.withColumn(_PARTITION, F.expr(listing.layout))
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         (
-            rows.withColumn(_PARTITION, F.expr(listing.layout))
-            .hint("rebalance", _PARTITION)
+            (rows.hint("rebalance", _PARTITION) if rebalance else rows)
             .sortWithinPartitions(_PARTITION, *self.sort_by)
             .write.partitionBy(_PARTITION)
             .parquet(f"{self.path}/{folder}")

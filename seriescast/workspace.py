@@ -14,6 +14,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCRATCH_FOLDER = "seriescast.scratchFolder"
+# So many narrow rows take some 100 MB to sort.
+_ROWS_PER_SORT = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -146,3 +148,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     The count is explicit because adaptive execution would merge such partitions as too small.
     """
     return frame.repartition(task_count(frame.sparkSession), *keys)
+
+
+def spread_for_sorting(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition up to ``n_rows`` rows by ``keys``, so finely that each task sorts in memory."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, n_rows // _ROWS_PER_SORT + 1), *keys)

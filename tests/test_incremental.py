@@ -1,10 +1,12 @@
 """Refreshed, resumed and streamed results equal those of one run, and skip finished work."""
 
 import datetime
+import re
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from seriescast.operators.forecast import forecast_ahead, outlook
@@ -30,6 +32,7 @@ from tests.helpers import (
     assert_same_rows,
     day,
     district_history,
+    physical_plan,
     rows_on_disk,
     run_sql,
     series_frame,
@@ -215,3 +218,36 @@ def test_alerts_come_from_models_that_never_saw_the_watched_days(spark, any_dir,
     rows, is_watched = table(spark, any_dir, "district_days"), F.col("date") > cutoff
     models = fit(histories(rows.where(~is_watched), DEATHS_ALONE), DEATHS_ALONE)
     assert_equals_batch(alerts, band_alerts(rows.where(is_watched), models, DEATHS_ALONE))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return plans
+
+
+@pytest.fixture(params=[0, 1000], ids=["many_keys", "few_keys"])
+def broadcast_keys(request, monkeypatch):
+    monkeypatch.setattr("seriescast.operators.keys._BROADCAST_KEYS", request.param, raising=False)
+
+
+def test_a_merge_shuffles_stored_rows_once(spark, tmp_path, written_plans, broadcast_keys):
+    stored = StoredTable(spark, str(tmp_path), by_month())
+    columns = ["name", "date", "total", "received_at", "report_id"]
+    for batch in (
+        [("a", day(0), 1, 0, 0), ("a", day(2), 50, 0, 1), ("a", day(4), 9, 0, 2)],
+        [("a", day(2), 5, 2, 3), ("b", day(1), 7, 0, 4)],
+        [("a", day(2), 70, 1, 5), ("a", day(3), 6, 1, 6)],
+    ):
+        merge_increments(stored, spark.createDataFrame(batch, columns), ["name"], ["total"])
+    rows = stored.read().orderBy("name", "date").collect()
+    assert [row["daily_total"] for row in rows] == [0, 4, 1, 3, 0]
+    above_stored_rows = written_plans[-1].split("FileScan")[0]
+    assert len(re.findall(r"\bExchange", above_stored_rows)) == 1
