@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seriescast.filesystem import FileSystem
-from seriescast.operators.keys import all_of, with_keys
+from seriescast.operators.keys import all_of, narrowed, with_keys
 from seriescast.workspace import spread_for_sorting
 
 _PARTITION, _VERSION = "part", "_version"
@@ -110,6 +110,20 @@ class StoredTable:
         listing = self._listing()
         return self._scan(listing, listing.folders_of(partitions)).drop(_VERSION)
 
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """All rows of ``groups`` and perhaps of further whole groups, in at most one shuffle.
+
+        ``groups`` has some of the key columns, which must determine their partition. Where rows
+        have to be settled, a group meets in one task and can be aggregated there.
+        """
+        listing, partitions = self._listing(), self.partitions_of(groups)
+        folders = listing.folders_of(partitions)
+        layers = self._scan(listing, folders)
+        rows = narrowed(layers, groups)
+        if len(folders) > len(partitions & listing.folders.keys()):
+            rows = _standing(spread_for_sorting(rows, layers.count(), *groups.columns), listing)
+        return rows.drop(_VERSION)
+
     def lookup(self, **values) -> DataFrame:
         """The rows with the given column values, which must determine their partition."""
         types = dict(self.read(partitions=()).dtypes)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from seriescast.operators.keys import with_keys
 from seriescast.operators.reports import (
     latest_reports,
     merge_increments,
@@ -19,6 +20,7 @@ from seriescast.operators.reports import (
     with_increments,
 )
 from seriescast.sources.stored import StoredTable
+from seriescast.workspace import temporary
 
 
 def keep_latest(reports: DataFrame, table: StoredTable, entity: Sequence[str]) -> DataStreamWriter:
@@ -55,9 +57,12 @@ def keep_totals(
     group = [*keys, "date"]
 
     def update(batch: DataFrame, _: int) -> None:
-        changed = merge_increments(increments, batch, entity, measures).select(group).distinct()
-        members = increments.read(increments.partitions_of(changed), changed)
-        totals.upsert(sum_increments(members, keys, measures), group)
+        merged = merge_increments(increments, batch, entity, measures)
+        with temporary(merged.select(group).distinct()) as changed:
+            sums = sum_increments(increments.read_groups(changed), keys, measures)
+            # Once stored, the sums are joined rather than the many rows that they come from.
+            with temporary(sums) as sums:
+                totals.upsert(with_keys(sums, changed, group), group)
 
     increments.create(with_increments(latest_reports(reports, entity), entity, measures).schema)
     totals.create(sum_increments(increments.read(), keys, measures).schema)

@@ -251,3 +251,22 @@ def test_a_merge_shuffles_stored_rows_once(spark, tmp_path, written_plans, broad
     assert [row["daily_total"] for row in rows] == [0, 4, 1, 3, 0]
     above_stored_rows = written_plans[-1].split("FileScan")[0]
     assert len(re.findall(r"\bExchange", above_stored_rows)) == 1
+
+
+def test_totals_shuffle_their_increments_once(spark, tmp_path, written_plans, broadcast_keys):
+    columns = ["group", "name", "date", "total", "received_at", "report_id"]
+    reports = [(n % 2, n % 4, day(n % 5), n * (n % 5), n, n) for n in range(60)]
+    inbox = Inbox(spark.createDataFrame(reports, columns), ["report_id"], deliveries=2)
+    increments, totals = (StoredTable(spark, str(tmp_path / name), by_month()) for name in "ab")
+    job = keep_totals(inbox.stream(), increments, totals, ["group", "name"], ["group"], ["total"])
+    replay(job, str(tmp_path / "state"), inbox)
+    latest = {(name, date): total for _, name, date, total, *_ in reports}
+
+    def gain(group, n):
+        names = (group, group + 2)
+        return sum(latest[name, day(n)] - latest[name, day(max(n - 1, 0))] for name in names)
+
+    expected = [(group, day(n), 2, gain(group, n)) for group in range(2) for n in range(5)]
+    assert tuples(totals.read()) == expected
+    *_, summing = (plan for plan in written_plans if "sum(daily_total" in plan)
+    assert len(re.findall(r"\bExchange", summing)) == 1
