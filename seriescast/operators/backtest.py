@@ -227,8 +227,10 @@ def error_curve(points: DataFrame, roles: Roles, *more: Column) -> DataFrame:
     fields = horizons.drop(*roles.keys).columns
     so_far = F.sum("n_points").over(Window.partitionBy(*roles.keys).orderBy("horizon"))
     squares = "flatten(transform(curve, h -> array_repeat(h.rmse * h.rmse, int(h.n_points))))"
-    window = "slice(squares, h.so_far - width + 1, width)"
-    rolling = f"if(h.so_far >= width, sqrt(aggregate({window}, 0D, (a, b) -> a + b) / width), null)"
+    # Inside a lambda, slice would copy all the squares for every horizon.
+    window = "sequence(h.so_far - width, h.so_far - 1)"
+    total = f"aggregate({window}, 0D, (total, place) -> total + squares[place])"
+    rolling = f"if(h.so_far >= width, sqrt({total} / width), null)"
     smoothed = F.expr(f"transform(curve, h -> struct(h, {rolling}))")
     return (
         horizons.withColumn("so_far", so_far.cast("int"))

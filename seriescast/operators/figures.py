@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriescast.functions.payloads import file_stem, from_base64, strip_line_breaks, to_base64
 from seriescast.functions.text import one_decimal
-from seriescast.operators.kernels import per_series_udf
+from seriescast.operators.kernels import Points, per_series_udf
 from seriescast.operators.raster import BOTTOM, LEFT, RIGHT, TOP, paint
 from seriescast.sources.files import read_binary_files, write_files
 from seriescast.workspace import materialize, spread
 
 _TICKS = (0.0, 0.25, 0.5, 0.75, 1.0)
+_HEIGHTS = ("dot", "line", "lower", "upper")
 
 
 def draw_forecasts(chart: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
@@ -94,35 +96,33 @@ def decode_figures(figures: DataFrame, key: str, kinds: Mapping[str, str]) -> Da
 def _draw(
     marks: DataFrame, keys: Sequence[str], output: str, x_text: Callable[[Column], Column]
 ) -> DataFrame:
-    """Scale the marks to pixels and label the axes, so that the workers only fill in pixels."""
-    series = Window.partitionBy(*keys)
+    """Gather a series' marks and their ranges in one pass, label the axes and paint the chart."""
     x_from, y_from = F.col("x_from"), F.col("y_from")
     x_span = F.greatest(F.col("x_to") - x_from, F.lit(1))
     y_span = F.when(F.col("y_to") > y_from, F.col("y_to") - y_from).otherwise(1.0)
-    ranges = {
-        "x_from": F.min("x").over(series),
-        "x_to": F.max("x").over(series),
-        "y_from": F.min(F.least("dot", "lower", F.lit(0.0))).over(series),
-        "y_to": F.max(F.greatest("dot", "upper")).over(series),
-    }
-    pixels = F.struct(
-        (LEFT + (RIGHT - LEFT) * ((F.col("x") - x_from) / x_span)).alias("x"),
-        *[
-            (BOTTOM - (BOTTOM - TOP) * ((F.col(name) - y_from) / y_span)).alias(name)
-            for name in ("dot", "line", "lower", "upper")
-        ],
-        "rule",
-    )
+    ranges = [
+        F.min("x").alias("x_from"),
+        F.max("x").alias("x_to"),
+        F.min(F.least("dot", "lower", F.lit(0.0))).alias("y_from"),
+        F.max(F.greatest("dot", "upper")).alias("y_to"),
+    ]
+    scales = [x_from, x_span.alias("x_span"), y_from, y_span.alias("y_span")]
     ticks = F.lit(list(_TICKS))
     x_ticks = F.transform(ticks, lambda at: x_text(F.round(x_from + at * x_span).cast("int")))
     y_ticks = F.transform(ticks, lambda at: one_decimal(y_from + at * y_span))
     texts = ["title", "x_label", "y_label"]
-    labels = F.struct(*texts, x_ticks.alias("x_ticks"), y_ticks.alias("y_ticks"))
+    labels = F.struct(*texts, *scales, x_ticks.alias("x_ticks"), y_ticks.alias("y_ticks"))
+    points = F.sort_array(F.collect_list(F.struct("x", *_HEIGHTS, "rule"))).alias("points")
     return (
-        spread(marks, *keys)
-        .withColumns(ranges)
-        .groupBy(*keys, *texts, *ranges)
-        .agg(F.sort_array(F.collect_list(pixels)).alias("pixels"))
-        .withColumn("image", per_series_udf(paint, "png binary")("pixels", labels))
+        spread(marks.groupBy(*keys, *texts).agg(points, *ranges), *keys)
+        .withColumn("image", per_series_udf(_paint_to_scale, "png binary")("points", labels))
         .select(*keys, to_base64(F.col("image.png")).alias(output))
     )
+
+
+def _paint_to_scale(marks: Points, labels: dict) -> dict:
+    def share(name: str, axis: str) -> np.ndarray:
+        return (marks[name] - np.float64(labels[f"{axis}_from"])) / labels[f"{axis}_span"]
+
+    pixels = {name: BOTTOM - (BOTTOM - TOP) * share(name, "y") for name in _HEIGHTS}
+    return paint(marks | pixels | {"x": LEFT + (RIGHT - LEFT) * share("x", "x")}, labels)

@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ from seriescast.workspace import measured, spread
 Measures = Mapping[str, WideCounts]
 
 _DAYS_PER_BLOCK = 32
+# Entities that are merged at a time, which bounds the memory of a worker.
+_ENTITIES_PER_SLICE = 256
 
 
 def join_measures(tables: Measures, entity: Sequence[str]) -> DataFrame:
@@ -118,32 +123,76 @@ def updated_totals(
     """Increments summed per ``keys`` and date, after ``updates`` have replaced or added counts.
 
     ``updates`` has one row per entity and date. A repeated entity starts from its largest counts.
-    Both are merged and differenced inside the entity's row.
+    Both are merged and differenced inside the entity's row, and summed in blocks of dates, so only
+    the sums become a row per date.
     """
     tables = on_shared_dates(tables)
     largest = [
         largest_counts(table, entity).rows.withColumnRenamed("counts", name)
         for name, table in tables.items()
     ]
-    news = pack(updates.select(*entity, "date", *tables), entity).hint("merge")
-    stored = F.arrays_zip(date_array(next(iter(tables.values())).dates).alias("date"), *tables)
-    old, new = (F.map_from_arrays(days["date"], days) for days in (stored, F.col("points")))
-    both = F.map_values(F.map_zip_with(old, new, lambda _, was, now: F.coalesce(now, was)))
-    merged = _joined(largest, entity).join(news, list(entity), "full")
-    merged = merged.select(*keys, F.coalesce(F.sort_array(both), stored, "points").alias("days"))
-
-    def gains(day: Column, place: Column) -> Column:
-        before = F.get("days", place - 1)
-        values = [increment(day[name], before[name]).alias(name) for name in tables]
-        return F.struct(day["date"].alias("date"), *values)
-
+    point = F.struct("date", *[F.col(name).cast("bigint").alias(name) for name in tables])
+    news = spread(updates, *entity).groupBy(*entity).agg(F.collect_list(point).alias("points"))
+    merged = _joined(largest, entity).join(news.hint("merge"), list(entity), "full")
+    counts = [F.col(name).cast("array<bigint>") for name in tables]
+    places = [F.lit(None).cast("bigint").alias(name) for name in ("start", "present")]
+    calendar = np.array(next(iter(tables.values())).dates, "datetime64[D]").astype(np.int64)
+    blocks = merged.select(*keys, *counts, "points").mapInArrow(
+        functools.partial(_gain_blocks, calendar, list(keys), list(tables)),
+        merged.select(*keys, *places, *counts).schema,
+    )
+    days = range(_DAYS_PER_BLOCK)
+    sums = [
+        F.expr(f"array({', '.join(f'sum(get(`{name}`, {day}))' for day in days)})").alias(name)
+        for name in tables
+    ]
+    date = F.date_from_unix_date((F.col("start") + F.col("place")).cast("int")).alias("date")
     return (
-        merged.select(*keys, F.inline(F.transform("days", gains)))
-        .groupBy(*keys, "date")
-        .agg(*[F.sum(name).alias(name) for name in tables])
+        blocks.groupBy(*keys, "start")
+        .agg(F.bit_or("present").alias("present"), *sums)
+        .select("*", F.posexplode(F.arrays_zip(*tables)).alias("place", "day"))
+        .where(F.getbit("present", "place") == 1)
+        .select(*keys, date, "day.*")
     )
 
 
+def _gain_blocks(
+    calendar: np.ndarray, keys: list[str], measures: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each row's increments after its ``points`` have replaced or added to the ``calendar``'s.
+
+    They come in blocks of days from ``start``, with a bit in ``present`` for each day with counts.
+    """
+    size = _ENTITIES_PER_SLICE
+    for rows in (batch[at : at + size] for batch in batches for at in range(0, len(batch), size)):
+        news = rows["points"].flatten()
+        stored = np.flatnonzero(rows[measures[0]].is_valid())
+        n_news = pc.list_value_length(rows["points"]).fill_null(0).to_numpy()
+        owners = np.r_[stored.repeat(len(calendar)), np.arange(len(rows)).repeat(n_news)]
+        days = np.r_[np.tile(calendar, len(stored)), news.field("date").cast(pa.int32()).to_numpy()]
+        if not len(days):
+            continue
+        cells = (owners << 32) + days
+        order = np.argsort(cells, kind="stable")
+        standing = order[np.r_[np.diff(cells[order]) != 0, True]]
+        owners, (blocks, places) = owners[standing], np.divmod(days[standing], _DAYS_PER_BLOCK)
+        is_first = np.r_[True, np.diff(owners) != 0]
+        previous = pa.array(np.roll(standing, 1), mask=is_first)
+        opens = is_first | np.r_[True, np.diff(blocks) != 0]
+        firsts, slots = np.flatnonzero(opens), (np.cumsum(opens) - 1) * _DAYS_PER_BLOCK + places
+        bounds = np.arange(len(firsts) + 1) * _DAYS_PER_BLOCK
+        result = {key: rows[key].take(owners[firsts]) for key in keys}
+        result["start"] = blocks[firsts] * _DAYS_PER_BLOCK
+        result["present"] = np.add.reduceat(1 << places, firsts)
+        for name in measures:
+            counts = pa.concat_arrays([rows[name].flatten(), news.field(name)])
+            steps = pc.subtract_checked(counts.take(standing), counts.take(previous))
+            gains = np.zeros(bounds[-1], np.int64)
+            gains[slots] = steps.fill_null(0).to_numpy()
+            result[name] = pa.ListArray.from_arrays(bounds, gains)
+        yield pa.record_batch(result)
+
+
 def row_counts(tables: Mapping[str, DataFrame], entity: Sequence[str], *more: Column) -> DataFrame:
     """Per entity, its number of rows in each table as ``n_<measure>``, and ``more`` aggregates."""
     counts = [F.count_if(F.col("measure") == name).alias(f"n_{name}") for name in tables]

@@ -9,7 +9,7 @@ import numpy as np
 from seriescast.operators.figures import draw_forecasts
 from seriescast.operators.raster import BOTTOM, HEIGHT, LEFT, RIGHT, TOP, WIDTH
 from seriescast.plans.state_forecasts import draw_state_figures, export_state_figures
-from tests.helpers import run_sql, series_frame, to_spark, tuples
+from tests.helpers import physical_plan, run_sql, series_frame, to_spark, tuples
 
 BASE64 = re.compile(r"([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?")
 PAPER, BAND, RULE, INK, LINE = "ffffff", "c6ddf0", "d55e00", "222222", "0072b2"
@@ -94,3 +94,10 @@ def test_exported_files_hold_exactly_the_decoded_payloads(spark, any_dir, tmp_pa
         assert (file_name == f"{state}_{kind}.png") == bool(re.fullmatch("[A-Za-z0-9]{1,9}", state))
         names.append(file_name)
     assert sorted(names) == sorted(path.name for path in folder.iterdir())
+
+
+def test_marks_are_gathered_before_they_are_shuffled(spark):
+    y = np.arange(9.0)
+    days = series_frame("a", y, yhat=y, yhat_lower=y - 1, yhat_upper=y + 1, title="A", y_label="y")
+    plan = physical_plan(draw_forecasts(to_spark(spark, days), ["name"], "y"))
+    assert "Window" not in plan and plan.rindex("Exchange") < plan.index("partial_collect_list")

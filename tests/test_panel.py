@@ -11,7 +11,7 @@ from seriescast.operators.keys import below, count_keys
 from seriescast.operators.series import unpack
 from seriescast.operators.wide import WideCounts
 from seriescast.plans.tables import COUNTY, STATE, warehouse
-from tests.helpers import day, final_plan, tuples
+from tests.helpers import day, final_plan, physical_plan, tuples
 
 ENTITY = ["group", "code"]
 WIDE_SCAN = re.compile("FileScan.*_2020.*")
@@ -113,3 +113,33 @@ def test_bound_is_strict_and_optional(spark, bound, kept):
 def test_null_counts_as_one_key(spark):
     states = spark.createDataFrame([("AL",), ("AL",), ("AK",), (None,)], ["state"])
     assert tuples(count_keys(states, {"n_states": ["state"]})) == [(4, 3)]
+
+
+def test_updated_counts_are_summed_before_they_become_rows(spark):
+    draw, offsets = random.Random(3), [*range(40), 45, 120]
+
+    def counts(size):
+        return [draw.choice([None, 0, 7, 30, 2**54 + 1]) for _ in range(size)]
+
+    rows = {name: [("gh"[n % 2], n, counts(len(offsets))) for n in range(6)] for name in "xy"}
+    updates = [
+        ("gh"[n % 2], n, day(offset), *counts(2))
+        for n in range(3, 9)
+        for offset in draw.sample([-20_000, -1, 0, 17, 39, 41, 45, 121, 900], 6)
+    ]
+    cells = {
+        (group, code, day(offset)): pair
+        for (group, code, x), (_, _, y) in zip(*rows.values())
+        for offset, *pair in zip(offsets, x, y)
+    } | {update[:3]: update[3:] for update in updates}
+    expected, before = collections.defaultdict(lambda: [0, 0]), {}
+    for (group, code, date), pair in sorted(cells.items()):
+        for place, (now, was) in enumerate(zip(pair, before.get(code, pair))):
+            expected[group, date][place] += 0 if None in (now, was) else now - was
+        before[code] = pair
+    tables = {name: wide(spark, own, offsets) for name, own in rows.items()}
+    updates = spark.createDataFrame(updates, "group string, code int, date date, x long, y long")
+    totals = panel.updated_totals(tables, updates, ENTITY, ["group"])
+    assert tuples(totals) == sorted([(*key, *sums) for key, sums in expected.items()], key=repr)
+    plan = physical_plan(totals)
+    assert plan.index("Generate") < plan.index("Exchange")
