@@ -11,7 +11,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriescast.functions.dates import DATE_PREFIX, date_headers, header_date
@@ -79,12 +79,27 @@ def is_blank() -> Column:
     return F.col("line").rlike(r"\A[ \t]*\z")
 
 
-def discover_dates(objects: DataFrame, prefix: str = DATE_PREFIX) -> dict[datetime.date, str]:
-    """The date fields found in any object. Each is collected once, so the calendar bounds them."""
-    layouts = objects.select(F.map_keys("fields").alias("headers")).distinct()
-    headers = layouts.select(F.explode("headers").alias("header")).distinct()
-    dated = F.when(header_date(F.col("header"), prefix).isNotNull(), F.col("header"))
-    return date_headers(headers.agg(F.collect_list(dated)).first()[0], prefix)
+def discover_dates(
+    parsed: DataFrame, prefix: str = DATE_PREFIX
+) -> tuple[dict[datetime.date, str], DataFrame]:
+    """The date fields found in any object, and the ``parsed`` lines as stored in the same pass.
+
+    Each task reports a set of dates, so the calendar bounds them and a retry changes nothing.
+    """
+    # An aggregate needs a row per name. The zip puts the parsed line into the first of them only.
+    names = F.coalesce(F.map_keys("fields"), F.array())
+    by_name = F.inline(F.arrays_zip(F.array(F.struct("*")), names)).alias("parsed", "name")
+    seen = Observation()
+    watched = (
+        parsed.select(by_name)
+        .select("parsed", header_date(F.col("name"), prefix).alias("date"))
+        .observe(seen, F.collect_set("date").cast("array<string>").alias("dates"))
+        .where(F.col("parsed").isNotNull())
+        .select("parsed.*")
+    )
+    stored = store(watched, new_folder(parsed.sparkSession, "objects"))
+    headers = [prefix + date.replace("-", "_") for date in seen.get["dates"]]
+    return date_headers(headers, prefix), stored
 
 
 def parse_counts(lines: DataFrame, ids: Sequence[str], prefix: str = DATE_PREFIX) -> WideCounts:
@@ -97,14 +112,13 @@ def parse_export(
 ) -> tuple[WideCounts, DataFrame]:
     """The counts of ``parse_counts``, and each ``line`` that is neither blank nor one JSON object.
 
-    The lines are read and parsed once. The calendar and the counts come from the stored fields.
+    The lines are read and parsed once, in a pass that stores their fields and finds the calendar.
     """
     unreadable = F.when(F.col("fields").isNull() & ~is_blank(), F.col("line")).alias("line")
     named = [F.col("fields")[name].alias(name) for name in ids]
     parsed = parse_lines(lines).select(*named, "fields", unreadable)
-    parsed = store(parsed, new_folder(lines.sparkSession, "objects"))
+    headers, parsed = discover_dates(parsed, prefix)
     objects = parsed.where(F.col("fields").isNotNull())
-    headers = discover_dates(objects, prefix)
     rows = objects.select(*ids, _aligned_counts(list(headers.values())).alias("counts"))
     return WideCounts(rows, tuple(headers)), parsed.select("line").dropna()
 

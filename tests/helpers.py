@@ -1,6 +1,7 @@
 """Ways to build small inputs and to compare results."""
 
 import datetime
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -89,6 +90,25 @@ def final_plan(frame):
     return physical_plan(frame).split("== Initial Plan ==")[0]
 
 
+def rows_read_and_shuffled(spark, action):
+    """How many rows the stages of ``action()`` read from files, and how many they shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    stages = [core.statusStore().lastStageAttempt(stage_id) for stage_id in ids]
+    return (
+        sum(stage.inputRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+    )
+
+
 def rows_on_disk(folder):
     return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
 

@@ -9,9 +9,15 @@ from seriescast.operators.models import fit
 from seriescast.operators.regressors import match_plans
 from seriescast.plans import district_backtests, district_forecasts, district_inputs, ingest
 from seriescast.plans.report_feed import approx_reporting_counties
-from seriescast.plans.tables import COUNTY, DEATHS_FROM_CASES, district_histories, table
+from seriescast.plans.tables import (
+    COUNTY,
+    DEATHS_FROM_CASES,
+    district_histories,
+    export_lines,
+    table,
+)
 from seriescast.sources.exports import parse_counts
-from tests.helpers import final_plan, physical_plan
+from tests.helpers import final_plan, physical_plan, rows_read_and_shuffled
 
 # The columns that a generator carries along, and those that it produces.
 GENERATOR = re.compile(r"Generate .*?(?:, \[([^][]*)\])?, (?:true|false), \[(.*)\]$", re.MULTILINE)
@@ -67,6 +73,13 @@ def test_each_line_is_read_and_parsed_once(spark, awkward_dir):
     assert reads.value == lines.count()
 
 
+def test_the_long_table_needs_no_scan_or_shuffle_for_its_dates(spark, awkward_dir):
+    n_lines = sum(lines.count() for lines in export_lines(spark, awkward_dir).values())
+    cost = rows_read_and_shuffled(spark, lambda: ingest.load_counts_long(spark, awkward_dir))
+    # The archive, the files, the stored unreadable lines and the stored fields.
+    assert cost == (4 * n_lines, 0)
+
+
 def test_packed_plans_are_never_broadcast(spark, awkward_dir):
     models = fit(district_histories(spark, awkward_dir, DEATHS_FROM_CASES), DEATHS_FROM_CASES)
     plans = table(spark, awkward_dir, "district_plans")

@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 
 from seriescast.plans.ingest import load_counts_long, scan_wide_json
 from seriescast.plans.ingest_sql import LONG_COUNTS
-from seriescast.sources.exports import ExportSource, read_lines, validate_lines
+from seriescast.sources.exports import ExportSource, parse_export, read_lines, validate_lines
 from seriescast.sources.files import read_binary_files, read_text_files, write_files, zip_files
 from seriescast.sources.warehouse import CATALOG, Query, WarehouseSource, option_from_file
 from seriescast.streaming.exports import pair_exports
@@ -74,6 +74,35 @@ def test_exports_may_have_windows_line_ends_and_repeated_names(spark, tmp_path):
     assert cells(spark, ExportSource({"n": str(export)}, ["code"], prefix="d_")) == CELLS
 
 
+def test_the_dates_of_all_tasks_apply_to_every_object(spark):
+    # The lines, whole and broken, are made up for this test.
+    repeated = '{"code": "01", "_2020_03_01": 5, "_2021_02_29": 1, "_0000_01_01": 1}'
+    keyless = '{"_9999_12_31": null, "_1582_10_10": "7", "_0001_01_01": "x"}'
+    broken = '{"code": "02", "_2020_02_29": 1'
+    texts = [repeated, keyless, "{}", broken, None, "", repeated, broken]
+    lines = spark.createDataFrame([(text,) for text in texts], "line string").repartition(5)
+    counts, unreadable = parse_export(lines, ["code"])
+    reform = datetime.date(1582, 10, 10)
+    assert counts.dates == (datetime.date.min, reform, NEXT_DAY, datetime.date.max)
+    assert tuples(counts.rows) == [
+        *[("01", [None, None, 5, None])] * 2,
+        (None, [None, 7, None, None]),
+        (None, [None] * 4),
+    ]
+    assert tuples(unreadable) == [(broken,)] * 2
+
+
+@pytest.mark.parametrize("text", ["", "\n", '{"code": "01"}'])
+def test_an_export_without_dates_has_no_cells(spark, tmp_path, text):
+    (tmp_path / "export.json").write_text(text)
+    assert cells(spark, ExportSource({"n": str(tmp_path)}, ["code"])) == []
+
+
+def test_lines_that_are_known_to_be_empty_have_no_dates(spark):
+    counts, unreadable = parse_export(spark.sql("SELECT '{}' AS line WHERE false"), ["code"])
+    assert (counts.dates, counts.rows.count(), unreadable.count()) == ((), 0, 0)
+
+
 def test_exports_in_wide_form_hold_the_same_counts(spark, any_dir, tmp_path):
     pq.write_table(scan_wide_json(spark, any_dir).toArrow(), tmp_path / "wide.parquet")
     unpivoted = """
