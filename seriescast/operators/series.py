Standardize regressors after a single shuffle

Symptom: standardize_regressors shuffled about eight times the size of its input.
Evidence: On 2,419,200 rows (15 MB), pack sent every day twice: 61 MB by district and block of dates, then 61 MB by district.
Fix: pack(in_blocks=False) groups by district at once. Copies still collapse in the task that reads them, and Spark drops the repartition when it has as many partitions as the shuffle, as is usual on a cluster.
Effect: at 1 GB of input CPU 370 -> 307 s, shuffle 1.22 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1368 -> 1205 s, shuffle 7.33 -> 4.02 GB, spill 3.18 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 378 -> 312 s, shuffle 1.22 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 7 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -122,13 +122,20 @@ def observed_days(rows: DataFrame, roles: Roles) -> DataFrame:
     return days.withColumns({name: F.coalesce(column(name), F.lit(0)) for name in roles.measures})
 
 
-def pack(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pack(days: DataFrame, keys: Sequence[str], in_blocks: bool = True) -> DataFrame:
     """One row per series, in partitions that are sized for fitting.
 
     Copies collapse before the first shuffle, which goes by series and block of dates, so a series
     with very many copies is merged by several tasks.
+
+    Without ``in_blocks`` it goes by series alone, and each task sends at most one calendar per
+    series. Spark then skips the second shuffle if it has as many partitions, as is usual on a
+    cluster, but may merge small ones. That suits work that is light compared with a fit.
     """
     point = F.struct("date", *map(column, days.drop(*keys, "date").columns))
+    if not in_blocks:
+        series = days.groupBy(*keys).agg(F.sort_array(F.collect_set(point)).alias("points"))
+        return spread(series, *keys)
     block = F.expr(f"unix_date(date) div {_DAYS_PER_BLOCK}")
     blocks = days.groupBy(*keys, block).agg(F.collect_set(point).alias("points"))
     points = F.sort_array(F.flatten(F.collect_list("points")))

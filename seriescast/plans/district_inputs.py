@@ -89,7 +89,8 @@ def seasonal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and scale every regressor within its district, leaving switches and constants."""
     days = _days(spark, data_dir, *DEATHS_FROM_ALL.measures).where(F.col("deaths").isNotNull())
-    return regressors.standardize(series.pack(days, DISTRICT), DEATHS_FROM_ALL).select(
+    packed = series.pack(days, DISTRICT, in_blocks=False)
+    return regressors.standardize(packed, DEATHS_FROM_ALL).select(
         *DISTRICT,
         "date",
         "regressor",

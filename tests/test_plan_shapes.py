@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import math
 import re
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seriescast.operators.models import fit
 from seriescast.operators.regressors import match_plans
+from seriescast.operators.series import distinct_days, pack
 from seriescast.plans import district_backtests, district_forecasts, district_inputs, ingest
 from seriescast.plans.report_feed import approx_reporting_counties
 from seriescast.plans.tables import (
@@ -17,7 +19,8 @@ from seriescast.plans.tables import (
     table,
 )
 from seriescast.sources.exports import parse_counts
-from tests.helpers import final_plan, physical_plan, rows_read_and_shuffled
+from seriescast.workspace import SHUFFLE_PARTITIONS, task_count
+from tests.helpers import day, final_plan, physical_plan, rows_read_and_shuffled, tuples
 
 # The columns that a generator carries along, and those that it produces.
 GENERATOR = re.compile(r"Generate .*?(?:, \[([^][]*)\])?, (?:true|false), \[(.*)\]$", re.MULTILINE)
@@ -42,6 +45,15 @@ DAY_BY_DAY_JOBS = [
 ]
 
 
+@pytest.fixture
+def cluster_partitions(spark):
+    """As many shuffle partitions as work is spread over, which is so on a cluster."""
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    yield
+    spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
 @pytest.mark.parametrize("job", DAY_BY_DAY_JOBS)
 def test_no_cross_join_and_no_array_is_copied_into_every_day(spark, awkward_dir, job):
     plan = physical_plan(job(spark, awkward_dir))
@@ -65,6 +77,38 @@ def test_a_forecast_reads_only_its_columns_and_shuffles_twice(spark, awkward_dir
     assert plan.count("Exchange") == 2
 
 
+def test_standardizing_shuffles_once(spark, awkward_dir, cluster_partitions):
+    plan = final_plan(district_inputs.standardize_regressors(spark, awkward_dir))
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+
+
+def test_copies_collapse_ahead_of_a_single_shuffle(spark, cluster_partitions):
+    date = F.date_add(F.lit(day(0)), (F.col("id") % 200).cast("int")).alias("date")
+    name = F.when(F.col("id") >= 0, "hot").alias("name")
+    copies = spark.range(20_000, numPartitions=4).select(name, date)
+    packed = pack(copies, ["name"], in_blocks=False)
+    _, shuffled = rows_read_and_shuffled(spark, packed.collect)
+    assert shuffled == 4
+    assert tuples(packed.select("points.date")) == [(list(map(day, range(200))),)]
+
+
+def test_odd_rows_pack_alike_with_and_without_blocks(spark, cluster_partitions):
+    rows = [
+        *[("copied", day(100), 1.0), ("copied", day(0), 2.0)] * 3,
+        *[("conflicting", day(0), y) for y in (2.0, None, 1.0, math.nan, math.inf)],
+        *[(None, day(70), 3.0), (None, day(1), None), ("undated", None, 4.0)],
+    ]
+    frame = spark.createDataFrame(rows, "name string, date date, y double")
+    days = distinct_days(frame, ["name"], ["y"])
+    for in_blocks in (True, False):
+        assert tuples(pack(days, ["name"], in_blocks)) == [
+            ("conflicting", [(day(0), None), (day(0), 1.0), (day(0), 2.0)]),
+            ("copied", [(day(0), 2.0), (day(100), 1.0)]),
+            (None, [(day(1), None), (day(70), 3.0)]),
+        ]
+        assert tuples(pack(days.limit(0), ["name"], in_blocks)) == []
+
+
 def test_each_line_is_read_and_parsed_once(spark, awkward_dir):
     reads, lines = spark.sparkContext.accumulator(0), table(spark, awkward_dir, "case_lines")
     counted = F.udf(lambda line: reads.add(1) or line, "string").asNondeterministic()
