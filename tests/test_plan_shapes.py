@@ -10,6 +10,7 @@ from seriescast.operators.models import fit
 from seriescast.operators.regressors import match_plans
 from seriescast.operators.series import distinct_days, pack
 from seriescast.plans import district_backtests, district_forecasts, district_inputs, ingest
+from seriescast.plans.county_panel import build_panel_from_files
 from seriescast.plans.report_feed import approx_reporting_counties
 from seriescast.plans.tables import (
     COUNTY,
@@ -124,6 +125,15 @@ def test_the_long_table_needs_no_scan_or_shuffle_for_its_dates(spark, awkward_di
     assert cost == (4 * n_lines, 0)
 
 
+def test_the_panel_reads_stored_objects_once(spark, awkward_dir):
+    n_lines = sum(lines.count() for lines in export_lines(spark, awkward_dir).values())
+    read, _ = rows_read_and_shuffled(
+        spark, lambda: build_panel_from_files(spark, awkward_dir).collect()
+    )
+    # The archive, the files and the stored fields.
+    assert read == 3 * n_lines
+
+
 def test_packed_plans_are_never_broadcast(spark, awkward_dir):
     models = fit(district_histories(spark, awkward_dir, DEATHS_FROM_CASES), DEATHS_FROM_CASES)
     plans = table(spark, awkward_dir, "district_plans")

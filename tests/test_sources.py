@@ -1,6 +1,8 @@
 import base64
 import datetime
 import io
+import json
+import random
 import zipfile
 
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from seriescast.sources.files import read_binary_files, read_text_files, write_f
 from seriescast.sources.warehouse import CATALOG, Query, WarehouseSource, option_from_file
 from seriescast.streaming.exports import pair_exports
 from tests.awkward_tables import BROKEN_LINES
-from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.helpers import assert_same_rows, day, run_sql, tuples
 
 LEAP_DAY, NEXT_DAY = datetime.date(2020, 2, 29), datetime.date(2020, 3, 1)
 CELLS = [("01", LEAP_DAY, 12), ("01", NEXT_DAY, 5), ("02", LEAP_DAY, None), ("02", NEXT_DAY, None)]
@@ -74,6 +76,19 @@ def test_exports_may_have_windows_line_ends_and_repeated_names(spark, tmp_path):
     assert cells(spark, ExportSource({"n": str(export)}, ["code"], prefix="d_")) == CELLS
 
 
+def test_counts_follow_the_calendar_whatever_the_order_of_fields(spark):
+    rng, lines, expected = random.Random(3), [], []
+    for code in ["01", "01", "02", None]:
+        present = set(rng.sample(range(1000), 900)) if code else set(range(1000))
+        fields = [("code", code), ("source", 9), *[(f"_{day(n):%Y_%m_%d}", n) for n in present]]
+        rng.shuffle(fields)
+        lines.append((json.dumps(dict(fields)),))
+        expected.append((code, [n if n in present else None for n in range(1000)]))
+    counts, _ = parse_export(spark.createDataFrame(lines, "line string"), ["code"])
+    assert counts.dates == tuple(map(day, range(1000)))
+    assert tuples(counts.rows) == sorted(expected, key=repr)
+
+
 def test_the_dates_of_all_tasks_apply_to_every_object(spark):
     # The lines, whole and broken, are made up for this test.
     repeated = '{"code": "01", "_2020_03_01": 5, "_2021_02_29": 1, "_0000_01_01": 1}'
